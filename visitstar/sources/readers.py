@@ -79,3 +79,17 @@ class SourceFolder:
 
     def all_raw(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in RAW_TABLES}
+
+
+def read_arrival_stream(spark: SparkSession, folder: str, pattern: str = "arrivals*.parquet",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arrival extract files arriving in ``folder`` as a stream, with the declared schema.
+
+    Files are matched by ``pattern``; each micro-batch takes at most
+    ``max_files_per_trigger`` new files when it is set.
+    """
+    reader = (spark.readStream.schema(ARRIVALS_SCHEMA)
+              .option("pathGlobFilter", pattern))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
