@@ -77,7 +77,7 @@ def audit_dropped_rows(sources: SourceFolder) -> DataFrame:
         ("airports", sources.airports(), wh.port_candidates(sources.airports())),
         ("arrival_dates", arrivals, wh.calendar_rows(arrivals)),
         ("visa_types", arrivals, wh.visa_types(arrivals)),
-        ("facts", arrivals, wh.kept_arrivals(arrivals)),
+        ("facts", arrivals, wh.kept_fact_records(arrivals)),
     ]
     return _union_all([rows_dropped(before, after, name) for name, before, after in steps])
 

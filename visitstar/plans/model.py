@@ -34,7 +34,7 @@ class ArrivalModel:
     @cached_property
     def fact_rows(self) -> DataFrame:
         """Fact columns without the visa lookup (``visatype`` instead of its id)."""
-        return wh.fact_columns(self.kept)
+        return wh.fact_columns(wh.kept_fact_records(self.arrivals))
 
     @cached_property
     def visa(self) -> DataFrame:

@@ -60,6 +60,17 @@ def kept_arrivals_as_written(arrivals: DataFrame) -> DataFrame:
     return complete_records(first)
 
 
+def kept_fact_records(arrivals: DataFrame) -> DataFrame:
+    """The 14 fact columns of the row the fact keeps for each record id.
+
+    The same choice as :func:`kept_arrivals`, but only the columns the fact
+    needs travel through the shuffle: rows equal in all 13 ordering columns
+    give the same fact row, so no further tie-break is needed.
+    """
+    complete = complete_records(arrivals.select(*FACT_REQUIRED))
+    return first_per_key(complete, ["cicid"], FACT_REQUIRED[1:])
+
+
 def fact_columns(kept: DataFrame) -> DataFrame:
     """Fact columns of kept rows, before the visa lookup (``visatype`` is carried)."""
     arr_dt_cd = day_number("arrdate")
@@ -95,7 +106,7 @@ def attach_visa_ids(facts: DataFrame, visa: DataFrame) -> DataFrame:
 
 def arrival_facts(arrivals: DataFrame, visa: DataFrame) -> DataFrame:
     """The fact rows: one per record id among complete records, typed, with visa ids."""
-    return attach_visa_ids(fact_columns(kept_arrivals(arrivals)), visa)
+    return attach_visa_ids(fact_columns(kept_fact_records(arrivals)), visa)
 
 
 # --- visa and calendar dimensions -------------------------------------------
