@@ -1,17 +1,16 @@
 """Row filters and deduplication.
 
-Deduplication keeps the first row of each key in an explicit order.  It is
-written as a ``min`` over a struct of the ordering columns followed by the rest
-of the row: Spark aggregates it partially on the map side, so a key that holds
-a third of all rows is reduced to one row per task before the shuffle instead
-of being sorted in one task.
+Deduplication keeps the first row of each key in an explicit order, written
+as a ranked window filtered to rank 1; Spark applies the limit on the map
+side too, so a key that holds a third of all rows is reduced to one row per
+task before the shuffle instead of being sorted in one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,29 +43,25 @@ def require_length(df: DataFrame, col: str, n: int) -> DataFrame:
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str],
-                  nulls_last: bool = False, order_exprs: dict[str, Column] | None = None) -> DataFrame:
+                  nulls_last: bool = False) -> DataFrame:
     """One whole row per key: the first in ascending order of ``order``.
 
     Rows equal in every ordering column are told apart by the remaining
-    columns, so the choice is deterministic.  ``nulls_last`` puts NULLs after
-    every value in each ordering column (by default they come first).
-    ``order_exprs`` replaces an ordering column by an expression, for example
-    its text form.  NULL keys form one group.
+    columns (ascending, NULLs first), so the choice is deterministic.
+    ``nulls_last`` puts NULLs after every value in each ordering column (by
+    default they come first).  NULL keys form one group.
+
+    Written as ``row_number() == 1``: Spark sorts each map partition and keeps
+    only the first row per key there (a partial group limit) before the
+    shuffle, so a key holding a third of all rows reaches the reducers as one
+    row per map task, never as one huge group.
     """
-    order_exprs = order_exprs or {}
     rest = [c for c in df.columns if c not in keys and c not in order]
-    parts: list[Column] = []
-    for i, c in enumerate(order):
-        expr = order_exprs.get(c, F.col(c))
-        if nulls_last:
-            parts.append(expr.isNull().alias(f"__null{i}"))
-        if c in order_exprs:
-            parts.append(expr.alias(f"__sort{i}"))
-        parts.append(F.col(c).alias(c))
-    parts.extend(F.col(c).alias(c) for c in rest)
-    first = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("__first"))
-    return first.select(*[F.col(c) if c in keys else F.col("__first").getField(c).alias(c)
-                          for c in df.columns])
+    sort = [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first() for c in order]
+    sort += [F.col(c).asc_nulls_first() for c in rest]
+    w = Window.partitionBy(*keys).orderBy(*sort)
+    return (df.withColumn("__rank", F.row_number().over(w))
+            .filter(F.col("__rank") == 1).drop("__rank"))
 
 
 def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:

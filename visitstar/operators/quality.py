@@ -90,35 +90,47 @@ def key_check_report(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFram
         "passed", (F.col("rows") > 0) & (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0))
 
 
+def _long_form(df: DataFrame, cols: list[str], value) -> DataFrame:
+    cells = [F.struct(F.lit(c).alias("column_name"), value(F.col(f"`{c}`")).alias("value"))
+             for c in cols]
+    return df.select(F.inline(F.array(*cells)))
+
+
 def profile(df: DataFrame, table_name: str, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per column: type as read, rows, NULLs and distinct non-null values.
 
     The table is turned into long form, one (column, value) row per cell, and
-    aggregated per column, so every column is counted in the same pass and
-    the work spreads over (column, value) pairs rather than one task per
-    column.  Exact counts compare values by their text form (NaN is one
-    value); ``approximate`` counts 64-bit hashes with HyperLogLog++ sketches,
-    which merge map-side.
+    aggregated per column, so every column is counted in the same pass and the
+    work spreads over (column, value) pairs instead of one task per column.
+    Values keep their type (one long form per type family), so doubles are
+    compared as doubles (NaN is one value) and text exactly.  ``approximate``
+    counts 64-bit hashes with HyperLogLog++ sketches, which merge map-side.
     """
-    cols = df.columns
     dtypes = dict(df.dtypes)
-
-    def cell(c: str):
-        col = F.col(f"`{c}`")
-        value = F.xxhash64(col) if approximate else col.cast("string")
-        return F.struct(F.lit(c).alias("column_name"), F.when(col.isNotNull(), value).alias("value"))
-
-    cells = df.select(F.inline(F.array(*[cell(c) for c in cols])))
-    if approximate:
-        per_col = cells.groupBy("column_name").agg(
-            F.count("*").alias("rows"), F.count("value").alias("present"),
-            F.approx_count_distinct("value", rsd).alias("distinct"))
-    else:
+    cols = df.columns
+    families: dict[str, list[str]] = {}
+    for c in cols:
+        kind = dtypes[c]
+        family = "text" if kind == "string" else ("real" if kind in ("double", "float") else "other")
+        families.setdefault(family, []).append(c)
+    parts = []
+    for family, members in families.items():
+        if approximate:
+            cells = _long_form(df, members, lambda c: F.when(c.isNotNull(), F.xxhash64(c)))
+            parts.append(cells.groupBy("column_name").agg(
+                F.count("*").alias("rows"), F.count("value").alias("present"),
+                F.approx_count_distinct("value", rsd).alias("distinct")))
+            continue
+        cast = (lambda c: c) if family != "other" else (lambda c: c.cast("string"))
+        cells = _long_form(df, members, cast)
         per_value = cells.groupBy("column_name", "value").agg(F.count("*").alias("__n"))
-        per_col = per_value.groupBy("column_name").agg(
+        parts.append(per_value.groupBy("column_name").agg(
             F.sum("__n").alias("rows"),
             F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("__n"))), F.lit(0)).alias("present"),
-            F.count("value").alias("distinct"))
+            F.count("value").alias("distinct")))
+    per_col = parts[0]
+    for p in parts[1:]:
+        per_col = per_col.unionByName(p)
     types = df.sparkSession.createDataFrame([(c, dtypes[c]) for c in cols],
                                             "column_name string, data_type string")
     return F.broadcast(types).join(per_col, "column_name", "left").select(
