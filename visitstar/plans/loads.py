@@ -240,20 +240,24 @@ def replay_months(arrivals: DataFrame, store: Warehouse, months: range = range(1
 
 # --- staging, quarantine and catalog ----------------------------------------------------
 
-def stage_extracts(spark: SparkSession, paths: str | list[str], target: str) -> DataFrame:
-    """Stage arrival extracts as one table partitioned by extract year and month.
+def stage_frame(df: DataFrame, target: str) -> DataFrame:
+    """Store arrival rows as one table partitioned by extract year and month.
 
     Nothing is dropped or changed.  Only partitions present in the batch are
     replaced (dynamic partition overwrite), so staging the same files twice
     equals staging them once and other months stay untouched.
     """
-    from visitstar.sources.readers import read_arrivals
     from visitstar.functions.numbers import floor_int
-    df = read_arrivals(spark, paths).withColumns(
-        {"year": floor_int("i94yr"), "month": floor_int("i94mon")})
-    (df.hint("rebalance", "year", "month").write.mode("overwrite")
+    staged = df.withColumns({"year": floor_int("i94yr"), "month": floor_int("i94mon")})
+    (staged.hint("rebalance", "year", "month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(target))
-    return spark.read.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def stage_extracts(spark: SparkSession, paths: str | list[str], target: str) -> DataFrame:
+    """Stage Parquet arrival extracts (files, folders or globs) read with the declared schema."""
+    from visitstar.sources.readers import read_arrivals
+    return stage_frame(read_arrivals(spark, paths), target)
 
 
 def write_quarantine(quarantined: DataFrame, target: str) -> DataFrame:
