@@ -96,7 +96,7 @@ def _long_form(df: DataFrame, cols: list[str], value) -> DataFrame:
     return df.select(F.inline(F.array(*cells)))
 
 
-def profile(df: DataFrame, table_name: str, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def profile(df: DataFrame, table_name: str, approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """Per column: type as read, rows, NULLs and distinct non-null values.
 
     The table is turned into long form, one (column, value) row per cell, and
@@ -104,7 +104,8 @@ def profile(df: DataFrame, table_name: str, approximate: bool = False, rsd: floa
     work spreads over (column, value) pairs instead of one task per column.
     Values keep their type (one long form per type family), so doubles are
     compared as doubles (NaN is one value) and text exactly.  ``approximate``
-    counts 64-bit hashes with HyperLogLog++ sketches, which merge map-side.
+    counts 64-bit hashes with HLL sketches (exact for few values, about 0.8%
+    standard error at ``lg_k`` 14 beyond), which merge map-side.
     """
     dtypes = dict(df.dtypes)
     cols = df.columns
@@ -119,7 +120,8 @@ def profile(df: DataFrame, table_name: str, approximate: bool = False, rsd: floa
             cells = _long_form(df, members, lambda c: F.when(c.isNotNull(), F.xxhash64(c)))
             parts.append(cells.groupBy("column_name").agg(
                 F.count("*").alias("rows"), F.count("value").alias("present"),
-                F.approx_count_distinct("value", rsd).alias("distinct")))
+                F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)), F.lit(0))
+                .alias("distinct")))
             continue
         cast = (lambda c: c) if family != "other" else (lambda c: c.cast("string"))
         cells = _long_form(df, members, cast)

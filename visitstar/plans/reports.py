@@ -82,11 +82,16 @@ def airline_traffic_by_month(fact: DataFrame) -> DataFrame:
         F.count_distinct("fltno").alias("flights"), _visitors())
 
 
-def approx_distinct_flights_by_airline(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct flights per carrier from HyperLogLog++ sketches (about 1% error)."""
+def approx_distinct_flights_by_airline(fact: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct flights per carrier from mergeable HLL sketches.
+
+    A sketch holds exact hashes while a carrier has few flights and at most
+    2**lg_k one-byte registers beyond that (about 0.8% standard error at 14),
+    and sketches merge map-side, so no carrier's flights meet in one place.
+    """
     return fact.groupBy("airline").agg(
         F.count("*").alias("trips"),
-        F.approx_count_distinct("fltno", rsd).cast("double").alias("distinct_flights"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("fltno", lg_k)).cast("double").alias("distinct_flights"))
 
 
 def approx_age_quantiles_by_country(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -1,8 +1,8 @@
 """Keep the arrivals fact current from arrival files read as a stream.
 
 The stream keeps, per record id, the first complete record in the fact's
-order (a streaming ``min`` over the ordered row, held in the state store and
-restored from the checkpoint on restart).  Every micro-batch emits the record
+order (a streaming ``min`` over the ordered fact columns, held in the state
+store and restored from the checkpoint on restart).  Every micro-batch emits the record
 ids whose kept row changed; their visa types are added to the stored visa
 dimension, and the fact rows replace the stored ones by ``cic_id``.  Once all
 files are read, the stored fact equals a batch load of the same rows.
@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from visitstar.operators.cleaning import first_per_key_aggregate
 from visitstar.plans import loads
 from visitstar.plans import warehouse as wh
 from visitstar.plans.loads import Warehouse
-from visitstar.sources.schemas import FACT, VISA
+from visitstar.sources.schemas import FACT, FACT_REQUIRED, VISA
 from visitstar.streaming.upsert import upsert_partitions
 
 
@@ -34,7 +35,8 @@ def merge_fact_batch(kept: DataFrame, store: Warehouse) -> None:
 
 def start_fact_stream(arrivals_stream: DataFrame, store: Warehouse, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    kept = wh.kept_arrivals(arrivals_stream)
+    complete = wh.complete_records(arrivals_stream.select(*FACT_REQUIRED))
+    kept = first_per_key_aggregate(complete, ["cicid"], FACT_REQUIRED[1:])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_fact_batch(batch, store)

@@ -39,9 +39,10 @@ def upsert_partitions(batch: DataFrame, target: str, key: list[str], partition_b
     touched = batch.select(*partition_by)
     if moved_from is not None:
         touched = touched.unionByName(moved_from.select(*partition_by))
-    touched = touched.distinct()
-    kept = (stored.join(F.broadcast(touched), [F.col(c).eqNullSafe(touched[c]) for c in partition_by],
-                        "left_semi")
+    # One row per touched partition: a set bounded by the partition count.
+    touched = touched.distinct().select(*[F.col(c).alias(f"__touched_{c}") for c in partition_by])
+    same_partition = [stored[c].eqNullSafe(F.col(f"__touched_{c}")) for c in partition_by]
+    kept = (stored.join(F.broadcast(touched), same_partition, "left_semi")
             .join(batch.select(*key), key, "left_anti"))
     merged = cut_lineage(kept.unionByName(batch))
     (merged.hint("rebalance", *partition_by).write.mode("overwrite")
