@@ -49,20 +49,31 @@ def key_summary(df: DataFrame, key: list[str]) -> DataFrame:
 
 def check_keys(df: DataFrame, key: list[str], table_name: str = "",
                not_null: list[str] | None = None, unique: list[list[str]] | None = None) -> KeyCheck:
-    """Run the key check as one job and return its summary.
+    """Run the key check as one action and return its summary.
 
     ``not_null`` adds columns that must not be NULL; ``unique`` adds further
     column sets that must not repeat.  Their failures count as NULL keys and
-    repeated keys.
+    repeated keys.  All summaries are one-row aggregates unioned into a
+    single result, so the whole check is one Spark action.
     """
-    row = key_summary(df, key).first()
-    null_keys, repeated = row["null_keys"], row["repeated_keys"]
     extra_cols = [c for c in (not_null or []) if c not in key]
+    main = key_summary(df, key)
     if extra_cols:
-        null_keys += df.filter(any_of([F.col(c).isNull() for c in extra_cols])).count()
-    for other in unique or []:
-        repeated += key_summary(df, other).first()["repeated_keys"]
-    return KeyCheck(table_name, key, row["rows"], null_keys, repeated, row["extra_rows"])
+        missing = df.agg(F.count_if(any_of([F.col(c).isNull() for c in extra_cols])).alias("n"))
+        main = main.withColumn("__slot", F.lit(0)).unionByName(
+            missing.select(F.lit(0).cast("bigint").alias("rows"), F.col("n").cast("bigint").alias("null_keys"),
+                           F.lit(0).cast("bigint").alias("repeated_keys"),
+                           F.lit(0).cast("bigint").alias("extra_rows"), F.lit(1).alias("__slot")))
+    else:
+        main = main.withColumn("__slot", F.lit(0))
+    for i, other in enumerate(unique or []):
+        main = main.unionByName(key_summary(df, other).select(
+            F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("null_keys"),
+            "repeated_keys", F.lit(0).cast("bigint").alias("extra_rows"), F.lit(2 + i).alias("__slot")))
+    rows = main.collect()
+    base = next(r for r in rows if r["__slot"] == 0)
+    return KeyCheck(table_name, key, base["rows"], sum(r["null_keys"] for r in rows),
+                    sum(r["repeated_keys"] for r in rows), base["extra_rows"])
 
 
 def require_valid(df: DataFrame, key: list[str], table_name: str,

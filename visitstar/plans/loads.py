@@ -142,7 +142,7 @@ def append_unseen(df: DataFrame, store: Warehouse, spec: TableSpec, key: list[st
         writer = writer.partitionBy(*spec.partition_by)
     writer.parquet(store.path(spec.name))
     n_added = added.get.get("rows", 0)
-    batch_rows = df.count() if validate_whole is not None else built
+    batch_rows = n_added if validate_whole is not None else built
     result = LoadResult(spec.name, batch_rows,
                         (rows_in - batch_rows) if rows_in is not None else 0,
                         batch_rows - n_added, n_added, -1)
