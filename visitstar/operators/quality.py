@@ -101,57 +101,63 @@ def key_check_report(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFram
         "passed", (F.col("rows") > 0) & (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0))
 
 
-def _long_form(df: DataFrame, cols: list[str], value) -> DataFrame:
-    cells = [F.struct(F.lit(c).alias("column_name"), value(F.col(f"`{c}`")).alias("value"))
-             for c in cols]
-    return df.select(F.inline(F.array(*cells)))
-
-
-def profile(df: DataFrame, table_name: str, approximate: bool = False, lg_k: int = 14) -> DataFrame:
-    """Per column: type as read, rows, NULLs and distinct non-null values.
-
-    The table is turned into long form, one (column, value) row per cell, and
-    aggregated per column, so every column is counted in the same pass and the
-    work spreads over (column, value) pairs instead of one task per column.
-    Values keep their type (one long form per type family), so doubles are
-    compared as doubles (NaN is one value) and text exactly.  ``approximate``
-    counts 64-bit hashes with HLL sketches (exact for few values, about 0.8%
-    standard error at ``lg_k`` 14 beyond), which merge map-side.
+def _cell_value(c, kind: str, approximate: bool):
+    """A cell as comparable text (or its 64-bit hash): NaN is one value, -0.0 equals 0.0."""
+    if kind in ("double", "float"):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return F.xxhash64(c) if approximate else c.cast("string")
+
+
+def profile_many(tables: dict[str, DataFrame], approximate: bool = False,
+                 lg_k: int = 14) -> DataFrame:
+    """Per table and column: type as read, rows, NULLs and distinct non-null values.
+
+    All tables are turned into one long form, a (table, column, value) row per
+    cell, so the whole profile is two aggregations whatever the number of
+    tables and columns, and the work spreads over (column, value) pairs.
+    Exact counts compare values by their text form (NaN is one value, text
+    exactly as stored); ``approximate`` counts 64-bit hashes with HLL sketches
+    (exact for few values, about 0.8% standard error at ``lg_k`` 14 beyond),
+    which merge map-side, so it needs a single small shuffle.
     """
-    dtypes = dict(df.dtypes)
-    cols = df.columns
-    families: dict[str, list[str]] = {}
-    for c in cols:
-        kind = dtypes[c]
-        family = "text" if kind == "string" else ("real" if kind in ("double", "float") else "other")
-        families.setdefault(family, []).append(c)
-    parts = []
-    for family, members in families.items():
-        if approximate:
-            cells = _long_form(df, members, lambda c: F.when(c.isNotNull(), F.xxhash64(c)))
-            parts.append(cells.groupBy("column_name").agg(
-                F.count("*").alias("rows"), F.count("value").alias("present"),
-                F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)), F.lit(0))
-                .alias("distinct")))
-            continue
-        cast = (lambda c: c) if family != "other" else (lambda c: c.cast("string"))
-        cells = _long_form(df, members, cast)
-        per_value = cells.groupBy("column_name", "value").agg(F.count("*").alias("__n"))
-        parts.append(per_value.groupBy("column_name").agg(
+    spark = next(iter(tables.values())).sparkSession
+    longs, types = [], []
+    for name, df in tables.items():
+        dtypes = dict(df.dtypes)
+        cells = []
+        for c in df.columns:
+            col = F.col(f"`{c}`")
+            value = _cell_value(col, dtypes[c], approximate)
+            cells.append(F.struct(F.lit(c).alias("column_name"),
+                                  F.when(col.isNotNull(), value).alias("value")))
+            types.append((name, c, dtypes[c]))
+        longs.append(df.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells))))
+    cells = longs[0]
+    for other in longs[1:]:
+        cells = cells.unionByName(other)
+    if approximate:
+        per_col = cells.groupBy("table_name", "column_name").agg(
+            F.count("*").alias("rows"), F.count("value").alias("present"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)), F.lit(0)).alias("distinct"))
+    else:
+        per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("__n"))
+        per_col = per_value.groupBy("table_name", "column_name").agg(
             F.sum("__n").alias("rows"),
             F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("__n"))), F.lit(0)).alias("present"),
-            F.count("value").alias("distinct")))
-    per_col = parts[0]
-    for p in parts[1:]:
-        per_col = per_col.unionByName(p)
-    types = df.sparkSession.createDataFrame([(c, dtypes[c]) for c in cols],
-                                            "column_name string, data_type string")
-    return F.broadcast(types).join(per_col, "column_name", "left").select(
-        F.lit(table_name).alias("table_name"), "column_name", "data_type",
+            F.count("value").alias("distinct"))
+    # One row per column of the inputs: a list bounded by their schemas.
+    listed = spark.createDataFrame(types, "table_name string, column_name string, data_type string")
+    return F.broadcast(listed).join(per_col, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "data_type",
         F.col("rows").cast("bigint").alias("rows"),
         (F.col("rows") - F.col("present")).cast("bigint").alias("nulls"), "distinct")
 
 
+def profile(df: DataFrame, table_name: str, approximate: bool = False, lg_k: int = 14) -> DataFrame:
+    """The profile of one table; see :func:`profile_many`."""
+    return profile_many({table_name: df}, approximate, lg_k)
+
+
 def rows_dropped(before: DataFrame, after: DataFrame, step: str) -> DataFrame:
     """Rows in, rows out and rows dropped by one cleaning step, as one row."""
     counts = (before.agg(F.count("*").alias("n")).select(F.lit(True).alias("before"), "n")
@@ -169,4 +175,4 @@ def not_null_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 __all__ = ["DataQualityError", "KeyCheck", "check_keys", "require_valid", "key_summary",
-           "key_check_report", "profile", "rows_dropped", "not_null_counts", "all_of"]
+           "key_check_report", "profile", "profile_many", "rows_dropped", "not_null_counts", "all_of"]

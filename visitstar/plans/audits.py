@@ -10,7 +10,7 @@ from visitstar.functions.dates import calendar_parts, days_to_date, parse_iso_da
 from visitstar.functions.labels import visa_category
 from visitstar.functions.numbers import floor_int, text_to_exact_decimal, text_to_int
 from visitstar.operators.cleaning import all_of, missing_any
-from visitstar.operators.quality import key_check_report, profile, rows_dropped
+from visitstar.operators.quality import key_check_report, profile_many, rows_dropped
 from visitstar.plans import warehouse as wh
 from visitstar.sources.readers import SourceFolder
 from visitstar.sources.schemas import (ARRIVAL_NAMES, DECLARED_TEXT_TYPES, FACT_REQUIRED,
@@ -28,8 +28,7 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 
 def profile_sources(tables: dict[str, DataFrame], approximate: bool = False) -> DataFrame:
     """Type, rows, NULLs and (approximate) distinct values of every raw column."""
-    parts = [profile(tables[name], name, approximate) for name in RAW_TABLES if name in tables]
-    out = _union_all(parts)
+    out = profile_many({name: tables[name] for name in RAW_TABLES if name in tables}, approximate)
     name = "approx_distinct" if approximate else "distinct_values"
     cast = "double" if approximate else "bigint"
     return out.select("table_name", "column_name", "data_type", "rows", "nulls",
