@@ -59,6 +59,19 @@ def test_parse_code_lists(spark):
     assert sum(1 for k in got if k[0] == "states") == 3
 
 
+
+def test_parse_code_lists_does_not_depend_on_chunking(spark):
+    whole = sorted(tuple(r) for r in codelists.parse_code_lists(_lines(spark)).collect())
+    for chunk_rows in [1, 4]:
+        chunked = codelists.parse_code_lists(_lines(spark), chunk_rows=chunk_rows)
+        assert sorted(tuple(r) for r in chunked.collect()) == whole, chunk_rows
+
+
+def test_visible_lines_drop_comments(spark):
+    got = {r["line_no"]: r["text"] for r in codelists.visible_lines(_lines(spark), 3).collect()}
+    assert got[1] == "" and got[8] == "" and got[9] == "" and got[10] == ""
+    assert got[2] == "value ctry" and got[11] == "value $prt"
+
 def test_split_port_labels(spark):
     codes = codelists.parse_code_lists(_lines(spark))
     states = codelists.valid_states(codes, "states")

@@ -1,9 +1,11 @@
 """Code lists from the arrival record description file.
 
 The description file holds ``value NAME`` blocks of ``CODE = 'LABEL'`` pairs,
-with ``/* */`` comments around them.  It is a fixed-size reference file (a few
-hundred codes), so its lines are gathered into one text in a single group and
-parsed with regular expressions; the parsed pairs come back as rows.
+with ``/* */`` comments around them.  It arrives as numbered lines and is
+parsed line by line: whether a line starts inside a comment, and which block
+it continues, is state carried forward from earlier lines by a chunked ordered
+scan (:mod:`visitstar.operators.scan`), so no task or group ever holds the
+whole text.  A pair must sit on one line; blocks and comments may span lines.
 """
 
 from __future__ import annotations
@@ -11,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A block: 'value', the list name (a leading '$' marks text codes), then the
-# body up to the first ';' that is not inside quotes.
-_BLOCK = r"(?is)\bvalue\s+(\$?[A-Za-z_][A-Za-z0-9_]*)((?:[^';]++|'[^']*+')*+);"
+from visitstar.operators.scan import DEFAULT_CHUNK_ROWS, carry_forward
+
+# 'value' and the list name (a leading '$' marks text codes).
+_VALUE = r"(?i)\bvalue\s+(\$?[A-Za-z_][A-Za-z0-9_]*)"
+# A ';' outside quotes: an even number of quotes follows it on the line.
+_END = r";(?=(?:[^']*'[^']*')*[^']*$)"
 # A pair: a quoted or bare code, '=' with any blanks or tabs, a quoted label.
 _PAIR = r"('[^']*+(?:''[^']*+)*+'|[^\s=';]++)\s*+=\s*+'([^']*+(?:''[^']*+)*+)'"
-_COMMENT = r"(?s)/\*.*?\*/"
+_DELIMITER = r"/\*|\*/"
 
 
 def _unquote(c: Column) -> Column:
@@ -25,29 +30,52 @@ def _unquote(c: Column) -> Column:
     return inner
 
 
-def label_text(label_lines: DataFrame) -> DataFrame:
-    """All lines in ``line_no`` order as one text (one row)."""
-    return label_lines.agg(
-        F.concat_ws("\n", F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                                      lambda s: s["line"])).alias("text"))
-
+def visible_lines(label_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """``line_no`` and ``text``: each line without its comments and line end.
 
-def parse_code_lists(label_lines: DataFrame) -> DataFrame:
+    Comments do not nest, so a line starts inside a comment exactly when the
+    last ``/*`` or ``*/`` on earlier lines is a ``/*``.
+    """
+    lines = label_lines.select("line_no", F.regexp_replace("line", r"\r$", "").alias("line"))
+    delimiters = F.regexp_extract_all("line", F.lit(_DELIMITER), 0)
+    lines = lines.withColumn("__opens", F.when(F.size(delimiters) > 0,
+                                               F.element_at(delimiters, -1) == "/*"))
+    lines = carry_forward(lines, "line_no", "__opens", "__in_comment", chunk_rows)
+    after_close = F.when(F.instr("line", "*/") > 0,
+                         F.expr("substring(line, instr(line, '*/') + 2)")).otherwise(F.lit(""))
+    text = F.when(F.coalesce("__in_comment", F.lit(False)), after_close).otherwise(F.col("line"))
+    text = F.regexp_replace(F.regexp_replace(text, r"/\*.*?\*/", ""), r"/\*.*$", "")
+    return lines.select("line_no", text.alias("text"))
+
+
+def parse_code_lists(label_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """One row per code: list_name, code, label, text_codes.
 
     Comments are ignored, also across lines; a list ends at the next ``;``
     outside quotes; a doubled quote in a label is one quote; codes and labels
     lose surrounding blanks, and codes keep leading zeros.
     """
-    text = label_text(label_lines).select(F.regexp_replace("text", _COMMENT, "").alias("text"))
-    blocks = text.select(F.explode(F.arrays_zip(
-        F.regexp_extract_all("text", F.lit(_BLOCK), 1).alias("name"),
-        F.regexp_extract_all("text", F.lit(_BLOCK), 2).alias("body"))).alias("b"))
-    pairs = blocks.select(
-        F.col("b.name").alias("name"),
+    lines = visible_lines(label_lines, chunk_rows).withColumn(
+        "__parts", F.split("text", _END))
+    # The block open after a line: named by a 'value' in its last, unended part;
+    # closed ('') when the line ends a block; otherwise unchanged (NULL).
+    last_name = F.regexp_extract(F.element_at("__parts", -1), _VALUE, 1)
+    lines = lines.withColumn("__block_after", F.when(last_name != "", last_name)
+                             .when(F.size("__parts") > 1, F.lit("")))
+    lines = carry_forward(lines, "line_no", "__block_after", "__block_before", chunk_rows)
+    parts = lines.select("__block_before", F.posexplode("__parts").alias("__pos", "__part"))
+    name_here = F.regexp_extract("__part", _VALUE, 1)
+    parts = parts.select(
+        F.when(name_here != "", name_here)
+        .when(F.col("__pos") == 0, F.nullif("__block_before", F.lit(""))).alias("name"),
+        F.when(name_here != "",
+               F.regexp_replace("__part", r"(?is)^.*?\bvalue\s+\$?[A-Za-z_][A-Za-z0-9_]*", ""))
+        .otherwise(F.col("__part")).alias("body"))
+    pairs = parts.filter(F.col("name").isNotNull()).select(
+        "name",
         F.explode(F.arrays_zip(
-            F.regexp_extract_all("b.body", F.lit(_PAIR), 1).alias("code"),
-            F.regexp_extract_all("b.body", F.lit(_PAIR), 2).alias("label"))).alias("p"))
+            F.regexp_extract_all("body", F.lit(_PAIR), 1).alias("code"),
+            F.regexp_extract_all("body", F.lit(_PAIR), 2).alias("label"))).alias("p"))
     raw = pairs.select("name", F.col("p.code").alias("__raw"), F.col("p.label").alias("label"))
     code = F.trim(F.regexp_replace(_unquote(F.col("__raw")), "''", "'"))
     return raw.select(
