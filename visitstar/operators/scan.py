@@ -19,10 +19,11 @@ def carry_forward(df: DataFrame, order_col: str, value_col: str, out_col: str,
     """Add ``out_col``: the last non-null ``value_col`` among rows with a smaller
     ``order_col`` (NULL when there is none).  ``order_col`` must be unique."""
     tagged = df.withColumn("__chunk", F.floor(F.col(order_col) / F.lit(chunk_rows)))
-    last_in_chunk = (tagged.filter(F.col(value_col).isNotNull()).groupBy("__chunk")
-                     .agg(F.max_by(value_col, order_col).alias("__last")))
+    # One row per chunk with the value of its last non-null row (NULL when it
+    # has none): max_by skips rows whose ordering is NULL.
+    chunks = tagged.groupBy("__chunk").agg(F.max_by(
+        value_col, F.when(F.col(value_col).isNotNull(), F.col(order_col))).alias("__last"))
     # One row per chunk, so ordering all chunks in one window stays cheap.
-    chunks = tagged.select("__chunk").distinct().join(last_in_chunk, "__chunk", "left")
     before_chunk = Window.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     entering = chunks.select("__chunk", F.last("__last", ignorenulls=True)
                              .over(before_chunk).alias("__entering"))

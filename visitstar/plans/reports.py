@@ -211,6 +211,23 @@ def visitors_by_port_state(fact: DataFrame, port_labels: DataFrame) -> DataFrame
     return joined.groupBy("port_state").agg(F.sum(VISITORS).cast("bigint").alias(VISITORS))
 
 
+
+def visitors_by_airline_and_port(fact: DataFrame, port_labels: DataFrame) -> DataFrame:
+    """Distinct flights, records and visitors per arrival month, carrier and port of entry.
+
+    The fact is first reduced to one row per (month, carrier, port); only those
+    rows meet the port code list, a fixed list of a few hundred codes that is
+    broadcast.  Ports missing from the list keep NULL place and state.
+    """
+    per_route = fact.groupBy("arr_year", "arr_month", "airline", "port_cd").agg(
+        F.count_distinct("fltno").alias("flights"), F.count("*").alias("records"), _visitors())
+    labels = F.broadcast(port_labels.select(F.col("code").alias("__code"),
+                                            F.col("place").alias("port_place"),
+                                            F.col("state_cd").alias("port_state")))
+    return (per_route.join(labels, per_route["port_cd"] == F.col("__code"), "left")
+            .select("arr_year", "arr_month", "airline", "port_cd", "port_place", "port_state",
+                    "flights", "records", VISITORS))
+
 def visitors_by_state_population(fact: DataFrame, rollup: DataFrame) -> DataFrame:
     per_state = total_by(fact, ["state_cd"])
     joined = per_state.join(
