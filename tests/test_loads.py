@@ -110,3 +110,24 @@ def test_replay_matches_one_load(spark, scratch):
     a = replayed.read(FACT.name).join(single, "cic_id", "left_semi").select(*cols)
     b = once.read(FACT.name).join(single, "cic_id", "left_semi").select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_load_log_keeps_every_run(spark, scratch):
+    sources = SourceFolder(spark, data("sf0.001"))
+    store = Warehouse(spark, os.path.join(scratch, "logged"))
+    assert store.read_log() is None
+    first = loads.load_all(sources, store)
+    second = loads.load_all(sources, store)
+    log = {(r["run_no"], r["table_name"]): r for r in store.read_log().collect()}
+    assert len(log) == 14 and len({r["run_id"] for r in log.values()}) == 2
+    for run_no, results in [(1, first), (2, second)]:
+        for r in results:
+            row = log[(run_no, r.table_name)]
+            assert (row["rows_built"], row["rows_dropped"], row["rows_skipped"], row["added_rows"],
+                    row["stored_rows"]) == (r.rows_built, r.rows_dropped, r.rows_skipped,
+                                            r.added_rows, r.stored_rows)
+    fact_first, fact_second = log[(1, FACT.name)], log[(2, FACT.name)]
+    assert fact_first["rows_skipped"] == 0 and fact_first["added_rows"] > 0
+    assert fact_second["added_rows"] == 0
+    assert fact_second["rows_skipped"] == fact_first["added_rows"]
+    assert fact_second["stored_rows"] == fact_first["stored_rows"]

@@ -78,6 +78,20 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.load_summary(spark, results)
 
 
+def load_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse twice into an empty folder and return its load log.
+
+    Each run appends one row per table: rows built, dropped by cleaning,
+    skipped as already stored, appended, and stored after the run.  The
+    repeat run shows every fact, calendar and visa row skipped and none added.
+    """
+    store = _fresh(spark)
+    sources = SourceFolder(spark, source_dir)
+    loads.load_all(sources, store)
+    loads.load_all(sources, store)
+    return store.read_log()
+
+
 def register_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the warehouse, then expose its seven tables by name for SQL."""
     store = _fresh(spark)

@@ -11,7 +11,9 @@ the fact, which looks its visa ids up in the stored visa dimension.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import asdict, dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,12 @@ TABLE_COLUMNS = {
     TRAVEL_MODE.name: ["mode_id", "mode_type"],
 }
 
+# The load log: one row per table and load run, appended by every run.
+LOAD_LOG = "load_log"
+LOAD_LOG_SCHEMA = ("run_no bigint, run_id string, loaded_at timestamp, table_name string, "
+                   "rows_built bigint, rows_dropped bigint, rows_skipped bigint, "
+                   "added_rows bigint, stored_rows bigint")
+
 
 @dataclass
 class LoadResult:
@@ -77,6 +85,12 @@ class Warehouse:
             return None
         return df.select(*TABLE_COLUMNS[table])
 
+    def read_log(self) -> DataFrame | None:
+        """Every load run's counts per table, or None before the first run."""
+        if not self.exists(LOAD_LOG):
+            return None
+        return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.path(LOAD_LOG))
+
     def stored_rows(self, table: str) -> int:
         df = self.read(table)
         return 0 if df is None else df.count()
@@ -214,9 +228,28 @@ def load_all(sources: SourceFolder, store: Warehouse) -> list[LoadResult]:
     ]
     for r in results:
         r.stored_rows = store.stored_rows(r.table_name)
+    append_load_log(store, results)
     return results
 
 
+def append_load_log(store: Warehouse, results: list[LoadResult]) -> int:
+    """Append one row per table of this run to the load log; returns the run number.
+
+    The log holds seven rows per run, so numbering the run after the stored
+    maximum reads only the log itself.
+    """
+    spark = store.spark
+    stored = store.read_log()
+    last = 0 if stored is None else (stored.agg(F.max("run_no")).first()[0] or 0)
+    run_no, run_id = last + 1, uuid.uuid4().hex
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    rows = [(run_no, run_id, now, r.table_name, r.rows_built, r.rows_dropped, r.rows_skipped,
+             r.added_rows, r.stored_rows) for r in results]
+    spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append") \
+        .parquet(store.path(LOAD_LOG))
+    return run_no
+
+
 def load_summary(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     return spark.createDataFrame(
         [(r.table_name, r.stored_rows, r.added_rows) for r in results],
