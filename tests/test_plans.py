@@ -31,3 +31,14 @@ def test_dedupe_limits_each_key_before_the_shuffle(spark):
 def test_code_lists_are_broadcast(spark):
     plan = _plan(jobs.decode_arrival_codes(spark, data("sf0.001")))
     assert plan.count("BroadcastHashJoin") >= 4
+
+
+def test_visa_ranking_by_text_equals_the_star_join(spark):
+    from visitstar.plans import reports
+    from visitstar.plans.model import ArrivalModel
+    for scale in ["sf0.001", "odd"]:
+        m = ArrivalModel(spark, data(scale))
+        star = reports.top_visa_types(m.fact, m.visa, k=10_000).collect()
+        rows = reports.top_visa_types_of_rows(m.fact_rows, k=10_000).collect()
+        assert [tuple(r) for r in rows] == [tuple(r) for r in star], scale
+        assert len(rows) > 5

@@ -26,8 +26,7 @@ def _m(spark: SparkSession, source_dir: str) -> ArrivalModel:
 
 def top_visa_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five visa types with the most visitors."""
-    m = _m(spark, source_dir)
-    return reports.top_visa_types(m.fact, m.visa)
+    return reports.top_visa_types_of_rows(_m(spark, source_dir).fact_rows)
 
 
 def visitors_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -115,6 +115,18 @@ def top_visa_types(fact: DataFrame, visa: DataFrame, k: int = 5) -> DataFrame:
     return named.orderBy(F.desc(VISITORS), F.asc("visa_type")).limit(k)
 
 
+
+def top_visa_types_of_rows(fact_rows: DataFrame, k: int = 5) -> DataFrame:
+    """:func:`top_visa_types` over fact rows that still carry the visa type text.
+
+    A visa dimension built from the same arrivals gives every fact row's type
+    exactly one id, and that id names the type back, so grouping by the text
+    gives the same totals without building the dimension (a second pass over
+    the arrivals) or joining it twice.
+    """
+    named = fact_rows.groupBy(F.col("visatype").alias("visa_type")).agg(_visitors())
+    return named.orderBy(F.desc(VISITORS), F.asc("visa_type")).limit(k)
+
 def busiest_ports_by_month(fact: DataFrame, k: int = 3) -> DataFrame:
     per_port = total_by(fact, ["arr_year", "arr_month", "port_cd"])
     return top_k_per_group(per_port, ["arr_year", "arr_month"],
