@@ -33,7 +33,7 @@ def test_code_lists_are_broadcast(spark):
     assert plan.count("BroadcastHashJoin") >= 4
 
 
-def test_visa_ranking_by_text_equals_the_star_join(spark):
+def test_visa_reports_by_text_equal_the_star_join(spark):
     from visitstar.plans import reports
     from visitstar.plans.model import ArrivalModel
     for scale in ["sf0.001", "odd"]:
@@ -42,3 +42,6 @@ def test_visa_ranking_by_text_equals_the_star_join(spark):
         rows = reports.top_visa_types_of_rows(m.fact_rows, k=10_000).collect()
         assert [tuple(r) for r in rows] == [tuple(r) for r in star], scale
         assert len(rows) > 5
+        star = sorted(tuple(r) for r in reports.stay_length_by_visa_type(m.fact, m.visa).collect())
+        rows = sorted(tuple(r) for r in reports.stay_length_by_visa_type_of_rows(m.fact_rows).collect())
+        assert rows == star, scale

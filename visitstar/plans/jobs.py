@@ -95,8 +95,7 @@ def monthly_visitors_by_country_change(spark: SparkSession, source_dir: str) ->
 
 
 def stay_length_by_visa_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = _m(spark, source_dir)
-    return reports.stay_length_by_visa_type(m.fact, m.visa)
+    return reports.stay_length_by_visa_type_of_rows(_m(spark, source_dir).fact_rows)
 
 
 def visitors_by_month_and_mode(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -162,17 +162,33 @@ def visitors_by_port_type(fact: DataFrame, ports: DataFrame, keep_unmatched: boo
     return joined.groupBy("port_type").agg(F.sum(VISITORS).cast("bigint").alias(VISITORS))
 
 
-def stay_length_by_visa_type(fact: DataFrame, visa: DataFrame) -> DataFrame:
-    stays = fact.select("visa_type_id", stay_days(fact).alias("stay")).filter(
+def _stay_stats(fact: DataFrame, key: str) -> DataFrame:
+    """Trips, total and longest stay per ``key`` over stays of zero days or more."""
+    stays = fact.select(key, stay_days(fact).alias("stay")).filter(
         F.col("stay").isNotNull() & (F.col("stay") >= 0))
-    per_id = stays.groupBy("visa_type_id").agg(
+    return stays.groupBy(key).agg(
         F.count("*").alias("trips"), F.sum("stay").alias("__total"), F.max("stay").alias("__max"))
+
+
+def stay_length_by_visa_type(fact: DataFrame, visa: DataFrame) -> DataFrame:
+    per_id = _stay_stats(fact, "visa_type_id")
     return per_id.join(visa, "visa_type_id").groupBy("visa_type").agg(
         F.sum("trips").cast("bigint").alias("trips"),
         (F.sum("__total") / F.sum("trips")).cast("double").alias("avg_stay_days"),
         F.max("__max").cast("int").alias("max_stay_days"))
 
 
+def stay_length_by_visa_type_of_rows(fact_rows: DataFrame) -> DataFrame:
+    """:func:`stay_length_by_visa_type` over fact rows that still carry the visa
+    type text; equal when the dimension comes from the same arrivals (see
+    :func:`top_visa_types_of_rows`)."""
+    per_type = _stay_stats(fact_rows, "visatype")
+    return per_type.select(
+        F.col("visatype").alias("visa_type"), F.col("trips").cast("bigint").alias("trips"),
+        (F.col("__total") / F.col("trips")).cast("double").alias("avg_stay_days"),
+        F.col("__max").cast("int").alias("max_stay_days"))
+
+
 def visitors_by_month_and_mode(fact: DataFrame, modes: DataFrame) -> DataFrame:
     per_mode = total_by(fact, ["arr_year", "arr_month", "mode_id"])
     # The travel-mode list is a fixed code list of a handful of rows.
