@@ -174,10 +174,19 @@ def load_demographics_dimension(sources: SourceFolder, store: Warehouse) -> Load
 
 
 def load_country_dimension(sources: SourceFolder, store: Warehouse) -> LoadResult:
-    table = wh.country_dimension(sources.country_codes(), sources.temperatures())
-    result = replace_table(table, store, COUNTRY)
+    """Replace the country dimension.
+
+    The per-country means (one row per country, with the number of cleaned
+    readings each averages) are materialized once in the checkpoint folder;
+    the table, its check and the count of readings dropped by cleaning all
+    read that small result, so the readings are cleaned in a single pass.
+    """
     raw = sources.temperatures()
-    result.rows_dropped = raw.count() - wh.clean_readings(raw).count()
+    means = cut_lineage(wh.country_means(wh.clean_readings(raw)))
+    table = wh.country_dimension_of_means(sources.country_codes(), means)
+    result = replace_table(table, store, COUNTRY)
+    kept = means.agg(F.sum("readings")).first()[0] or 0
+    result.rows_dropped = raw.count() - kept
     return result
 
 

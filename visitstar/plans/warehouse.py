@@ -165,8 +165,20 @@ def country_dimension(country_codes: DataFrame, temperatures: DataFrame,
     up to 2 places; ``as_written`` averages the raw readings, repeats included.
     """
     readings = raw_readings(temperatures) if as_written else clean_readings(temperatures)
-    means = readings.groupBy("country").agg(
-        exact_mean_2dp(F.sum("temperature"), F.count("temperature")).alias("avg_temperature"))
+    return country_dimension_of_means(country_codes, country_means(readings))
+
+
+def country_means(readings: DataFrame) -> DataFrame:
+    """One row per lower-case country name: the exact mean rounded half up to 2
+    places, and the number of readings it averages."""
+    return readings.groupBy("country").agg(
+        exact_mean_2dp(F.sum("temperature"), F.count("temperature")).alias("avg_temperature"),
+        F.count("temperature").alias("readings"))
+
+
+def country_dimension_of_means(country_codes: DataFrame, means: DataFrame) -> DataFrame:
+    """Every listed code with its name and the mean of the country whose name
+    matches after lower-casing (NULL when none does)."""
     codes = country_codes.select(text_to_int("code").alias("country_cd"),
                                  F.col("Name").alias("country_nm"),
                                  F.lower("Name").alias("__name"))
