@@ -19,17 +19,22 @@ def carry_forward(df: DataFrame, order_col: str, value_col: str, out_col: str,
     """Add ``out_col``: the last non-null ``value_col`` among rows with a smaller
     ``order_col`` (NULL when there is none).  ``order_col`` must be unique."""
     tagged = df.withColumn("__chunk", F.floor(F.col(order_col) / F.lit(chunk_rows)))
-    # One row per chunk with the value of its last non-null row (NULL when it
-    # has none): max_by skips rows whose ordering is NULL.
-    chunks = tagged.groupBy("__chunk").agg(F.max_by(
-        value_col, F.when(F.col(value_col).isNotNull(), F.col(order_col))).alias("__last"))
+    in_chunk = Window.partitionBy("__chunk").orderBy(order_col)
+    # One pass per chunk gives both the value carried within the chunk and the
+    # value the chunk hands on (the same on every row of the chunk).
+    scanned = tagged.select(
+        "*",
+        F.last(value_col, ignorenulls=True)
+        .over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("__within"),
+        F.last(value_col, ignorenulls=True)
+        .over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .alias("__hands_on"))
+    # Already partitioned by chunk, so this aggregation needs no further shuffle.
+    chunks = scanned.groupBy("__chunk").agg(F.max("__hands_on").alias("__last"))
     # One row per chunk, so ordering all chunks in one window stays cheap.
     before_chunk = Window.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     entering = chunks.select("__chunk", F.last("__last", ignorenulls=True)
                              .over(before_chunk).alias("__entering"))
-    before_row = (Window.partitionBy("__chunk").orderBy(order_col)
-                  .rowsBetween(Window.unboundedPreceding, -1))
-    within = tagged.withColumn("__within", F.last(value_col, ignorenulls=True).over(before_row))
-    return (within.join(entering, "__chunk", "left")
+    return (scanned.join(entering, "__chunk", "left")
             .withColumn(out_col, F.coalesce("__within", "__entering"))
-            .drop("__chunk", "__within", "__entering"))
+            .drop("__chunk", "__within", "__hands_on", "__entering"))
