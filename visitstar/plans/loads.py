@@ -251,7 +251,7 @@ def append_load_log(store: Warehouse, results: list[LoadResult]) -> int:
     stored = store.read_log()
     last = 0 if stored is None else (stored.agg(F.max("run_no")).first()[0] or 0)
     run_no, run_id = last + 1, uuid.uuid4().hex
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    now = datetime.now(timezone.utc)
     rows = [(run_no, run_id, now, r.table_name, r.rows_built, r.rows_dropped, r.rows_skipped,
              r.added_rows, r.stored_rows) for r in results]
     spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append") \
