@@ -123,12 +123,12 @@ def visitors_by_port_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.visitors_by_port_state(m.fact_rows, m.port_labels)
 
 
-
 def visitors_by_airline_and_port(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which carriers serve which ports: flights and visitors per month, carrier and port."""
     m = _m(spark, source_dir)
     return reports.visitors_by_airline_and_port(m.fact_rows, m.port_labels)
 
+
 def visitors_by_state_population(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
     return reports.visitors_by_state_population(m.fact_rows, m.state_rollup)

@@ -115,7 +115,6 @@ def top_visa_types(fact: DataFrame, visa: DataFrame, k: int = 5) -> DataFrame:
     return named.orderBy(F.desc(VISITORS), F.asc("visa_type")).limit(k)
 
 
-
 def top_visa_types_of_rows(fact_rows: DataFrame, k: int = 5) -> DataFrame:
     """:func:`top_visa_types` over fact rows that still carry the visa type text.
 
@@ -127,6 +126,7 @@ def top_visa_types_of_rows(fact_rows: DataFrame, k: int = 5) -> DataFrame:
     named = fact_rows.groupBy(F.col("visatype").alias("visa_type")).agg(_visitors())
     return named.orderBy(F.desc(VISITORS), F.asc("visa_type")).limit(k)
 
+
 def busiest_ports_by_month(fact: DataFrame, k: int = 3) -> DataFrame:
     per_port = total_by(fact, ["arr_year", "arr_month", "port_cd"])
     return top_k_per_group(per_port, ["arr_year", "arr_month"],
@@ -239,7 +239,6 @@ def visitors_by_port_state(fact: DataFrame, port_labels: DataFrame) -> DataFrame
     return joined.groupBy("port_state").agg(F.sum(VISITORS).cast("bigint").alias(VISITORS))
 
 
-
 def visitors_by_airline_and_port(fact: DataFrame, port_labels: DataFrame) -> DataFrame:
     """Distinct flights, records and visitors per arrival month, carrier and port of entry.
 
@@ -256,6 +255,7 @@ def visitors_by_airline_and_port(fact: DataFrame, port_labels: DataFrame) -> Dat
             .select("arr_year", "arr_month", "airline", "port_cd", "port_place", "port_state",
                     "flights", "records", VISITORS))
 
+
 def visitors_by_state_population(fact: DataFrame, rollup: DataFrame) -> DataFrame:
     per_state = total_by(fact, ["state_cd"])
     joined = per_state.join(
