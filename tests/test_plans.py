@@ -33,6 +33,14 @@ def test_code_lists_are_broadcast(spark):
     assert plan.count("BroadcastHashJoin") >= 4
 
 
+
+def test_code_list_parse_never_gathers_the_text(spark):
+    plan = _plan(jobs.parse_code_lists(spark, data("sf0.001")))
+    assert "collect_list" not in plan and "concat_ws" not in plan
+    # Every line-level window is partitioned by chunk; only the per-chunk
+    # carry is ordered as a whole.
+    assert "hashpartitioning(__chunk" in plan
+
 def test_visa_reports_by_text_equal_the_star_join(spark):
     from visitstar.plans import reports
     from visitstar.plans.model import ArrivalModel
