@@ -17,7 +17,7 @@ DEFAULT_CHUNK_ROWS = 1 << 16
 def carry_forward(df: DataFrame, order_col: str, value_col: str, out_col: str,
                   chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Add ``out_col``: the last non-null ``value_col`` among rows with a smaller
-    ``order_col`` (NULL when there is none).  ``order_col`` must be unique."""
+    ``order_col`` (NULL when there is none).  ``order_col`` must be unique and non-null."""
     tagged = df.withColumn("__chunk", F.floor(F.col(order_col) / F.lit(chunk_rows)))
     in_chunk = Window.partitionBy("__chunk").orderBy(order_col)
     # One pass per chunk gives both the value carried within the chunk and the
