@@ -131,3 +131,9 @@ def test_load_log_keeps_every_run(spark, scratch):
     assert fact_second["added_rows"] == 0
     assert fact_second["rows_skipped"] == fact_first["added_rows"]
     assert fact_second["stored_rows"] == fact_first["stored_rows"]
+    calendar_second = log[(2, CALENDAR.name)]
+    assert calendar_second["added_rows"] == 0
+    assert calendar_second["rows_skipped"] == log[(1, CALENDAR.name)]["added_rows"]
+    visa_second = log[(2, VISA.name)]
+    assert (visa_second["rows_built"], visa_second["added_rows"]) == (0, 0)
+    assert visa_second["stored_rows"] == log[(1, VISA.name)]["stored_rows"]

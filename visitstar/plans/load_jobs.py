@@ -83,7 +83,9 @@ def load_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each run appends one row per table: rows built, dropped by cleaning,
     skipped as already stored, appended, and stored after the run.  The
-    repeat run shows every fact, calendar and visa row skipped and none added.
+    repeat run adds nothing: every fact and calendar row is counted as
+    skipped, and the visa dimension, which only numbers types not yet
+    stored, builds no row.
     """
     store = _fresh(spark)
     sources = SourceFolder(spark, source_dir)
