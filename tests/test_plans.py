@@ -11,7 +11,8 @@ def _plan(df) -> str:
 
 def test_reports_run_without_python(spark):
     for job in (jobs.top_visa_types, jobs.visitors_by_gender, jobs.enriched_arrivals,
-                jobs.decode_arrival_codes, jobs.visitors_by_destination_state):
+                jobs.decode_arrival_codes, jobs.visitors_by_destination_state,
+                jobs.visitors_by_airline_and_port, jobs.parse_code_lists):
         plan = _plan(job(spark, data("sf0.001")))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
 
