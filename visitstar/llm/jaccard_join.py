@@ -35,17 +35,13 @@ from visitstar.session import cut_lineage, shared_folder
 # the number of pieces it is summed in.
 COUNTERS = 1 << 20
 PIECES = 64
+# Bytes of text that a task shingles at once, and words whose hashes it remembers.
+SLICE_BYTES = 2 << 20
+REMEMBERED = 200_000
 # Bits of the filter that tells which sets need to be read again for verification.
 FILTER_BITS = 1 << 23
 
 
-def shingle_set(words: list[bytes], width: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of the ``width``-word shingles; a shorter text is one."""
-    if not words:
-        return np.empty(0, np.uint64)
-    return np.unique(window_hashes(hashes.of(words), min(width, len(words))))
-
-
 def set_id(shingles: np.ndarray) -> int:
     """A 64-bit hash of a whole set."""
     with np.errstate(over="ignore"):
@@ -74,27 +70,44 @@ def least_difference(a: bytes, b: bytes) -> int:
     return (x ^ y).bit_count()
 
 
-def _text_sets(batches: Iterator[pa.RecordBatch], width: int):
-    hashes = WordHashes()
-    for batch in sliced(batches, "text"):
-        yield batch, [shingle_set(plain_words(text_bytes(t)), width, hashes)
-                      for t in batch.column("text").to_pylist()]
+def _shingled(texts: list[str | None], width: int, hashes: WordHashes):
+    """All shingles of some texts in one array, and the texts' sets in turn."""
+    words, sizes = [], []
+    for text in texts:
+        own = plain_words(text_bytes(text))
+        words += own
+        sizes.append(len(own))
+    hashed = hashes.of(words)
+    shingles = window_hashes(hashed, width)
+
+    def sets() -> Iterator[np.ndarray]:
+        at = 0
+        for size in sizes:
+            if size >= width:
+                yield np.unique(shingles[at:at + size - width + 1])
+            else:
+                yield window_hashes(hashed[at:at + size], size) if size else np.empty(0, np.uint64)
+            at += size
+
+    return shingles, sets()
 
 
 def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
-    """A count sketch of how many documents hold each shingle, over all documents."""
+    """A count sketch of how often each shingle occurs, over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
-        for _, sets in _text_sets(batches, width):
-            places = np.concatenate([np.empty(0, np.uint64), *sets]) % np.uint64(COUNTERS)
-            counts += np.bincount(places.astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-        pieces = counts.reshape(PIECES, -1)
+        counts, hashes = np.zeros(COUNTERS, np.int64), WordHashes(REMEMBERED)
+        for batch in sliced(batches, "text", SLICE_BYTES):
+            shingles, _ = _shingled(batch.column("text").to_pylist(), width, hashes)
+            counts += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        pieces = np.minimum(counts, 0xFFFFFFFF).astype(np.uint32).reshape(PIECES, -1)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(PIECES), pa.int32()), pa.array([p.tobytes() for p in pieces], pa.binary())],
             names=["piece", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c, np.uint32).astype(np.uint64) for c in table["counts"].to_pylist())
+        total = np.zeros(COUNTERS // PIECES, np.uint64)
+        for counts in table["counts"]:
+            total += np.frombuffer(counts.as_buffer(), np.uint32)
         total = np.minimum(total, 0xFFFFFFFF).astype(np.uint32)
         return pa.table({"piece": table["piece"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
@@ -118,18 +131,21 @@ def _described(texts: DataFrame, width: int, percent: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(counts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, sets in _text_sets(batches, width):
+        hashes = WordHashes(REMEMBERED)
+        for batch in sliced(batches, "text", SLICE_BYTES):
+            sets = list(_shingled(batch.column("text").to_pylist(), width, hashes)[1])
             sizes = [len(s) for s in sets]
             prefixes = [shingle_order(s, shared.value, noise)[:n - -(-n * percent // 100) + 1] if n else []
                         for s, n in zip(sets, sizes, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+                [batch.column("id"), batch.column("text_hash"), pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                  pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
                  pa.array([parity_bits(s) if len(s) else None for s in sets], pa.binary())],
-                names=["id", "node", "size", "prefix", "bits"])
+                names=["id", "text_hash", "node", "size", "prefix", "bits"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(describe, f"id {id_type}, node long, size long, prefix array<long>, bits binary")
+    return texts.mapInArrow(describe, f"id {id_type}, text_hash long, node long, size long, "
+                                      "prefix array<long>, bits binary")
 
 
 def _similar_sizes(a: str, b: str, percent: int):
@@ -159,34 +175,30 @@ def _close_bits(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_similar_sizes("size_a", "size_b", percent)).mapInArrow(close, "a long, b long")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes whose full sets are similar."""
     pairs = cut_lineage(pairs)
     # a fixed number of bits tells which texts are needed; a full filter only means more reading
-    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
-    words = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(
-        (slot / 64).cast("int").alias("word"),
-        F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int")).alias("bit"))
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    slots = sets.join(nodes, "node", "left_semi").select(F.pmod("text_hash", F.lit(FILTER_BITS)).alias("slot"))
+    words = slots.groupBy((F.col("slot") / 64).cast("int").alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))))
     needed = np.zeros(FILTER_BITS // 64, np.int64)
-    for word, bits in words.groupBy("word").agg(F.bit_or("bit")).toLocalIterator():
+    for word, bits in words.collect():
         needed[word] = bits
     shared = texts.sparkSession.sparkContext.broadcast(needed)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in _text_sets(batches, width):
-            sets = [s for s in sets if len(s)]
+        hashes = WordHashes(REMEMBERED)
+        for batch in sliced(batches, "text", SLICE_BYTES):
+            slot = batch.column("text_hash").to_numpy() % FILTER_BITS
+            chosen = batch.filter(pa.array((shared.value[slot // 64] >> (slot % 64) & 1).astype(bool)))
+            found = [s for s in _shingled(chosen.column("text").to_pylist(), width, hashes)[1] if len(s)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([set_id(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
-
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column("slot").to_numpy()
-            keep = shared.value[at // 64] >> (at % 64) & 1
-            yield batch.select(["node", "shingles"]).filter(pa.array(keep.astype(bool)))
+                [pa.array([set_id(s) for s in found], pa.int64()),
+                 pa.array([s.tobytes() for s in found], pa.binary())], names=["node", "shingles"])
 
-    full = texts.select("text").mapInArrow(read, "node long, shingles binary").withColumn(
-        "slot", slot).mapInArrow(wanted, "node long, shingles binary").dropDuplicates(["node"])
+    full = texts.select("text", "text_hash").mapInArrow(read, "node long, shingles binary").dropDuplicates(["node"])
     joined = pairs.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a").join(
         full.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
 
@@ -205,7 +217,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 def _set_components(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, root) of every set that links with another one."""
     grouped = sets.groupBy("size", "prefix").agg(F.min("node").alias("grp"))
-    members = cut_lineage(sets.join(grouped, ["size", "prefix"]).select("node", "size", "bits", "grp"))
+    members = cut_lineage(sets.join(grouped, ["size", "prefix"]).select("node", "text_hash", "size", "bits", "grp"))
     entries = grouped.select("grp", "size", F.posexplode("prefix").alias("place", "shingle"))
     # the member that holds the shingle earliest has the fewest rarer ones: the least edited copy
     shared = cut_lineage(entries.groupBy("shingle").agg(
@@ -219,7 +231,7 @@ def _set_components(texts: DataFrame, sets: DataFrame, width: int, percent: int)
         F.col("grp").alias("a"), F.col("hub.grp").alias("b"))
     same_group = members.where("node != grp").select(F.col("node").alias("a"), F.col("grp").alias("b"))
     links = cut_lineage(_verified(
-        _close_bits(star.distinct().unionByName(same_group), members, percent), texts, width, percent))
+        _close_bits(star.distinct().unionByName(same_group), members, percent), members, texts, width, percent))
     roots = connected_components(links)
 
     # pairs that could still connect two components
@@ -245,7 +257,7 @@ def _set_components(texts: DataFrame, sets: DataFrame, width: int, percent: int)
         side = members.select(F.col("grp").alias(f"grp_{end}"), F.col("root").alias(f"root_{end}"),
                               F.col("node").alias(end))
         pairs = pairs.join(side, [f"grp_{end}", f"root_{end}"])
-    more = _verified(_close_bits(pairs.select("a", "b").distinct(), members, percent), texts, width, percent)
+    more = _verified(_close_bits(pairs.select("a", "b").distinct(), members, percent), members, texts, width, percent)
     return connected_components(links.unionByName(more))
 
 
@@ -263,13 +275,14 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     their own texts.  NULL ids take part in links but never name a class that has
     other ids.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("text_hash"))
     folder = shared_folder(texts.sparkSession, "shingle-sets")
     _described(texts, width, percent).write.parquet(folder)
     described = texts.sparkSession.read.parquet(folder)
 
     sets = described.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("least"), F.first("size").alias("size"),
+        F.min("id").alias("least"), F.min("text_hash").alias("text_hash"), F.first("size").alias("size"),
         F.first("prefix").alias("prefix"), F.first("bits").alias("bits"))
     sets = cut_lineage(sets)
     roots = _set_components(texts, sets.drop("least"), width, percent)
