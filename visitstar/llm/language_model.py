@@ -26,7 +26,7 @@ from visitstar.llm.ngram_trie import NgramTrie
 from visitstar.llm.words import WordHashes, plain_words, sliced, text_bytes, window_hashes
 from visitstar.session import shared_folder
 
-ORDER = 3
+ORDER = 2
 # Weight "a" of the shorter context, in counts.
 PRIOR_COUNTS = 100.0
 BLOCK_BYTES = 8 << 20

@@ -34,44 +34,62 @@ def from_codes(codes: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """A sorted sequence in about 2 + log2(largest / length) bits per element."""
+    """A sorted sequence in about 3 + log2(largest / length) bits per element.
 
-    def __init__(self, size: int, shift: int, low: np.ndarray, high: np.ndarray, ranks: np.ndarray):
+    The low bits of all elements are packed; the high parts are written in unary.
+    Two sparse directories say in which byte every eighth element lies and how many
+    elements come before every eighth high part.
+    """
+
+    def __init__(self, size: int, shift: int, low: np.ndarray, high: np.ndarray, ranks: np.ndarray,
+                 bytes_: np.ndarray, heads: np.ndarray):
         self.size, self.shift, self.low, self.high, self.ranks = size, shift, low, high, ranks
+        self.bytes, self.heads = bytes_, heads
 
     @staticmethod
     def arrays(values: np.ndarray) -> tuple[int, int, list[np.ndarray]]:
-        """(length, low bits per element, [low bits, high bits, rank directory])."""
-        values = values.astype(np.uint64)
+        """(length, low bits per element, the five arrays of the constructor)."""
+        values = values.astype(np.int64)
         size, top = len(values), int(values[-1]) + 1 if len(values) else 1
         shift = max(0, (top // max(size, 1)).bit_length() - 1)
-        places = np.arange(shift, dtype=np.uint64)
-        bits = (values[:, None] >> places & np.uint64(1)).astype(np.uint8)
+        bits = (values[:, None] >> np.arange(shift) & 1).astype(np.uint8)
         low = np.concatenate([np.packbits(bits.ravel(), bitorder="little"), np.zeros(8, np.uint8)])
-        ones = (values >> np.uint64(shift)).astype(np.int64) + np.arange(size)
+        parts = values >> shift
+        ones = parts + np.arange(size)
         unary = np.zeros(int(ones[-1]) + 1 if size else 0, np.uint8)
         unary[ones] = 1
         high = np.packbits(unary)
         ranks = np.concatenate([[0], np.cumsum(_POPCOUNT[high], dtype=np.int64)]).astype(np.uint32)
-        return size, shift, [low, high, ranks]
+        last = int(parts[-1]) // 8 + 1 if size else 0
+        heads = np.searchsorted(parts, np.arange(last + 1) * 8).astype(np.uint32)
+        return size, shift, [low, high, ranks, (ones[::8] >> 3).astype(np.uint32), heads]
 
     def at(self, index: np.ndarray) -> np.ndarray:
         """Elements at the given places."""
-        byte = np.searchsorted(self.ranks, index, "right") - 1
+        byte = self.bytes[index >> 3].astype(np.int64)
+        behind = np.flatnonzero(self.ranks[byte + 1] <= index)
+        for _ in range(4):
+            if not len(behind):
+                break
+            byte[behind] += 1
+            behind = behind[self.ranks[byte[behind] + 1] <= index[behind]]
+        byte[behind] = np.searchsorted(self.ranks, index[behind], "right") - 1  # after a wide gap
         place = byte * 8 + _PLACE[self.high[byte], index - self.ranks[byte]]
-        value = (place - index).astype(np.int64) << self.shift
+        value = (place - index) << self.shift
         if self.shift:
-            start = index.astype(np.int64) * self.shift
-            first, offset = start >> 3, (start & 7).astype(np.uint64)
-            word = np.zeros(len(index), np.uint64)
+            start = index * self.shift
+            first = start >> 3
+            word = np.zeros(len(index), np.int64)
             for k in range((self.shift + 14) // 8):
-                word |= self.low[first + k].astype(np.uint64) << np.uint64(8 * k)
-            value |= (word >> offset & np.uint64((1 << self.shift) - 1)).astype(np.int64)
+                word |= self.low[first + k].astype(np.int64) << (8 * k)
+            value |= word >> (start & 7) & ((1 << self.shift) - 1)
         return value
 
     def successor(self, wanted: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """First places in [begin, end) whose element is at least ``wanted``, else ``end``."""
-        low, high = begin.copy(), end.copy()
+        head = np.minimum(wanted >> (self.shift + 3), len(self.heads) - 1)
+        low = np.clip(self.heads[head], begin, end).astype(np.int64)
+        high = np.clip(self.heads[np.minimum(head + 1, len(self.heads) - 1)], begin, end).astype(np.int64)
         open_ = np.flatnonzero(low < high)
         while len(open_):
             middle = (low[open_] + high[open_]) >> 1
@@ -122,8 +140,8 @@ class NgramTrie:
         size_w, shift_w, arrays_w = EliasFano.arrays(parents.astype(np.int64) * self.vocabulary + words)
         mapped = self._mapped([*codes, *arrays_p, *arrays_w])
         self.levels.append({
-            "size": len(words), "codes": mapped[:2], "pointers": EliasFano(size_p, shift_p, *mapped[2:5]),
-            "words": EliasFano(size_w, shift_w, *mapped[5:8])})
+            "size": len(words), "codes": mapped[:2], "pointers": EliasFano(size_p, shift_p, *mapped[2:7]),
+            "words": EliasFano(size_w, shift_w, *mapped[7:12])})
 
     def find(self, level: int, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Places of the given children in a level (from 1), or -1."""
