@@ -38,8 +38,8 @@ PIECES = 64
 # Bytes of text that a task shingles at once, and words whose hashes it remembers.
 SLICE_BYTES = 2 << 20
 REMEMBERED = 200_000
-# Bits of the filter that tells which sets need to be read again for verification.
-FILTER_BITS = 1 << 23
+# Bits of the filters that tell which shingles are shared and which texts are needed.
+FILTER_BITS = 1 << 24
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -175,24 +175,57 @@ def _close_bits(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_similar_sizes("size_a", "size_b", percent)).mapInArrow(close, "a long, b long")
 
 
+def _filter_of(values: DataFrame, column: str) -> np.ndarray:
+    """A set of hashes as a fixed number of bits; a value may seem to be in it by chance."""
+    slot = F.pmod(column, F.lit(FILTER_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    words = values.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return out
+
+
+def _in_filter(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    slot = values % FILTER_BITS
+    return (bits[slot // 64] >> (slot % 64) & 1).astype(bool)
+
+
+def _shared_entries(groups: DataFrame) -> DataFrame:
+    """(grp, size, place, shingle) for prefix shingles that other groups may hold too.
+
+    Most prefix shingles occur in one group only.  They are counted by themselves, and
+    a filter of the others drops them before whole entries are shuffled; a full filter
+    only means a larger shuffle.
+    """
+    counted = groups.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count()
+    bits = groups.sparkSession.sparkContext.broadcast(_filter_of(counted.where("count > 1"), "shingle"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            shingles, sizes = prefix.flatten().to_numpy(), prefix.value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            place = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            keep = _in_filter(bits.value, shingles)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("grp").take(pa.array(row[keep])), batch.column("size").take(pa.array(row[keep])),
+                 pa.array(place[keep]), pa.array(shingles[keep])], names=["grp", "size", "place", "shingle"])
+
+    return groups.mapInArrow(pick, "grp long, size long, place long, shingle long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes whose full sets are similar."""
     pairs = cut_lineage(pairs)
     # a fixed number of bits tells which texts are needed; a full filter only means more reading
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    slots = sets.join(nodes, "node", "left_semi").select(F.pmod("text_hash", F.lit(FILTER_BITS)).alias("slot"))
-    words = slots.groupBy((F.col("slot") / 64).cast("int").alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))))
-    needed = np.zeros(FILTER_BITS // 64, np.int64)
-    for word, bits in words.collect():
-        needed[word] = bits
-    shared = texts.sparkSession.sparkContext.broadcast(needed)
+    shared = texts.sparkSession.sparkContext.broadcast(
+        _filter_of(sets.join(nodes, "node", "left_semi").select("text_hash"), "text_hash"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes(REMEMBERED)
         for batch in sliced(batches, "text", SLICE_BYTES):
-            slot = batch.column("text_hash").to_numpy() % FILTER_BITS
-            chosen = batch.filter(pa.array((shared.value[slot // 64] >> (slot % 64) & 1).astype(bool)))
+            chosen = batch.filter(pa.array(_in_filter(shared.value, batch.column("text_hash").to_numpy())))
             found = [s for s in _shingled(chosen.column("text").to_pylist(), width, hashes)[1] if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([set_id(s) for s in found], pa.int64()),
@@ -216,9 +249,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, p
 
 def _set_components(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, root) of every set that links with another one."""
-    grouped = sets.groupBy("size", "prefix").agg(F.min("node").alias("grp"))
-    members = cut_lineage(sets.join(grouped, ["size", "prefix"]).select("node", "text_hash", "size", "bits", "grp"))
-    entries = grouped.select("grp", "size", F.posexplode("prefix").alias("place", "shingle"))
+    sets = sets.withColumn("prefix_hash", F.xxhash64("prefix"))
+    grouped = sets.groupBy("size", "prefix_hash").agg(F.min("node").alias("grp"))
+    members = cut_lineage(sets.join(grouped, ["size", "prefix_hash"]).drop("prefix_hash"))
+    entries = _shared_entries(members.where("node = grp").select("grp", "size", "prefix"))
+    members = members.drop("prefix")
     # the member that holds the shingle earliest has the fewest rarer ones: the least edited copy
     shared = cut_lineage(entries.groupBy("shingle").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("place", "grp", "size")).alias("hub")).where("n > 1").drop("n"))
