@@ -11,7 +11,7 @@ from visitstar.sources.schemas import RAW_TABLES
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in [*RAW_TABLES, "country_regions"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from visitstar.operators.scan import DEFAULT_CHUNK_ROWS, carry_forward
 
-# 'value' and the list name (a leading '$' marks text codes).
-_VALUE = r"(?i)\bvalue\s+(\$?[A-Za-z_][A-Za-z0-9_]*)"
+# 'value' and the list name (a leading '$' marks text codes), before any quoted text:
+# the word may also occur inside a label.
+_VALUE = r"(?i)^[^']*?\bvalue\s+(\$?[A-Za-z_][A-Za-z0-9_]*)"
 # A ';' outside quotes: an even number of quotes follows it on the line.
 _END = r";(?=(?:[^']*'[^']*')*[^']*$)"
 # A pair: a quoted or bare code, '=' with any blanks or tabs, a quoted label.
@@ -69,7 +70,7 @@ def parse_code_lists(label_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROW
         F.when(name_here != "", name_here)
         .when(F.col("__pos") == 0, F.nullif("__block_before", F.lit(""))).alias("name"),
         F.when(name_here != "",
-               F.regexp_replace("__part", r"(?is)^.*?\bvalue\s+\$?[A-Za-z_][A-Za-z0-9_]*", ""))
+               F.regexp_replace("__part", r"(?is)^[^']*?\bvalue\s+\$?[A-Za-z_][A-Za-z0-9_]*", ""))
         .otherwise(F.col("__part")).alias("body"))
     pairs = parts.filter(F.col("name").isNotNull()).select(
         "name",

@@ -1,10 +1,9 @@
 """Dense, stable surrogate keys.
 
 Ids are numbered 1, 2, ... in the ascending order of a natural key, after an
-offset (the largest id already stored).  A small key set is numbered by one
-window; a large one is range-partitioned, sorted within partitions and stored
-in the checkpoint folder, then numbered from per-partition counts, so no single
-task sees every key.
+offset (the largest id already stored).  Keys are range-partitioned, sorted
+within partitions and stored in the checkpoint folder, then numbered from
+per-partition counts, so no task sees more than its range of keys.
 """
 
 from __future__ import annotations
@@ -14,26 +13,19 @@ from pyspark.sql import functions as F
 
 from visitstar.session import cut_lineage
 
-# Largest key set numbered by a single window (one task); beyond it the
-# range-partitioned path runs.
-SINGLE_TASK_LIMIT = 200_000
+# Keys per range; the number of ranges follows from the number of keys.
+KEYS_PER_RANGE = 200_000
 
 
 def number_in_order(keys_df: DataFrame, order: list[str], id_col: str,
                     offset: int | Column = 0,
-                    single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                    keys_per_range: int = KEYS_PER_RANGE) -> DataFrame:
     """Add ``id_col`` = offset + 1, 2, ... in ascending ``order`` (code-point order for text).
 
     ``keys_df`` must hold distinct, non-null keys.
     """
     offset_col = offset if isinstance(offset, Column) else F.lit(offset).cast("bigint")
-    n_keys = keys_df.count()
-    if n_keys <= single_task_limit:
-        w = Window.orderBy(*[F.col(c).asc() for c in order])
-        return keys_df.withColumn(id_col, (F.row_number().over(w) + offset_col).cast("bigint"))
-    spark = keys_df.sparkSession
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4,
-                       n_keys // single_task_limit + 1))
+    parts = keys_df.count() // keys_per_range + 1
     ranged = cut_lineage(keys_df.repartitionByRange(parts, *order).sortWithinPartitions(*order))
     # monotonically_increasing_id is (partition << 33) + position within the
     # partition, and positions follow the sort order kept by the checkpoint.

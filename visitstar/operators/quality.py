@@ -149,13 +149,9 @@ def profile_many(tables: dict[str, DataFrame], approximate: bool = False,
     listed = spark.createDataFrame(types, "table_name string, column_name string, data_type string")
     return F.broadcast(listed).join(per_col, ["table_name", "column_name"], "left").select(
         "table_name", "column_name", "data_type",
-        F.col("rows").cast("bigint").alias("rows"),
-        (F.col("rows") - F.col("present")).cast("bigint").alias("nulls"), "distinct")
-
-
-def profile(df: DataFrame, table_name: str, approximate: bool = False, lg_k: int = 14) -> DataFrame:
-    """The profile of one table; see :func:`profile_many`."""
-    return profile_many({table_name: df}, approximate, lg_k)
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.col("rows") - F.col("present"), F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce("distinct", F.lit(0)).alias("distinct"))
 
 
 def rows_dropped(before: DataFrame, after: DataFrame, step: str) -> DataFrame:
@@ -169,10 +165,5 @@ def rows_dropped(before: DataFrame, after: DataFrame, step: str) -> DataFrame:
              (F.col("rows_before") - F.col("rows_after")).alias("rows_dropped"))
 
 
-def not_null_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row: the NULL count of each listed column."""
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-
-
 __all__ = ["DataQualityError", "KeyCheck", "check_keys", "require_valid", "key_summary",
-           "key_check_report", "profile", "profile_many", "rows_dropped", "not_null_counts", "all_of"]
+           "key_check_report", "profile_many", "rows_dropped", "all_of"]

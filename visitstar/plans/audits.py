@@ -161,7 +161,8 @@ def quarantine(arrivals: DataFrame, chunk: int = QUARANTINE_CHUNK) -> DataFrame:
               .withColumn("__chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("__copies") - 1) / chunk))))
               .withColumn("__size", F.least(F.lit(chunk),
                                             F.col("__copies") - F.col("__chunk") * chunk))
-              .repartition("__chunk", *ARRIVAL_NAMES[:1]))
+              # dealt out in turn: one record id may hold most of the chunks
+              .repartition(int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     duplicates = (chunks.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__size"))))
                   .select(*ARRIVAL_NAMES, F.lit("duplicate").alias("reason"),
                           F.lit(None).cast("string").alias("missing")))

@@ -66,6 +66,17 @@ def visitors_by_stay_band(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.visitors_by_stay_band(_m(spark, source_dir).fact_rows)
 
 
+def visitors_by_residence_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitors by world region of their country of residence."""
+    m = _m(spark, source_dir)
+    return reports.visitors_by_region(m.fact_rows, m.sources.table("country_regions"))
+
+
+def visitors_present_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitors in the country on each day, per destination state."""
+    return reports.visitors_present_by_day(_m(spark, source_dir).fact_rows)
+
+
 def daily_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.daily_arrivals(_m(spark, source_dir).fact_rows)
 

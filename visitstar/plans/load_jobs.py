@@ -101,6 +101,16 @@ def register_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame
     return loads.register_tables(spark, store)
 
 
+def stored_table_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load and register the warehouse in a database of its own, then report from it in SQL."""
+    store = _fresh(spark)
+    loads.load_all(SourceFolder(spark, source_dir), store)
+    database = "visitors_" + store.root.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    loads.register_tables(spark, store, database)
+    return loads.stored_table_reports(spark, database)
+
+
 def replay_monthly_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the arrivals month by month into an empty warehouse; what each batch adds."""
     rows = loads.replay_months(SourceFolder(spark, source_dir).arrivals(), _fresh(spark))

@@ -28,7 +28,11 @@ from visitstar.sources.schemas import (CALENDAR, COUNTRY, DEMOGRAPHICS, FACT, PO
 
 log = logging.getLogger(__name__)
 
+# Ids given to demographic keys so far; append-only.
+DEMOGRAPHIC_IDS = "demographic_ids"
+
 TABLE_COLUMNS = {
+    DEMOGRAPHIC_IDS: ["id", *wh.DEMOGRAPHIC_DIM_KEY],
     FACT.name: wh.FACT_COLUMNS,
     DEMOGRAPHICS.name: wh.DEMOGRAPHIC_COLUMNS_OUT,
     CALENDAR.name: wh.CALENDAR_COLUMNS,
@@ -81,8 +85,10 @@ class Warehouse:
             return None
         try:
             df = self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise  # stored but unreadable: loading it again would double its rows
+            return None  # a folder without data files
         return df.select(*TABLE_COLUMNS[table])
 
     def read_log(self) -> DataFrame | None:
@@ -167,10 +173,21 @@ def append_unseen(df: DataFrame, store: Warehouse, spec: TableSpec, key: list[st
 # --- the seven table loads ------------------------------------------------------
 
 def load_demographics_dimension(sources: SourceFolder, store: Warehouse) -> LoadResult:
+    """Replace the demographics dimension; a key keeps its id for ever.
+
+    Ids live in a table of their own that only ever grows and is stored first.  A
+    load stopped while the dimension is overwritten finds every id again, and the
+    id of a key that left the source is not given to another one.
+    """
     raw = sources.demographics()
-    table = wh.demographics_dimension(raw, store.read(DEMOGRAPHICS.name))
-    return replace_table(table, store, DEMOGRAPHICS, rows_in=raw.count(), reads_itself=True,
-                         unique=[wh.DEMOGRAPHIC_DIM_KEY])
+    ids = store.read(DEMOGRAPHIC_IDS)
+    table = cut_lineage(wh.demographics_dimension(raw, ids))
+    _validate(table, DEMOGRAPHICS, unique=[wh.DEMOGRAPHIC_DIM_KEY])
+    new = table.select(*TABLE_COLUMNS[DEMOGRAPHIC_IDS])
+    if ids is not None:
+        new = new.join(ids.select("id"), "id", "left_anti")
+    new.write.mode("append").parquet(store.path(DEMOGRAPHIC_IDS))
+    return replace_table(table, store, DEMOGRAPHICS, rows_in=raw.count(), unique=[wh.DEMOGRAPHIC_DIM_KEY])
 
 
 def load_country_dimension(sources: SourceFolder, store: Warehouse) -> LoadResult:
@@ -320,10 +337,13 @@ def register_tables(spark: SparkSession, store: Warehouse, database: str | None
         name = f"{database}.{spec.name}" if database else spec.name
         location = store.path(spec.name)
         if spark.catalog.tableExists(name):
-            current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(
-                F.col("col_name") == "Location").select("data_type").first()
-            if current is None or current[0].rstrip("/") != _qualified(location):
-                spark.sql(f"DROP TABLE {name}")
+            about = dict(spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(
+                "col_name in ('Location', 'Type')").select("col_name", "data_type").collect())
+            if about.get("Location", "").rstrip("/") != _qualified(location):
+                if about.get("Type") != "EXTERNAL":
+                    raise ValueError(f"{name} is a managed table with data of its own; "
+                                     "register the warehouse in another database")
+                spark.sql(f"DROP TABLE {name}")  # an external table keeps its files
         if not spark.catalog.tableExists(name):
             spark.catalog.createTable(name, path=location, source="parquet")
         if spec.partition_by:
@@ -334,6 +354,51 @@ def register_tables(spark: SparkSession, store: Warehouse, database: str | None
     return spark.createDataFrame(rows, "table_name string, partition_columns string, row_count bigint")
 
 
+STORED_REPORTS = """
+SELECT 'visitors_by_gender' AS report, label, sum(count) AS number_of_visitors
+FROM (SELECT CASE gender WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' END AS label, count
+      FROM {fact_usa_immigration}) GROUP BY label
+UNION ALL
+SELECT 'visitors_by_port_type', port_type, sum(count)
+FROM {fact_usa_immigration} JOIN {lu_port} ON port_cd = iata_cd GROUP BY port_type
+UNION ALL
+SELECT 'visitors_by_age_band', label, sum(count)
+FROM (SELECT CASE WHEN age_of_respondent BETWEEN 0 AND 12 THEN 'Children'
+                  WHEN age_of_respondent BETWEEN 13 AND 60 THEN 'Youngster'
+                  WHEN age_of_respondent > 60 THEN 'Elder' END AS label, count
+      FROM {fact_usa_immigration}) GROUP BY label
+UNION ALL
+SELECT * FROM (
+    SELECT 'top_visa_types', visa_type, sum(count) AS visitors
+    FROM {fact_usa_immigration} JOIN {lu_visa} USING (visa_type_id)
+    GROUP BY visa_type ORDER BY visitors DESC, visa_type LIMIT 5)
+"""
+
+
+def stored_table_reports(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """The four visitor reports in SQL over the registered tables."""
+    names = {spec.name: f"{database}.{spec.name}" if database else spec.name for spec in (FACT, PORT, VISA)}
+    return spark.sql(STORED_REPORTS.format(**names))
+
+
+def control_totals(store: Warehouse) -> DataFrame:
+    """Per stored table: rows, non-NULL values and characters of text, to compare two loads."""
+    totals = []
+    for spec in [FACT, DEMOGRAPHICS, CALENDAR, COUNTRY, VISA, PORT, TRAVEL_MODE]:
+        table = store.read(spec.name)
+        text = [F.coalesce(F.char_length(c), F.lit(0)) for c, kind in table.dtypes if kind == "string"]
+        filled = [F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in table.columns]
+        zero = F.lit(0).cast("bigint")
+        totals.append(table.agg(
+            F.count(F.lit(1)).alias("stored_rows"), F.coalesce(F.sum(sum(filled, zero)), zero).alias("filled_values"),
+            F.coalesce(F.sum(sum(text, zero)), zero).alias("text_characters"),
+        ).select(F.lit(spec.name).alias("table_name"), "*"))
+    out = totals[0]
+    for other in totals[1:]:
+        out = out.unionByName(other)
+    return out
+
+
 def _qualified(path: str) -> str:
     path = path.rstrip("/")
     return path if ":" in path.split("/")[0] else f"file:{path}"

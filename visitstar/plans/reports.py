@@ -291,7 +291,7 @@ def port_join_coverage(fact: DataFrame, port_codes: DataFrame, ports: DataFrame)
         F.count_if(F.col("__matched").isNull() & F.col("port_cd").isNotNull())
         .cast("bigint").alias("unmatched_ports"),
     ).select("total_visitors", "listed_visitors", "matched_visitors",
-             (F.col("matched_visitors") / F.col("total_visitors")).alias("matched_share"),
+             F.try_divide("matched_visitors", "total_visitors").alias("matched_share"),
              "unmatched_ports")
 
 
@@ -375,6 +375,37 @@ def birth_year_age_mismatch(kept: DataFrame) -> DataFrame:
     return rows.filter(~F.col("difference").isin(0, 1))
 
 
+def visitors_by_region(fact: DataFrame, regions: DataFrame) -> DataFrame:
+    """Visitors by world region of residence; countries without a region share a NULL row."""
+    named = F.broadcast(regions.select(F.col("code").try_cast("int").alias("country_cd"), "region"))
+    per_country = total_by(fact, ["country_cd"]).join(named, "country_cd", "left")  # one row per code
+    return per_country.groupBy("region").agg(
+        F.coalesce(F.sum(VISITORS), F.lit(0)).cast("bigint").alias(VISITORS))
+
+
+def visitors_present_by_day(fact: DataFrame) -> DataFrame:
+    """Visitors in the country on each day and state, from arrival to departure.
+
+    A stay adds its visitors on the day it begins and takes them away on the day
+    after it ends.  Changes are summed per day first, so only days, not stays,
+    are counted up in order, and a long stay costs no more than a short one.
+    """
+    stays = fact.where("arr_dt_cd is not null and depdate is not null and depdate >= arr_dt_cd").select(
+        "state_cd", F.coalesce("count", F.lit(0)).cast("bigint").alias("n"),
+        F.inline(F.array(F.struct(F.col("arr_dt_cd").alias("day_no"), F.lit(1).alias("sign")),
+                         F.struct((F.col("depdate") + 1).alias("day_no"), F.lit(-1).alias("sign")))))
+    changes = stays.groupBy("state_cd", "day_no").agg(
+        F.sum(F.col("n") * F.col("sign")).alias("visitors"), F.sum("sign").alias("stays"))
+    in_order = Window.partitionBy("state_cd").orderBy("day_no")
+    until_now = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = changes.select("state_cd", "day_no", F.lead("day_no").over(in_order).alias("next_no"),
+                           F.sum("visitors").over(until_now).alias("visitors"),
+                           F.sum("stays").over(until_now).alias("stays")).where("stays > 0")
+    days = F.explode(F.sequence("day_no", F.col("next_no") - 1))
+    return spans.select(days.alias("day_no"), "state_cd", "visitors").select(
+        days_to_date(F.col("day_no")).alias("day"), "state_cd", F.col("visitors").alias(VISITORS))
+
+
 # --- reports over raw arrival rows -----------------------------------------
 
 def missing_departure_share(arrivals: DataFrame) -> DataFrame:

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitstar.sources.schemas import ARRIVALS_SCHEMA, RAW_TABLES
+from visitstar.sources.schemas import ARRIVALS_SCHEMA, DEMOGRAPHIC_HEADER_NAMES, RAW_TABLES
+
+
+# Values survive a CSV file unchanged: NULL is an empty field and empty text a pair
+# of quotes; quotes are doubled, blanks kept, and values may span lines.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": True, "nullValue": "", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",",
@@ -15,8 +21,7 @@ def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",",
     No schema is inferred: ``NA`` stays a string and numbers keep their text,
     so that conform checks can count what fails to convert.
     """
-    df = (spark.read.option("header", "true").option("sep", sep)
-          .option("inferSchema", "false").option("multiLine", "false").csv(path))
+    df = spark.read.options(**CSV_OPTIONS, sep=sep, header=True, inferSchema=False).csv(path)
     if rename:
         df = df.select([F.col(f"`{c}`").alias(rename.get(c, c)) for c in df.columns])
     return df
@@ -81,15 +86,35 @@ class SourceFolder:
         return {name: self.table(name) for name in RAW_TABLES}
 
 
+class CsvSourceFolder(SourceFolder):
+    """The same sources with the side tables as published: ``<folder>/<name>.csv``.
+
+    Columns are found by their headings, whatever their order.  The arrivals stay
+    Parquet; ``arrivals_folder`` names the folder that holds them.
+    """
+
+    SEPARATORS = {"city_demographics": ";"}
+    HEADINGS = {"city_demographics": DEMOGRAPHIC_HEADER_NAMES}
+
+    def __init__(self, spark: SparkSession, folder: str, arrivals_folder: str | None = None):
+        super().__init__(spark, folder)
+        self.arrivals_source = SourceFolder(spark, arrivals_folder or folder)
+
+    def table(self, name: str) -> DataFrame:
+        if name == "arrivals":
+            return self.arrivals_source.arrivals()
+        return read_csv(self.spark, f"{self.folder}/{name}.csv", self.SEPARATORS.get(name, ","),
+                        self.HEADINGS.get(name))
+
+
 def read_arrival_stream(spark: SparkSession, folder: str, pattern: str = "arrivals*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Arrival extract files arriving in ``folder`` as a stream, with the declared schema.
 
-    Files are matched by ``pattern``; each micro-batch takes at most
+    ``pattern`` matches files, and folders of part files as Spark writes them; each micro-batch takes at most
     ``max_files_per_trigger`` new files when it is set.
     """
-    reader = (spark.readStream.schema(ARRIVALS_SCHEMA)
-              .option("pathGlobFilter", pattern))
+    reader = spark.readStream.schema(ARRIVALS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")

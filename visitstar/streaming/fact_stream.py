@@ -23,6 +23,8 @@ from visitstar.streaming.upsert import upsert_partitions
 
 def merge_fact_batch(kept: DataFrame, store: Warehouse) -> None:
     """Upsert one micro-batch of kept arrival rows into the stored fact."""
+    if kept.isEmpty():
+        return
     loads.load_visa_dimension(kept, store, allow_empty=True)
     facts = wh.attach_visa_ids(wh.fact_columns(kept), store.read(VISA.name))
     stored = store.read(FACT.name)

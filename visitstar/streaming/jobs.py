@@ -15,6 +15,9 @@ from visitstar.sources.readers import read_arrival_stream
 from visitstar.sources.schemas import FACT
 from visitstar.streaming.fact_stream import start_fact_stream
 from visitstar.streaming.port_traffic import start_daily_port_traffic
+from visitstar.streaming.upsert import path_exists
+
+TRAFFIC_SCHEMA = "arr_date date, port_cd string, records bigint, visitors bigint"
 
 
 def stream_daily_port_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,6 +26,9 @@ def stream_daily_port_traffic(spark: SparkSession, source_dir: str) -> DataFrame
     checkpoint = shared_folder(spark, "daily_port_traffic_checkpoint")
     query = start_daily_port_traffic(read_arrival_stream(spark, source_dir), target, checkpoint)
     query.awaitTermination()
+    # without a dated row nothing was ever written
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], TRAFFIC_SCHEMA)
     return spark.read.parquet(target).select("arr_date", "port_cd", "records", "visitors")
 
 

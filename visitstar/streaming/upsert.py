@@ -9,13 +9,13 @@ checkpoint folder first, because Spark cannot overwrite files it is reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from visitstar.session import cut_lineage
 
 
-def _exists(spark, path: str) -> bool:
+def path_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -31,7 +31,9 @@ def upsert_partitions(batch: DataFrame, target: str, key: list[str], partition_b
     """
     spark = batch.sparkSession
     columns = batch.columns
-    if not _exists(spark, target):
+    if batch.isEmpty():
+        return
+    if not path_exists(spark, target):
         (batch.hint("rebalance", *partition_by).write.mode("overwrite")
          .partitionBy(*partition_by).parquet(target))
         return
@@ -45,5 +47,26 @@ def upsert_partitions(batch: DataFrame, target: str, key: list[str], partition_b
     kept = (stored.join(F.broadcast(touched), same_partition, "left_semi")
             .join(batch.select(*key), key, "left_anti"))
     merged = cut_lineage(kept.unionByName(batch))
+    # found before the write, which replaces the files that the touched rows are read from
+    emptied = _emptied(touched.toDF(*partition_by), merged, partition_by) if moved_from is not None else []
     (merged.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target))
+    _empty_partitions(emptied, merged, target, partition_by)
+
+
+def _emptied(touched: DataFrame, merged: DataFrame, partition_by: list[str]) -> list[Row]:
+    """Touched partitions that have no rows left; at most one row per partition."""
+    left = merged.select(*partition_by).distinct().toDF(*[f"__left_{c}" for c in partition_by])
+    same = [touched[c].eqNullSafe(F.col(f"__left_{c}")) for c in partition_by]
+    return touched.join(left, same, "left_anti").collect()
+
+
+def _empty_partitions(emptied: list[Row], merged: DataFrame, target: str, partition_by: list[str]) -> None:
+    """Overwrite partitions whose last row moved away with a file of no rows.
+
+    Dynamic overwrite leaves a partition alone when no row is written to it.
+    """
+    nothing = merged.drop(*partition_by).limit(0)
+    for row in emptied:
+        folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if row[c] is None else row[c]}" for c in partition_by)
+        nothing.write.mode("overwrite").parquet(f"{target}/{folder}")
