@@ -29,7 +29,7 @@ from visitstar.session import shared_folder
 ORDER = 2
 # Weight "a" of the shorter context, in counts.
 PRIOR_COUNTS = 100.0
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # Added to every count of the unigram model.
 LEAST_COUNT = 0.1
 
