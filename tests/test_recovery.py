@@ -61,7 +61,6 @@ def test_demographic_ids_survive_a_stopped_overwrite(spark, scratch):
     key = ["id", *wh.DEMOGRAPHIC_DIM_KEY]
     before = sorted(map(tuple, store.read(DEMOGRAPHICS.name).select(*key).collect()))
     # as a stop during the overwrite leaves it: no rows
-    store.read(DEMOGRAPHICS.name).limit(0).write.mode("ignore").parquet(os.path.join(scratch, "unused"))
     spark.createDataFrame([], store.read(DEMOGRAPHICS.name).schema).write.mode("overwrite").parquet(
         store.path(DEMOGRAPHICS.name))
     loads.load_demographics_dimension(sources, store)
@@ -76,15 +75,14 @@ def test_ids_are_dense_and_ordered_at_any_range_size(spark, per_range):
 
 
 def test_managed_tables_are_never_dropped(spark, scratch):
-    store = Warehouse(spark, scratch)
+    store = Warehouse(spark, os.path.join(scratch, "wh"))
     loads.load_all(SourceFolder(spark, data("sf0.001")), store)
-    spark.sql("CREATE DATABASE IF NOT EXISTS held")
-    if not spark.catalog.tableExists(f"held.{TRAVEL_MODE.name}"):
-        spark.range(3).write.saveAsTable(f"held.{TRAVEL_MODE.name}")
+    spark.sql(f"CREATE DATABASE held LOCATION '{scratch}/held'")
+    spark.range(3).write.saveAsTable(f"held.{TRAVEL_MODE.name}")
     with pytest.raises(ValueError, match="managed"):
         loads.register_tables(spark, store, "held")
     assert spark.table(f"held.{TRAVEL_MODE.name}").count() == 3
-    spark.sql("CREATE DATABASE IF NOT EXISTS shown")
+    spark.sql(f"CREATE DATABASE shown LOCATION '{scratch}/shown'")
     loads.register_tables(spark, store, "shown")
     got = {(r.report, r.label): r.number_of_visitors for r in loads.stored_table_reports(spark, "shown").collect()}
     fact, ports = store.read(FACT.name), store.read("lu_port")
