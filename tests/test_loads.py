@@ -135,5 +135,7 @@ def test_load_log_keeps_every_run(spark, scratch):
     assert calendar_second["added_rows"] == 0
     assert calendar_second["rows_skipped"] == log[(1, CALENDAR.name)]["added_rows"]
     visa_second = log[(2, VISA.name)]
-    assert (visa_second["rows_built"], visa_second["added_rows"]) == (0, 0)
+    visa_first = log[(1, VISA.name)]
+    assert (visa_second["added_rows"], visa_second["rows_skipped"]) == (0, visa_first["added_rows"])
+    assert visa_second["rows_dropped"] == visa_first["rows_dropped"] > 0
     assert visa_second["stored_rows"] == log[(1, VISA.name)]["stored_rows"]

@@ -34,6 +34,16 @@ def test_code_lists_are_broadcast(spark):
     assert plan.count("BroadcastHashJoin") >= 4
 
 
+def test_each_audit_reads_the_arrivals_once(spark):
+    plan = _plan(jobs.audit_dropped_rows(spark, data("sf0.001")))
+    assert plan.count("/arrivals.parquet") == 1
+
+
+def test_enriched_rows_are_shuffled_only_to_drop_repeats(spark):
+    plan = _plan(jobs.enriched_arrivals(spark, data("sf0.001")))
+    assert plan.count("/arrivals.parquet") == 1
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+
 
 def test_code_list_parse_never_gathers_the_text(spark):
     plan = _plan(jobs.parse_code_lists(spark, data("sf0.001")))
@@ -42,6 +52,7 @@ def test_code_list_parse_never_gathers_the_text(spark):
     # carry is ordered as a whole.
     assert "hashpartitioning(__chunk" in plan
 
+
 def test_visa_reports_by_text_equal_the_star_join(spark):
     from visitstar.plans import reports
     from visitstar.plans.model import ArrivalModel

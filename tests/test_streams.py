@@ -8,8 +8,8 @@ from tests.conftest import data
 from visitstar.plans import warehouse as wh
 from visitstar.plans.loads import Warehouse
 from visitstar.sources.readers import SourceFolder, read_arrival_stream
-from visitstar.sources.schemas import FACT, VISA
-from visitstar.streaming.fact_stream import start_fact_stream
+from visitstar.sources.schemas import FACT, FACT_REQUIRED, VISA
+from visitstar.streaming.fact_stream import merge_fact_batch, start_fact_stream
 from visitstar.streaming.port_traffic import daily_port_counts, start_daily_port_traffic
 
 
@@ -58,3 +58,19 @@ def test_fact_stream_equals_batch_load(spark, scratch):
                                                  F.col("visatype").alias("expected"))
     mismatched = joined.join(kept, "cic_id").filter(~F.col("visa_type").eqNullSafe(F.col("expected")))
     assert mismatched.count() == 0
+
+
+def test_fact_stream_moves_a_record_and_repeats_a_batch(spark, scratch):
+    store = Warehouse(spark, os.path.join(scratch, "wh"))
+    one = wh.kept_arrivals(SourceFolder(spark, data("sf0.001")).arrivals()).select(*FACT_REQUIRED).limit(1)
+    april = spark.createDataFrame(one.collect(), one.schema).withColumn("arrdate", F.lit(20560.0))
+    # made-up correction: a month later, and first in the fact's order
+    may = april.withColumns({"arrdate": F.lit(20590.0), "i94res": F.col("i94res") - 1})
+    merge_fact_batch(april.withColumn("visatype", F.lit(None).cast("string")), 0, store)
+    assert store.read(FACT.name) is None
+    merge_fact_batch(april, 1, store)
+    for _ in range(2):  # the second time as after a stop
+        merge_fact_batch(may, 2, store)
+        assert [r["arr_month"] for r in store.read(FACT.name).collect()] == [5]
+    merge_fact_batch(april, 3, store)
+    assert [r["arr_month"] for r in store.read(FACT.name).collect()] == [5]

@@ -62,21 +62,3 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str],
     w = Window.partitionBy(*keys).orderBy(*sort)
     return (df.withColumn("__rank", F.row_number().over(w))
             .filter(F.col("__rank") == 1).drop("__rank"))
-
-
-def first_per_key_aggregate(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The same choice as :func:`first_per_key` (NULLs first), written as a
-    ``min`` over a struct of the ordering columns and the rest of the row.
-
-    This form is an aggregation, so it also runs on streaming DataFrames,
-    where the state store keeps the current first row of every key.
-    """
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    first = df.groupBy(*keys).agg(
-        F.min(F.struct(*[F.col(c).alias(c) for c in order + rest])).alias("__first"))
-    return first.select(*[F.col(c) if c in keys else F.col("__first").getField(c).alias(c)
-                          for c in df.columns])
-
-
-def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*cols).distinct()

@@ -25,6 +25,8 @@ def number_in_order(keys_df: DataFrame, order: list[str], id_col: str,
     ``keys_df`` must hold distinct, non-null keys.
     """
     offset_col = offset if isinstance(offset, Column) else F.lit(offset).cast("bigint")
+    # built once: counting, range sampling and sorting each read the keys
+    keys_df = cut_lineage(keys_df)
     parts = keys_df.count() // keys_per_range + 1
     ranged = cut_lineage(keys_df.repartitionByRange(parts, *order).sortWithinPartitions(*order))
     # monotonically_increasing_id is (partition << 33) + position within the

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitstar.functions.dates import calendar_parts, days_to_date, parse_iso_date
+from visitstar.functions.dates import calendar_parts, day_number, days_to_date, parse_iso_date
 from visitstar.functions.labels import visa_category
 from visitstar.functions.numbers import floor_int, text_to_exact_decimal, text_to_int
 from visitstar.operators.cleaning import all_of, missing_any
@@ -68,17 +68,29 @@ def conform_failures(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def audit_dropped_rows(sources: SourceFolder) -> DataFrame:
-    """Rows in, rows out and rows dropped by each cleaning step of the load."""
-    arrivals = sources.arrivals()
+    """Rows in, rows out and rows dropped by each cleaning step of the load.
+
+    The three steps over the arrivals keep one row per day, visa type and complete
+    record id, so one aggregate counts them all.
+    """
     steps = [
         ("demographics", sources.demographics(), wh.clean_demographics(sources.demographics())),
         ("temperatures", sources.temperatures(), wh.clean_readings(sources.temperatures())),
         ("airports", sources.airports(), wh.port_candidates(sources.airports())),
-        ("arrival_dates", arrivals, wh.calendar_rows(arrivals)),
-        ("visa_types", arrivals, wh.visa_types(arrivals)),
-        ("facts", arrivals, wh.kept_fact_records(arrivals)),
     ]
-    return _union_all([rows_dropped(before, after, name) for name, before, after in steps])
+    side_sources = [rows_dropped(before, after, name) for name, before, after in steps]
+    complete = all_of([F.col(c).isNotNull() for c in FACT_REQUIRED])
+    counts = sources.arrivals().agg(
+        F.count(F.lit(1)).alias("rows_before"),
+        F.count_distinct(day_number("arrdate")).alias("arrival_dates"),
+        F.count_distinct("visatype").alias("visa_types"),
+        F.count_distinct(F.when(complete, F.col("cicid"))).alias("facts"))
+    kept = F.array(*[F.struct(F.lit(name).alias("cleaner"), F.col(name).alias("rows_after"))
+                     for name in ("arrival_dates", "visa_types", "facts")])
+    of_arrivals = counts.select("rows_before", F.inline(kept)).select(
+        "cleaner", "rows_before", "rows_after",
+        (F.col("rows_before") - F.col("rows_after")).alias("rows_dropped"))
+    return _union_all([*side_sources, of_arrivals])
 
 
 # --- arrivals audits -------------------------------------------------------------
@@ -222,6 +234,41 @@ def unmatched_country_names(country_codes: DataFrame, temperatures: DataFrame) -
     return code_side.unionByName(temp_side)
 
 
+AIRFIELD_SIZES = ["large_airport", "medium_airport", "small_airport"]
+
+
+def port_airfield_crosswalk(port_labels: DataFrame, airports: DataFrame) -> DataFrame:
+    """The airfield of each port of entry, found by place and state, else by code.
+
+    Port codes and IATA codes are different lists that agree only in part.  An
+    open airfield in the port's town and state comes first, the largest kind
+    before smaller ones; failing that, the airfield that the port dimension keeps
+    for the same code.  The port labels are a fixed code list, so they are
+    broadcast and the airfields are not shuffled before they match.
+    """
+    ports = port_labels.select("code", F.concat(F.lit("US-"), "state_cd").alias("region"),
+                               F.lower(F.trim("place")).alias("town")).distinct()
+    kind = F.col("type")
+    size = F.coalesce(*[F.when(kind == name, rank) for rank, name in enumerate(AIRFIELD_SIZES)],
+                      F.lit(len(AIRFIELD_SIZES)))
+    fields = airports.filter(F.coalesce(kind, F.lit("")) != "closed").select(
+        F.col("iso_region").alias("region"), F.lower(F.trim("municipality")).alias("town"),
+        F.struct(size.alias("size"), F.col("ident").isNull().alias("unnamed"), "ident",
+                 kind.alias("port_type")).alias("field"))
+    by_place = (fields.join(F.broadcast(ports), ["region", "town"])
+                .groupBy("code").agg(F.min("field").alias("near")))
+    by_code = wh.port_candidates(airports).select(
+        F.col("iata_code").alias("code"),
+        F.struct("ident", F.col("type").alias("port_type"), "iso_region").alias("same"))
+    found = ports.join(by_place, "code", "left").join(by_code, "code", "left")
+    near, same = F.col("near").isNotNull(), F.col("same").isNotNull()
+    return found.select(
+        "code", F.when(near, "place").when(same, "code").alias("matched_by"),
+        F.when(near, F.col("near.ident")).otherwise(F.col("same.ident")).alias("ident"),
+        F.when(near, F.col("near.port_type")).otherwise(F.col("same.port_type")).alias("port_type"),
+        F.when(near, True).otherwise(F.col("same.iso_region") == F.col("region")).alias("same_state"))
+
+
 def port_code_conflicts(airports: DataFrame) -> DataFrame:
     """IATA codes held by several airfields, with the one the port dimension keeps."""
     three = airports.filter(F.length("iata_code") == 3)

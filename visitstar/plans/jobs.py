@@ -14,6 +14,7 @@ from visitstar.operators import codelists
 from visitstar.plans import audits, reports
 from visitstar.plans import warehouse as wh
 from visitstar.plans.model import ArrivalModel
+from visitstar.session import stored_copy
 from visitstar.sources.readers import SourceFolder
 from visitstar.sources.schemas import FACT_REQUIRED
 
@@ -156,20 +157,15 @@ def port_join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def enriched_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return reports.enriched_arrivals(m.fact, m.calendar, m.visa, m.countries, m.modes, m.ports,
-                                     m.state_rollup)
+    return reports.enriched_arrivals(m.fact_rows, stored_copy(m.countries, "countries"), m.modes,
+                                     stored_copy(m.ports, "ports"), stored_copy(m.state_rollup, "states"))
 
 
 def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return reports.referential_integrity_report(m.fact, {
-        "visa": (m.visa, "visa_type_id", "visa_type_id"),
-        "calendar": (m.calendar, "arr_dt_cd", "arr_dt_cd"),
-        "country": (m.countries, "country_cd", "country_cd"),
-        "mode": (m.modes, "mode_id", "mode_id"),
-        "port": (m.ports, "iata_cd", "port_cd"),
-        "state": (m.demographics, "state_cd", "state_cd"),
-    })
+    relations = {"visa": "visatype", "calendar": "arr_dt_cd", "country": "country_cd", "mode": "mode_id",
+                 "port": "port_cd", "state": "state_cd"}
+    return reports.referential_integrity_report(m.fact_rows, relations, m.dimension_keys)
 
 
 def decode_arrival_codes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -269,6 +265,12 @@ def unmatched_country_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.unmatched_country_names(s.country_codes(), s.temperatures())
 
 
+def port_airfield_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The airfield of each port of entry, by place and state, else by code."""
+    m = _m(spark, source_dir)
+    return audits.port_airfield_crosswalk(m.port_labels, m.sources.airports())
+
+
 def port_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.port_code_conflicts(SourceFolder(spark, source_dir).airports())
 

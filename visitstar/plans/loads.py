@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -218,16 +218,21 @@ def load_port_dimension(sources: SourceFolder, store: Warehouse) -> LoadResult:
 
 def load_arrival_calendar(arrivals: DataFrame, store: Warehouse, allow_empty: bool = False) -> LoadResult:
     return append_unseen(wh.calendar_rows(arrivals), store, CALENDAR, ["arr_dt_cd"],
-                         allow_empty=allow_empty)
+                         rows_in=arrivals.count(), allow_empty=allow_empty)
 
 
 def load_visa_dimension(arrivals: DataFrame, store: Warehouse, allow_empty: bool = False) -> LoadResult:
+    """Append the visa types not stored yet; the arrivals' types are gathered in one pass."""
+    types = cut_lineage(wh.visa_types(arrivals))
+    seen = types.count()
     stored = store.read(VISA.name)
-    new = wh.visa_dimension(arrivals, stored)
+    new = wh.number_visa_types(types, stored)
     whole = new if stored is None else stored.unionByName(new)
-    return append_unseen(new, store, VISA, ["visa_type"], validate_whole=whole,
-                         allow_empty=allow_empty,
-                         unique=[["visa_type"]])
+    result = append_unseen(new, store, VISA, ["visa_type"], validate_whole=whole,
+                           allow_empty=allow_empty,
+                           unique=[["visa_type"]])
+    return replace(result, rows_built=seen, rows_dropped=arrivals.count() - seen,
+                   rows_skipped=seen - result.added_rows)
 
 
 def load_arrivals_fact(arrivals: DataFrame, store: Warehouse, allow_empty: bool = False) -> LoadResult:
@@ -287,9 +292,9 @@ def load_summary(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
 def replay_months(arrivals: DataFrame, store: Warehouse, months: range = range(1, 13)) -> list[tuple]:
     """Load the arrivals one extract month at a time and record what each batch adds."""
     out = []
-    month_of = F.floor(F.nanvl(F.col("i94mon"), F.lit(None).cast("double")))
     for month in months:
-        batch = arrivals.filter(month_of == month)
+        # a plain range reaches the Parquet scan; NaN is above every number
+        batch = arrivals.filter((F.col("i94mon") >= float(month)) & (F.col("i94mon") < float(month + 1)))
         visa = load_visa_dimension(batch, store, allow_empty=True)
         dates = load_arrival_calendar(batch, store, allow_empty=True)
         fact = load_arrivals_fact(batch, store, allow_empty=True)

@@ -10,7 +10,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from visitstar.functions.dates import day_number
 from visitstar.operators import codelists
 from visitstar.plans import warehouse as wh
 from visitstar.sources.readers import SourceFolder
@@ -70,6 +72,21 @@ class ArrivalModel:
         rows = wh.typed_demographics(wh.clean_demographics(self.sources.demographics()))
         return wh.demographics_state_rollup(rows)
 
+    @cached_property
+    def dimension_keys(self) -> DataFrame:
+        """(relation, key as text) of every dimension row.  The visa types and days
+        of the arrivals come from one scan; the visa type stands for its id."""
+        observed = F.array(
+            F.struct(F.lit("visa").alias("relation"), F.col("visatype").alias("key")),
+            F.struct(F.lit("calendar").alias("relation"), day_number("arrdate").cast("string").alias("key")))
+        keys = self.arrivals.select(F.inline(observed)).distinct()
+        states = wh.clean_demographics(self.sources.demographics())
+        for relation, table, column in [("country", self.countries, "country_cd"), ("mode", self.modes, "mode_id"),
+                                        ("port", self.ports, "iata_cd"), ("state", states, "state_code")]:
+            keys = keys.unionByName(table.select(F.lit(relation).alias("relation"),
+                                                 F.col(column).cast("string").alias("key")))
+        return keys
+
     @cached_property
     def code_lists(self) -> DataFrame:
         return codelists.parse_code_lists(self.sources.label_lines())

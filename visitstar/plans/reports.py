@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from visitstar.functions.labels import age_band, gender_label, stay_band, visa_category
 from visitstar.functions.numbers import floor_int
-from visitstar.functions.dates import days_to_date, parse_mmddyyyy
+from visitstar.functions.dates import calendar_parts, days_to_date, parse_mmddyyyy
 
 VISITORS = "number_of_visitors"
 
@@ -295,43 +295,47 @@ def port_join_coverage(fact: DataFrame, port_codes: DataFrame, ports: DataFrame)
              "unmatched_ports")
 
 
-def referential_integrity_report(fact: DataFrame, dims: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
+def referential_integrity_report(fact: DataFrame, relations: dict[str, str],
+                                 dimension_keys: DataFrame) -> DataFrame:
     """Per relation: fact rows, rows whose key is NULL or finds no dimension row, and their visitors.
 
-    ``dims`` maps a relation name to (dimension, dimension key, fact key).
+    ``relations`` maps a relation name to its fact column; ``dimension_keys`` holds
+    (relation, key as text) of every dimension row.  The fact is read once and
+    summed to one row per relation and key before it is shuffled.
     """
-    parts = []
-    for relation, (dim, dim_key, fact_key) in dims.items():
-        per_key = fact.groupBy(F.col(fact_key).alias("__k")).agg(
-            F.count("*").alias("__rows"), F.sum("count").alias("__visitors"))
-        keys = dim.select(F.col(dim_key).alias("__d")).distinct()
-        j = per_key.join(keys, F.col("__k") == F.col("__d"), "left")
-        orphan = F.col("__d").isNull()
-        parts.append(j.agg(
-            F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("fact_rows"),
-            F.coalesce(F.sum(F.when(orphan, F.col("__rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.coalesce(F.sum(F.when(orphan, F.col("__visitors"))), F.lit(0)).cast("bigint")
-            .alias("orphan_visitors"),
-        ).select(F.lit(relation).alias("relation"), "fact_rows", "orphan_rows", "orphan_visitors"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def enriched_arrivals(fact: DataFrame, calendar: DataFrame, visa: DataFrame, countries: DataFrame,
-                      modes: DataFrame, ports: DataFrame, rollup: DataFrame) -> DataFrame:
+    zero = F.lit(0).cast("bigint")
+    keys = F.array(*[F.struct(F.lit(name).alias("relation"), F.col(column).cast("string").alias("key"))
+                     for name, column in relations.items()])
+    used = fact.select(F.lit(1).cast("bigint").alias("rows"), F.col("count").cast("bigint").alias("visitors"),
+                       F.inline(keys)).withColumn("listed", F.lit(False))
+    listed = dimension_keys.dropna().select("relation", "key", zero.alias("rows"), zero.alias("visitors"),
+                                            F.lit(True).alias("listed"))
+    # one row per relation, so that an empty fact still reports zeros
+    named = fact.sparkSession.createDataFrame([(name,) for name in relations], "relation string").select(
+        "relation", F.lit(None).cast("string").alias("key"), zero.alias("rows"), zero.alias("visitors"),
+        F.lit(False).alias("listed"))
+    per_key = used.unionByName(listed).unionByName(named).groupBy("relation", "key").agg(
+        F.sum("rows").alias("rows"), F.sum("visitors").alias("visitors"), F.bool_or("listed").alias("listed"))
+    orphan = ~F.col("listed")
+    return per_key.groupBy("relation").agg(
+        F.sum("rows").alias("fact_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("rows"))), zero).alias("orphan_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("visitors"))), zero).alias("orphan_visitors"))
+
+
+def enriched_arrivals(fact_rows: DataFrame, countries: DataFrame, modes: DataFrame, ports: DataFrame,
+                      rollup: DataFrame) -> DataFrame:
     """One wide row per fact row with the attributes of every dimension.
 
-    Every lookup is many-to-one on a small dimension; adaptive execution
-    broadcasts each once its size is known, so the fact streams through
-    without a shuffle.
+    The weekday follows from the arrival date and the visa type is on the row
+    itself.  The other lookups are many-to-one; given as stored tables, their size
+    is known when the join is planned, and small ones are broadcast so that the
+    fact is not shuffled again.
     """
-    f = fact.select("cic_id", "arr_date", "arr_dt_cd", "visa_type_id", "country_cd", "mode_id",
-                    "port_cd", "state_cd", "count")
-    j = (f.join(calendar.select("arr_dt_cd", "arr_weekday"), "arr_dt_cd", "left")
-         .join(visa.select("visa_type_id", "visa_type"), "visa_type_id", "left")
-         .join(countries.select("country_cd", "country_nm", "avg_temperature"), "country_cd", "left")
+    f = fact_rows.select("cic_id", "arr_date", calendar_parts(F.col("arr_date"))["arr_weekday"].alias("arr_weekday"),
+                         F.col("visatype").alias("visa_type"), "country_cd", "mode_id", "port_cd", "state_cd",
+                         "count")
+    j = (f.join(countries.select("country_cd", "country_nm", "avg_temperature"), "country_cd", "left")
          .join(F.broadcast(modes.select("mode_id", "mode_type")), "mode_id", "left")
          .join(ports.select(F.col("iata_cd").alias("port_cd"), "port_type", "port_name"), "port_cd", "left")
          .join(rollup.select("state_cd", F.col("total_population").alias("state_population")),

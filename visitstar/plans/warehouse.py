@@ -122,7 +122,12 @@ def visa_dimension(arrivals: DataFrame, stored: DataFrame | None = None) -> Data
     Into an empty store this is the whole dimension, numbered 1, 2, ... in
     code-point order.  Stored rows are not returned and never renumbered.
     """
-    return assign_stable_ids(visa_types(arrivals), stored, ["visa_type"], "visa_type_id") \
+    return number_visa_types(visa_types(arrivals), stored)
+
+
+def number_visa_types(types: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """:func:`visa_dimension` of distinct visa types that were already gathered."""
+    return assign_stable_ids(types, stored, ["visa_type"], "visa_type_id") \
         .select("visa_type_id", "visa_type")
 
 

@@ -17,6 +17,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     Adaptive execution re-plans joins and coalesces or splits shuffle
     partitions at run time; ANSI mode stays on, so conversions use ``try_cast``.
+    Spark deletes a checkpoint once no plan refers to it.
     """
     return (
         SparkSession.builder.master(master)
@@ -26,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -64,6 +66,17 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_copy(df, purpose: str):
+    """Write ``df`` to a new shared folder and return a plan that reads it.
+
+    Spark knows the size of a written table before it plans a join, so a table
+    that proves small is broadcast and the large side is not shuffled.
+    """
+    path = shared_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df):
     """Materialize ``df`` in the checkpoint folder and return a plan that reads it.
 

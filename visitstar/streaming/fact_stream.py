@@ -1,28 +1,48 @@
 """Keep the arrivals fact current from arrival files read as a stream.
 
-The stream keeps, per record id, the first complete record in the fact's
-order (a streaming ``min`` over the ordered fact columns, held in the state
-store and restored from the checkpoint on restart).  Every micro-batch emits the record
-ids whose kept row changed; their visa types are added to the stored visa
-dimension, and the fact rows replace the stored ones by ``cic_id``.  Once all
-files are read, the stored fact equals a batch load of the same rows.
+Each micro-batch is reduced to the first complete record per record id, in the
+fact's order, and stored in a folder of its own.  A record replaces the stored
+fact row only if it comes before every earlier record of its id.  Those are
+looked up in the folders of earlier batches, so the stream keeps no state, and a
+batch that is run again after a stop overwrites its folder and decides the same.
+New visa types are added to the stored visa dimension.  Once all files are read,
+the stored fact equals a batch load of the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from visitstar.operators.cleaning import first_per_key_aggregate
+from visitstar.operators.cleaning import first_per_key
 from visitstar.plans import loads
 from visitstar.plans import warehouse as wh
 from visitstar.plans.loads import Warehouse
-from visitstar.sources.schemas import FACT, FACT_REQUIRED, VISA
+from visitstar.session import cut_lineage
+from visitstar.sources.schemas import ARRIVALS_SCHEMA, FACT, FACT_REQUIRED, VISA
 from visitstar.streaming.upsert import upsert_partitions
 
+# The records each micro-batch brought, one folder per batch.
+STREAMED = "streamed_arrivals"
 
-def merge_fact_batch(kept: DataFrame, store: Warehouse) -> None:
-    """Upsert one micro-batch of kept arrival rows into the stored fact."""
+
+def winning_records(batch: DataFrame, batch_id: int, store: Warehouse) -> DataFrame:
+    """Store the batch's records and return those that come first of all records of their id so far."""
+    spark, folder = store.spark, store.path(STREAMED)
+    wh.kept_fact_records(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ARRIVALS_SCHEMA if f.name in FACT_REQUIRED)
+    records = spark.read.schema(f"{columns}, batch bigint").parquet(folder)
+    new = records.where(F.col("batch") == batch_id)
+    earlier = records.where(F.col("batch") < batch_id).join(new.select("cicid"), "cicid", "left_semi")
+    # of equal records the earliest batch wins, so a repeated record changes nothing
+    first = first_per_key(earlier.unionByName(new), ["cicid"], [*FACT_REQUIRED[1:], "batch"])
+    return first.where(F.col("batch") == batch_id).drop("batch")
+
+
+def merge_fact_batch(batch: DataFrame, batch_id: int, store: Warehouse) -> None:
+    """Upsert one micro-batch of arrival rows into the stored fact."""
+    kept = cut_lineage(winning_records(batch, batch_id, store))
     if kept.isEmpty():
         return
     loads.load_visa_dimension(kept, store, allow_empty=True)
@@ -37,13 +57,10 @@ def merge_fact_batch(kept: DataFrame, store: Warehouse) -> None:
 
 def start_fact_stream(arrivals_stream: DataFrame, store: Warehouse, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    complete = wh.complete_records(arrivals_stream.select(*FACT_REQUIRED))
-    kept = first_per_key_aggregate(complete, ["cicid"], FACT_REQUIRED[1:])
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_fact_batch(batch, store)
+        merge_fact_batch(batch, batch_id, store)
 
-    writer = (kept.writeStream.outputMode("update").foreachBatch(merge)
+    writer = (arrivals_stream.select(*FACT_REQUIRED).writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
