@@ -173,12 +173,15 @@ def _scan_text(index: NoticeIndex, data: bytes) -> dict:
     base = {label for _, _, kind, label in hits if kind == "base"}
     labels = base | {label for _, _, kind, label in hits if kind == "notice"}
     expressions, levels = [], []
-    tags = [end for _, end, kind, _ in hits if kind == "tag"]
+    tags = [(start, end) for start, end, kind, _ in hits if kind == "tag"]
     if tags:
         places = letter_word_spans(data)
-        for end in tags:
-            line = data[places[end - 1][1]:].split(b"\n", 1)[0].decode("utf-8", "replace")
-            text = line.lstrip(": \t")
+        # an expression ends with its line or at the next tag
+        stops = [places[start][0] for start, _ in tags[1:]] + [len(data)]
+        for (_, end), stop in zip(tags, stops, strict=True):
+            begin = places[end - 1][1]
+            newline = data.find(b"\n", begin, stop)
+            text = data[begin:stop if newline < 0 else newline].decode("utf-8", "replace").lstrip(": \t")
             if parsed := parse_expression(text):
                 expressions.append(text.strip())
                 levels.append(parsed[1])

@@ -254,6 +254,28 @@ def train(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return fit_span_classifier([tuple(row) for row in counted.collect()])
 
 
+class SpanFinder:
+    """Personal data of single texts under a trained span classifier."""
+
+    def __init__(self, theta: np.ndarray, least_probability: float = 0.5):
+        self.theta, self.least_probability = theta, least_probability
+        self._accepted: dict[tuple[str, int], bool] = {}
+
+    def find(self, text: str | None) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
+        """(start, end, kind) of the fixed forms, and of all personal data, by start."""
+        if not text:
+            return [], []
+        fixed = fixed_spans(text)
+        spans = list(fixed)
+        for start, end, kind in loose_spans(text, fixed):
+            key = kind, votes_and_features(text, start, end, kind)[3]
+            if key not in self._accepted:
+                self._accepted[key] = span_probability(self.theta, *key) >= self.least_probability
+            if self._accepted[key]:
+                spans.append((start, end, kind))
+        return fixed, sorted(spans, key=lambda s: (s[0], _ORDER[s[2]]))
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        theta: np.ndarray | None = None, least_probability: float = 0.5) -> DataFrame:
     """Personal data of each document: one row per row of ``docs``.
@@ -271,20 +293,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        accepted: dict[tuple[str, int], bool] = {}
+        finder = SpanFinder(theta, least_probability)
         for batch in sliced(batches, "text"):
             fixed_out, all_out = [], []
             for text in batch.column("text").to_pylist():
-                fixed = fixed_spans(text) if text else []
-                spans = list(fixed)
-                for start, end, kind in loose_spans(text, fixed) if text else []:
-                    bits = votes_and_features(text, start, end, kind)[3]
-                    if (kind, bits) not in accepted:
-                        accepted[kind, bits] = span_probability(theta, kind, bits) >= least_probability
-                    if accepted[kind, bits]:
-                        spans.append((start, end, kind))
-                spans.sort(key=lambda s: (s[0], _ORDER[s[2]]))
-                for out, rows in ((fixed_out, fixed), (all_out, spans)):
+                for out, rows in zip((fixed_out, all_out), finder.find(text), strict=True):
                     out.append([{"start": s, "end": e, "kind": k} for s, e, k in rows])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(fixed_out, span), pa.array(all_out, span)],
@@ -309,28 +322,35 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
         F.sha2(joined("fixed"), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
 
+def masked(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """``text`` with each span replaced by ``[KIND]``; overlapping spans by the first one's."""
+    parts, at = [], 0
+    for start, end, kind in spans:
+        if start >= at:
+            parts += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by ``[KIND]``; ``n_chars`` follows.
 
-    Every row is masked by its own text, so NULL and repeated ids do no harm.  Where
-    spans overlap, their union is replaced once, named after the first.
+    Every row is masked by its own text, so NULL and repeated ids do no harm.  Rows
+    without personal data, NULL and empty texts among them, stay as they are.
     """
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    found = find_personal_data(docs.select(whole, "text"), id_col="row")
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    text = F.col("row.text")
-
-    def step(state, span):
-        fresh = span["start"] >= state["at"]
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.when(fresh, F.concat(state["text"], kept, F.lit("["), F.upper(span["kind"]), F.lit("]")))
-            .otherwise(state["text"]).alias("text"),
-            F.greatest(state["at"], span["end"]).alias("at"))
-
-    masked = F.aggregate("spans", nothing, step, lambda s: F.concat(
-        s["text"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    changed = found.select("row", F.when(F.size("spans") > 0, masked).otherwise(text).alias("masked"))
-    columns = {"text": F.col("masked"), "n_chars": F.when(
-        F.col("masked").eqNullSafe(text), F.col("row.n_chars")).otherwise(F.char_length("masked").cast("long"))}
-    return changed.select(*[columns.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    theta = train(docs)
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = SpanFinder(theta)
+        for batch in sliced(batches, "text"):
+            texts = batch.column("text").to_pylist()
+            found = [finder.find(text)[1] for text in texts]
+            changed = {"text": [masked(t, s) if s else t for t, s in zip(texts, found, strict=True)]}
+            if "n_chars" in batch.schema.names:
+                sizes = batch.column("n_chars").to_pylist()
+                changed["n_chars"] = [len(t) if s else n for t, s, n in zip(changed["text"], found, sizes, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(changed[f.name], f.type) if f.name in changed else batch.column(f.name)
+                 for f in batch.schema], schema=batch.schema)
+
+    return docs.mapInArrow(mask, docs.schema)
