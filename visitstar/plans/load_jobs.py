@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from visitstar.plans import audits, loads
+from visitstar.plans.compaction import compaction_report
 from visitstar.plans.loads import Warehouse
 from visitstar.session import shared_folder
 from visitstar.sources.readers import SourceFolder
@@ -118,6 +119,13 @@ def replay_monthly_batches(spark: SparkSession, source_dir: str) -> DataFrame:
         rows, "month int, fact_added bigint, fact_skipped bigint, visa_added bigint, dates_added bigint")
 
 
+def compact_stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the fact in monthly batches, then merge the small files they leave in each partition."""
+    store = _fresh(spark)
+    loads.replay_months(SourceFolder(spark, source_dir).arrivals(), store)
+    return compaction_report(store, FACT)
+
+
 def stage_arrival_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the arrival extract with its declared schema, partitioned by year and month."""
     target = shared_folder(spark, "staged_arrivals")

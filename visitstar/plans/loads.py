@@ -21,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from visitstar.operators.quality import DataQualityError, check_keys, require_valid
 from visitstar.plans import warehouse as wh
+from visitstar.plans.compaction import finish_compaction
 from visitstar.session import cut_lineage
 from visitstar.sources.readers import SourceFolder
 from visitstar.sources.schemas import (CALENDAR, COUNTRY, DEMOGRAPHICS, FACT, PORT, TRAVEL_MODE,
@@ -151,6 +152,7 @@ def append_unseen(df: DataFrame, store: Warehouse, spec: TableSpec, key: list[st
         built = check.rows
     else:
         built = _validate(target, spec, key, unique)
+    finish_compaction(store, spec)
     stored = store.read(spec.name)
     new = df if stored is None else df.join(stored.select(*key), key, "left_anti")
     new = new.select(*TABLE_COLUMNS[spec.name])

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from visitstar.operators.cleaning import first_per_key
 from visitstar.plans import loads
 from visitstar.plans import warehouse as wh
+from visitstar.plans.compaction import finish_compaction
 from visitstar.plans.loads import Warehouse
 from visitstar.session import cut_lineage
 from visitstar.sources.schemas import ARRIVALS_SCHEMA, FACT, FACT_REQUIRED, VISA
@@ -47,6 +48,7 @@ def merge_fact_batch(batch: DataFrame, batch_id: int, store: Warehouse) -> None:
         return
     loads.load_visa_dimension(kept, store, allow_empty=True)
     facts = wh.attach_visa_ids(wh.fact_columns(kept), store.read(VISA.name))
+    finish_compaction(store, FACT)
     stored = store.read(FACT.name)
     moved = None
     if stored is not None:
