@@ -191,11 +191,12 @@ def _in_filter(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _shared_entries(groups: DataFrame) -> DataFrame:
-    """(grp, size, place, shingle) for prefix shingles that other groups may hold too.
+    """(grp, size, place, shingle, held) for prefix shingles that several sets may hold.
 
     Most prefix shingles occur in one group only.  They are counted by themselves, and
     a filter of the others drops them before whole entries are shuffled; a full filter
-    only means a larger shuffle.
+    only means a larger shuffle.  The first shingle of a group of several sets always
+    stays: there its members meet.  ``held`` counts them at that place and is 1 elsewhere.
     """
     counted = groups.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count()
     bits = groups.sparkSession.sparkContext.broadcast(_filter_of(counted.where("count > 1"), "shingle"))
@@ -206,12 +207,14 @@ def _shared_entries(groups: DataFrame) -> DataFrame:
             shingles, sizes = prefix.flatten().to_numpy(), prefix.value_lengths().to_numpy()
             row = np.repeat(np.arange(len(sizes)), sizes)
             place = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            keep = _in_filter(bits.value, shingles)
+            held = np.where(place == 0, batch.column("held").to_numpy()[row], 1)
+            keep = _in_filter(bits.value, shingles) | (held > 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("grp").take(pa.array(row[keep])), batch.column("size").take(pa.array(row[keep])),
-                 pa.array(place[keep]), pa.array(shingles[keep])], names=["grp", "size", "place", "shingle"])
+                 pa.array(place[keep]), pa.array(shingles[keep]), pa.array(held[keep])],
+                names=["grp", "size", "place", "shingle", "held"])
 
-    return groups.mapInArrow(pick, "grp long, size long, place long, shingle long")
+    return groups.mapInArrow(pick, "grp long, size long, place long, shingle long, held long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -250,14 +253,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, p
 def _set_components(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, root) of every set that links with another one."""
     sets = sets.withColumn("prefix_hash", F.xxhash64("prefix"))
-    grouped = sets.groupBy("size", "prefix_hash").agg(F.min("node").alias("grp"))
+    grouped = sets.groupBy("size", "prefix_hash").agg(
+        F.min("node").alias("grp"), F.count(F.lit(1)).alias("held"))
     members = cut_lineage(sets.join(grouped, ["size", "prefix_hash"]).drop("prefix_hash"))
-    entries = _shared_entries(members.where("node = grp").select("grp", "size", "prefix"))
-    members = members.drop("prefix")
+    entries = _shared_entries(members.where("node = grp").select("grp", "size", "prefix", "held"))
+    members = members.drop("prefix", "held")
     # the member that holds the shingle earliest has the fewest rarer ones: the least edited copy
     shared = cut_lineage(entries.groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("place", "grp", "size")).alias("hub")).where("n > 1").drop("n"))
-    entries = cut_lineage(entries.join(shared, "shingle"))
+        F.sum("held").alias("n"), F.min(F.struct("place", "grp", "size")).alias("hub")).where("n > 1").drop("n"))
+    entries = cut_lineage(entries.drop("held").join(shared, "shingle"))
 
     star = entries.where(F.col("grp") != F.col("hub.grp")).withColumns({
         "hub_place": F.col("hub.place"), "hub_size": F.col("hub.size")}).where(
@@ -269,7 +273,7 @@ def _set_components(texts: DataFrame, sets: DataFrame, width: int, percent: int)
         _close_bits(star.distinct().unionByName(same_group), members, percent), members, texts, width, percent))
     roots = connected_components(links)
 
-    # pairs that could still connect two components
+    # pairs that could still connect two components, of one group or of two
     members = cut_lineage(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     parts = cut_lineage(entries.select("shingle", "place", "size", "grp").join(
         members.select("grp", "root").distinct(), "grp"))
