@@ -26,7 +26,7 @@ from visitstar.llm.ngram_trie import NgramTrie
 from visitstar.llm.words import WordHashes, plain_words, sliced, text_bytes, window_hashes
 from visitstar.session import shared_folder
 
-ORDER = 2
+ORDER = 3
 # Weight "a" of the shorter context, in counts.
 PRIOR_COUNTS = 100.0
 BLOCK_BYTES = 4 << 20
@@ -46,6 +46,17 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted 64-bit keys as steps from one to the next, whose high bytes are mostly zero."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 class Block:
     """The words of some documents as places in the block's own vocabulary."""
 
@@ -55,19 +66,26 @@ class Block:
         self.first = np.zeros(len(words), bool)
         self.first[np.cumsum(lengths) - lengths] = True
 
-    def grams(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct n-grams: sorted keys, places of their first occurrence, training counts."""
+    def grams(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct n-grams: sorted keys, a place where each occurs, training counts.
+
+        Last comes the number of the n-gram that begins at each place, where one does.
+        """
         keys = window_hashes(self.vocabulary[self.words], order)
         starts = np.flatnonzero(self.text[:len(keys)] == self.text[order - 1:])
-        unique, where, inverse = np.unique(keys[starts], return_index=True, return_inverse=True)
-        counts = np.bincount(inverse, self.training[self.text[starts]], len(unique))
-        return unique ^ np.uint64(order), starts[where], counts.astype(np.int64)
+        starts = starts[np.argsort(keys[starts])]
+        keys = keys[starts]
+        differs = np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]])
+        new, numbers = np.flatnonzero(differs), np.zeros(len(self.words), np.int64)
+        numbers[starts] = np.cumsum(differs) - 1
+        trained = np.concatenate([[0], np.cumsum(self.training[self.text[starts]], dtype=np.int64)])
+        return keys[new] ^ np.uint64(order), starts[new], np.diff(trained[np.append(new, len(keys))]), numbers
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of keys by shard, and the end of each shard's keys in that order."""
-    shard = (keys % np.uint64(shards)).astype(np.int64)
-    return np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard, minlength=shards))
+def _shard_ends(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The end of each shard's keys; shards are equal ranges of the sorted keys' high halves."""
+    shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    return np.cumsum(np.bincount(shard.astype(np.int64), minlength=shards))
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -117,24 +135,25 @@ def _asked_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     """Corpus counts of every block's n-grams, one row per block, order and shard."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for place in range(batch.num_rows):
+                row = batch.slice(place, 1).to_pylist()[0]
                 block = _read_block(row)
                 for n in range(1, order + 1):
-                    keys, _, counts = block.grams(n)
-                    by_shard, ends = _by_shard(keys, shards)
-                    keys, counts = np.split(keys[by_shard], ends[:-1]), np.split(counts[by_shard], ends[:-1])
+                    keys, _, counts, _ = block.grams(n)
+                    ends = _shard_ends(keys, shards)
+                    keys, counts = np.split(keys, ends[:-1]), np.split(counts, ends[:-1])
                     used = [s for s in range(shards) if len(keys[s])]
                     yield pa.RecordBatch.from_arrays([
                         pa.array(used, pa.int64()), pa.array([row["block"]] * len(used), pa.int64()),
                         pa.array([n] * len(used), pa.int32()),
-                        pa.array([keys[s].tobytes() for s in used], pa.binary()),
+                        pa.array([pack_keys(keys[s]) for s in used], pa.binary()),
                         pa.array([pack(counts[s]) for s in used], pa.binary()),
                     ], names=["shard", "block", "n", "keys", "counts"])
 
     marks = window_hashes(WordHashes().of([START]), 1) ^ np.uint64(1)
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+        keys = [unpack_keys(k) for k in table["keys"].to_pylist()]
         unique, inverse = np.unique(np.concatenate(keys), return_inverse=True)
         asked = np.concatenate([unpack(c) for c in table["counts"].to_pylist()])
         total = np.bincount(inverse, asked, len(unique)).astype(np.int64)
@@ -154,31 +173,27 @@ def _asked_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
         "shard").applyInArrow(answer, "block long, n int, shard long, counts binary, types long, tokens long")
 
 
-def build_trie(block: Block, counts: list[np.ndarray], first_places: list[np.ndarray],
+def build_trie(block: Block, counts: list[np.ndarray], places: list[np.ndarray], numbers: list[np.ndarray],
                unigram: np.ndarray, prior: float = PRIOR_COUNTS) -> NgramTrie:
-    """The block's part of the model; ``counts`` and ``first_places`` go by n-gram length."""
+    """The block's part of the model; the lists go by n-gram length, see ``Block.grams``."""
     trie = NgramTrie(len(block.vocabulary))
     held = counts[0].astype(np.float64)
     trie.add_level(np.empty(0), np.arange(len(held)), unigram, np.log10(prior / (held + prior)))
+    # the node in the level above of the n-gram that begins at each place
+    node = block.words
     for n in range(2, len(counts) + 1):
-        seen = counts[n - 1] > 0
-        columns = [block.words[first_places[n - 1][seen] + k] for k in range(n)]
-
-        def node(words: list[np.ndarray]) -> np.ndarray:
-            place = words[0]
-            for level, word in enumerate(words[1:], 1):
-                place = trie.find(level, place, word)
-            return place
-
-        parents, own = node(columns[:-1]), counts[n - 1][seen].astype(np.float64)
-        if n == 2:
-            lower = unigram[columns[-1]]
-        else:
-            lower = trie.log_probabilities_at(n - 2, node(columns[1:]))
+        seen = np.flatnonzero(counts[n - 1] > 0)
+        start = places[n - 1][seen]
+        parents, last, own = node[start], block.words[start + n - 1], counts[n - 1][seen].astype(np.float64)
+        lower = unigram[last] if n == 2 else trie.log_probabilities_at(n - 2, node[start + 1])
         share = np.log10((own + prior * 10.0 ** lower) / (held[parents] + prior))
-        order = np.lexsort((columns[-1], parents))
+        order = np.argsort(parents * len(block.vocabulary) + last)
         held = own[order]
-        trie.add_level(parents[order], columns[-1][order], share[order], np.log10(prior / (held + prior)))
+        trie.add_level(parents[order], last[order], share[order], np.log10(prior / (held + prior)))
+        if n < len(counts):
+            by_number = np.full(len(counts[n - 1]), -1, np.int64)
+            by_number[seen[order]] = np.arange(len(order))
+            node = by_number[numbers[n - 1]]
     return trie
 
 
@@ -211,19 +226,19 @@ def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col:
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
         block, replies = _read_block(row), right.sort_by([("n", "ascending"), ("shard", "ascending")])
-        counts, places = [], []
+        counts, places, numbers = [], [], []
         for n in range(1, order + 1):
-            keys, first, _ = block.grams(n)
+            _, first, _, number = block.grams(n)
             mine = replies.filter(pc.equal(replies["n"], n))["counts"].to_pylist()
-            found = np.empty(len(keys), np.int64)
-            found[_by_shard(keys, shards)[0]] = np.concatenate([unpack(c) for c in mine])
-            counts.append(found)
+            # sorted keys lie in the order of their shards
+            counts.append(np.concatenate([np.empty(0, np.int64), *map(unpack, mine)]))
             places.append(first)
+            numbers.append(number)
         by_word = np.empty(len(block.vocabulary), np.int64)
         by_word[block.words[places[0]]] = counts[0]
         counts[0] = by_word
         unigram = np.log10((by_word + LEAST_COUNT) / (tokens + LEAST_COUNT * (types + 1)))
-        trie = build_trie(block, counts, places, unigram, prior)
+        trie = build_trie(block, counts, places, numbers, unigram, prior)
         real = ~block.first
         starts = np.cumsum(block.lengths) - block.lengths
 

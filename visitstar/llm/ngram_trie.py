@@ -18,6 +18,8 @@ import numpy as np
 
 # Steps per unit of log10; codes reach down to 10 to the power -16.
 STEPS = 4096
+# A level is read as a whole when it has at most this many n-grams per look-up.
+FEW = 16
 _POPCOUNT = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 # Place of the k-th set bit of a byte, counted from the high end.
 _PLACE = np.array([[([i for i in range(8) if b >> (7 - i) & 1] + [0] * 8)[k] for k in range(8)]
@@ -75,15 +77,20 @@ class EliasFano:
             behind = behind[self.ranks[byte[behind] + 1] <= index[behind]]
         byte[behind] = np.searchsorted(self.ranks, index[behind], "right") - 1  # after a wide gap
         place = byte * 8 + _PLACE[self.high[byte], index - self.ranks[byte]]
-        value = (place - index) << self.shift
-        if self.shift:
-            start = index * self.shift
-            first = start >> 3
-            word = np.zeros(len(index), np.int64)
-            for k in range((self.shift + 14) // 8):
-                word |= self.low[first + k].astype(np.int64) << (8 * k)
-            value |= word >> (start & 7) & ((1 << self.shift) - 1)
-        return value
+        return (place - index) << self.shift | self._low_bits(index)
+
+    def _low_bits(self, index: np.ndarray) -> np.ndarray:
+        start = index * self.shift
+        first, word = start >> 3, np.zeros(len(index), np.int64)
+        for k in range((self.shift + 14) // 8 if self.shift else 0):
+            word |= self.low[first + k].astype(np.int64) << (8 * k)
+        return word >> (start & 7) & ((1 << self.shift) - 1)
+
+    def all(self) -> np.ndarray:
+        """All elements in order."""
+        index = np.arange(self.size)
+        value = (np.flatnonzero(np.unpackbits(self.high)) - index) << self.shift
+        return value | self._low_bits(index)
 
     def successor(self, wanted: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """First places in [begin, end) whose element is at least ``wanted``, else ``end``."""
@@ -150,6 +157,12 @@ class NgramTrie:
         store = self.levels[level]
         if len(rows) and store["size"]:
             above = parents[rows]
+            if len(rows) * FEW >= store["size"]:
+                # for many look-ups, reading the level once costs less than searching it coded
+                wanted, held = above * self.vocabulary + words[rows], store["words"].all()
+                place = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
+                found[rows] = np.where(held[place] == wanted, place, -1)
+                return found
             begin, end = store["pointers"].at(above), store["pointers"].at(above + 1)
             wanted = above * self.vocabulary + words[rows]
             place = store["words"].successor(wanted, begin, end)
