@@ -25,6 +25,8 @@ SKIPPED = frozenset("script style noscript template head title textarea select o
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var".split())
+# Tags that may stand in a head; anything else ends a head that is still open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Tags that an opening tag closes when they are still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}}
@@ -67,7 +69,13 @@ class PageReader(HTMLParser):
             self._links -= tag == "a"
         del self._open[depth:]
 
+    def _end_head(self) -> None:
+        if self._open and self._open[-1][0] == "head":
+            self._close_to(len(self._open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in VOID:
             if tag in ("br", "img"):
                 self._parts.append(" ")
@@ -103,6 +111,8 @@ class PageReader(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not self._skipped:
             self._parts.append(data)
             if self._links:
