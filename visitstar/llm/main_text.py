@@ -130,7 +130,7 @@ def read_blocks(html: str | None) -> list[Block]:
     return reader.blocks
 
 
-_TELLING = re.compile(r"(?i)©|copyright|all rights reserved|cookie|subscribe|newsletter|sign in|advertisement")
+TELLING = ("©", "copyright", "all rights reserved", "cookie", "subscribe", "newsletter", "sign in", "advertisement")
 
 
 def block_features(block: Block) -> list[str]:
@@ -142,7 +142,8 @@ def block_features(block: Block) -> list[str]:
         features.append("mostly links")
     if block.text[-1] in ".!?":
         features.append("ends a sentence")
-    if _TELLING.search(block.text[:400]):
+    lowered = block.text.lower()
+    if any(phrase in lowered for phrase in TELLING):
         features.append("telling words")
     return features
 
