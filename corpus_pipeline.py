@@ -42,7 +42,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the mix of sources takes, with the words it takes of each."""
+    """Documents as often as the mix of sources takes them, with the words taken of each copy."""
     return mixed_documents(docs)
 
 

@@ -133,13 +133,17 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, with ``taken``: the words it takes of each.
+    """The documents that the mix takes, each as often as the mix takes it.
 
-    Rows are told apart by id and text; rows equal in both are taken alike.
+    ``copy`` numbers a document's copies from 1, and ``taken`` is the number of words
+    that the mix takes of the copy: all of them, or fewer in the last one, whose text
+    stays whole.  Rows are told apart by id and text; rows equal in both are taken alike.
     """
     key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
     plan = mix_sources(docs.select(key.alias("key"), "text", "source"), id_col="key").where("taken > 0").select(
-        F.col("key.doc_id").alias("mix_id"), F.col("key.text_hash").alias("mix_hash"), "taken"
-    ).dropDuplicates(["mix_id", "mix_hash"])
+        F.col("key.doc_id").alias("mix_id"), F.col("key.text_hash").alias("mix_hash"), "size", F.col("taken").alias("words")
+    ).dropDuplicates(["mix_id", "mix_hash"]).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("words") / F.col("size")).cast("int")))
+    ).withColumn("taken", F.least(F.col("size"), F.col("words") - (F.col("copy") - 1) * F.col("size")))
     return docs.join(plan, F.col("doc_id").eqNullSafe(F.col("mix_id")) & (F.xxhash64("text") == F.col("mix_hash"))
-                     ).select(*[docs[c] for c in docs.columns], "taken")
+                     ).select(*[docs[c] for c in docs.columns], "copy", "taken")
