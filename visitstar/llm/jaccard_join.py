@@ -337,8 +337,8 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """``docs`` with one document of each class of similar documents.
 
     The document with the smallest id stays.  Rows are told apart by id and text, so
-    NULL and repeated ids do no harm; rows equal in both are one document.  Texts
-    without words stay.
+    NULL and repeated ids do no harm; of rows equal in both, one stays.  Texts without
+    words all stay.
     """
     def key(name: str):
         return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias(name)
@@ -347,5 +347,14 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     # compared with the few documents that go, not with the many that stay
     gone = classes.where("n_shingles > 0 and not (key <=> component_id)").select(
         F.col("key.doc_id").alias("gone_id"), F.col("key.text_hash").alias("gone_hash")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id"))
-                     & (F.xxhash64("text") == F.col("gone_hash")), "left_anti")
+    again = cut_lineage(classes.where("n_shingles > 0 and key <=> component_id").groupBy("key").count().where(
+        "count > 1").select(F.col("key.doc_id").alias("again_id"), F.col("key.text_hash").alias("again_hash")))
+
+    def same(name: str):
+        return F.col("doc_id").eqNullSafe(F.col(f"{name}_id")) & (F.xxhash64("text") == F.col(f"{name}_hash"))
+
+    kept = docs.join(gone, same("gone"), "left_anti")
+    if again.isEmpty():
+        return kept
+    return kept.join(again, same("again"), "left_anti").unionByName(
+        docs.join(again, same("again"), "left_semi").dropDuplicates(["doc_id", "text"]))
