@@ -17,6 +17,7 @@ from visitstar.llm import (
     quality_rules,
     secret_scan,
     token_counts,
+    whitening,
 )
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -76,3 +77,8 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.scan_licenses(_table(spark, source_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sixteen strongest whitened components of every embedding."""
+    return whitening.whiten(_table(spark, source_dir, "embeddings"))
