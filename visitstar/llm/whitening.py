@@ -21,6 +21,8 @@ from visitstar.session import cut_lineage
 # Steps per unit of an entry, and what is added to keep entries positive.
 STEPS = 64
 OFFSET = 1_000_000
+# Tasks that add up the sums of all others; as many sums reach the Spark driver.
+MERGERS = 16
 # Larger entries have no exact whole number.
 LARGEST = float(1 << 46)
 
@@ -36,18 +38,33 @@ def _matrix(batch: pa.RecordBatch, size: int) -> np.ndarray:
     return batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
 
 
-def _total(vectors: DataFrame, size: int, kind: str, cells: int,
-           part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``part`` over all blocks of vectors, added up cell by cell in Spark."""
+def _total(vectors: DataFrame, size: int, kind: str, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``part`` over all blocks of vectors.
+
+    Every task sums its own vectors, and MERGERS tasks add up what those found.
+    """
+    def packed(total: np.ndarray | None) -> pa.RecordBatch:
+        found = [] if total is None else [total.astype(kind).tobytes()]
+        return pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["total"])
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((part(_matrix(batch, size)) for batch in batches if batch.num_rows), np.zeros(cells, kind))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(cells)), pa.array(total)], names=["cell", "value"])
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                more = part(_matrix(batch, size))
+                total = more if total is None else total + more
+        yield packed(total)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for value in batch.column("total"):
+                more = np.frombuffer(value.as_buffer(), kind)
+                total = more if total is None else total + more
+        yield packed(total)
 
-    rows = vectors.select("x").mapInArrow(add, f"cell long, value {'long' if kind == 'int64' else 'double'}")
-    rows = rows.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    out = np.zeros(cells, kind)
-    out[rows["cell"].to_numpy()] = rows["value"].to_numpy()
-    return out
+    rows = vectors.select("x").mapInArrow(add, "total binary").repartition(MERGERS).mapInArrow(merge, "total binary")
+    return sum(np.frombuffer(row.total, kind) for row in rows.collect())
 
 
 def whiten(embeddings: DataFrame, components: int = 16) -> DataFrame:
@@ -73,7 +90,7 @@ def whiten(embeddings: DataFrame, components: int = 16) -> DataFrame:
     vectors = vectors.where(F.size("x") == size)
     fit = cut_lineage(vectors.select("x").distinct())
     count = fit.count()
-    sums = _total(fit, size, "int64", size, lambda x: x.sum(axis=0))
+    sums = _total(fit, size, "int64", lambda x: x.sum(axis=0))
 
     def centred(x: np.ndarray) -> np.ndarray:
         return (count * x - sums) / count
@@ -82,7 +99,7 @@ def whiten(embeddings: DataFrame, components: int = 16) -> DataFrame:
         y = centred(x)
         return (y.T @ y).ravel()
 
-    covariance = _total(fit, size, "float64", size * size, products).reshape(size, size) / count
+    covariance = _total(fit, size, "float64", products).reshape(size, size) / count
     values, axes = eigenvectors(covariance)
     kept = min(components, int((values > 100 * size * EPS * max(values[0], 0)).sum()))
     weights = axes[:, :kept] / np.sqrt(values[:kept])
@@ -93,7 +110,7 @@ def whiten(embeddings: DataFrame, components: int = 16) -> DataFrame:
 
     error = 0.0
     if kept:
-        again = _total(fit, size, "float64", kept * kept, whitened_products).reshape(kept, kept) / count
+        again = _total(fit, size, "float64", whitened_products).reshape(kept, kept) / count
         error = float(np.abs(again - np.eye(kept)).max())
     shares = values[:kept] / np.trace(covariance) if kept else np.empty(0)
 
