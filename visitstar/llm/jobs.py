@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitstar.llm import (
     decontaminate,
@@ -15,6 +16,7 @@ from visitstar.llm import (
     mixture,
     personal_data,
     quality_rules,
+    repeated_passages,
     secret_scan,
     token_counts,
     whitening,
@@ -82,3 +84,9 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sixteen strongest whitened components of every embedding."""
     return whitening.whiten(_table(spark, source_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of twenty words that stood earlier."""
+    kept = repeated_passages.remove_repeated_passages(_table(spark, source_dir, "documents"), width=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
