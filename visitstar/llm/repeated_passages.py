@@ -11,7 +11,8 @@ Which passages these are is found by counting windows of the least length:
 1. Every window holds a *marker*, the smallest hash among its half-length runs of words.
    A window can only repeat if its marker does, so a fixed-size filter of the repeated
    markers leaves out most windows before anything is shuffled.
-2. The other windows are counted by hash, with the first document of each.
+2. The other windows are counted by hash, with the first document of each.  A second
+   filter, of those that do repeat, picks what is joined with that document.
 3. That document cuts the passages out and sends each to the shards that hold it.
 
 Every step sums before it shuffles, so a passage of any frequency is one row per task.
@@ -34,8 +35,10 @@ from visitstar.session import stored_copy
 # Bytes of text of a shard, and those hashed at once.
 SHARD_BYTES = 12 << 20
 SLICE_BYTES = 1 << 20
-# Bits of the filter of repeated markers; a fuller one only means that more windows are counted.
+# Bits of the filters of repeated markers and windows, and of a marker's hash.  A full filter
+# or two markers with the same hash only mean that more windows are counted.
 FILTER_BITS = 1 << 26
+MARKER_BITS = 40
 # Order of documents without an id: last.
 NO_ID = (1 << 63) - 1
 
@@ -106,35 +109,43 @@ class Windows:
         return self.runs[chosen]
 
 
-def _repeated_markers(texts: DataFrame, width: int) -> np.ndarray:
-    """A filter of the markers that stand in two places or more."""
+def _filter_of(values: DataFrame, column: str) -> np.ndarray:
+    """A fixed number of bits, one set for each value; others may seem to be in it by chance."""
+    slot = F.pmod(column, F.lit(FILTER_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    parts = values.groupBy(F.floor(slot / 64).alias("part")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[parts["part"].to_numpy()] = parts["bits"].to_numpy()
+    return bits
+
+
+def _in_filter(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    slot = (values % np.uint64(FILTER_BITS)).astype(np.int64)
+    return (bits[slot // 64] >> (slot % 64) & 1).astype(bool)
+
+
+def _repeated_markers(texts: DataFrame, width: int) -> DataFrame:
+    """The markers that stand in two places or more, by MARKER_BITS of their hash."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in sliced(batches, "text", SLICE_BYTES):
-            values, counts = np.unique(Windows(batch.column("text"), width, powers).marked(), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(np.minimum(counts, 2))],
-                                             names=["marker", "n"])
+            marked = Windows(batch.column("text"), width, powers).marked() % np.uint64(1 << MARKER_BITS)
+            values, counts = np.unique(marked.view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(np.minimum(counts, 2))], names=["marker", "n"])
 
-    repeated = texts.select("text").mapInArrow(count, "marker long, n long").groupBy("marker").agg(
+    return texts.select("text").mapInArrow(count, "marker long, n long").groupBy("marker").agg(
         F.sum("n").alias("n")).where("n > 1")
-    slot = F.pmod("marker", F.lit(FILTER_BITS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-    parts = repeated.groupBy(F.floor(slot / 64).alias("part")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[parts["part"].to_numpy()] = parts["bits"].to_numpy()
-    return bits
 
 
-def _shared_windows(texts: DataFrame, width: int) -> DataFrame:
-    """(window, doc) for all windows that may occur twice, among them all that do."""
-    shared = texts.sparkSession.sparkContext.broadcast(_repeated_markers(texts, width))
+def _windows_in(texts: DataFrame, width: int, bits: np.ndarray, feature: str) -> DataFrame:
+    """(window, doc) for all windows whose ``feature``, their marker or value, is in a filter."""
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in sliced(batches, "text", SLICE_BYTES):
             windows = Windows(batch.column("text"), width, powers)
-            slot = windows.marker.view(np.int64) % FILTER_BITS
-            keep = (shared.value[slot // 64] >> (slot % 64) & 1).astype(bool)
+            keep = _in_filter(shared.value, getattr(windows, feature))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(windows.value[keep].view(np.int64)), batch.column("doc").take(pa.array(windows.text[keep]))],
                 names=["window", "doc"])
@@ -210,10 +221,12 @@ def remove_repeated_passages(documents: DataFrame, width: int = 20) -> DataFrame
         return F.pmod(F.xxhash64(column), F.lit(shards))
 
     texts = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text")
-    windows = stored_copy(_shared_windows(texts, width), "windows")
-    first = windows.groupBy("window").agg(F.min("doc").alias("doc"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    wanted = windows.select("window", shard_of("doc").alias("target")).distinct().join(first, "window").select(
-        shard_of("doc").alias("home"), "doc", "window", "target")
+    markers = _filter_of(_repeated_markers(texts, width), "marker")
+    first = stored_copy(_windows_in(texts, width, markers, "marker").groupBy("window").agg(
+        F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "windows")
+    held = _windows_in(texts, width, _filter_of(first, "window"), "value")
+    wanted = held.select("window", shard_of("doc").alias("target")).join(first, "window").select(
+        shard_of("first").alias("home"), F.col("first").alias("doc"), "window", "target").distinct()
     dealt = texts.withColumn("shard", shard_of("doc"))
 
     def remove(documents: pa.Table, passages: pa.Table) -> pa.Table:
