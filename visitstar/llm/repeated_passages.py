@@ -33,7 +33,7 @@ from visitstar.llm.words import scramble, sliced, text_bytes
 from visitstar.session import stored_copy
 
 # Bytes of text of a shard, and those hashed at once.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 # Bits of the filters of repeated markers and windows, and of a marker's hash.  A full filter
 # or two markers with the same hash only mean that more windows are counted.
