@@ -137,15 +137,21 @@ def _repeated_markers(texts: DataFrame, width: int) -> DataFrame:
         F.sum("n").alias("n")).where("n > 1")
 
 
-def _windows_in(texts: DataFrame, width: int, bits: np.ndarray, feature: str) -> DataFrame:
-    """(window, doc) for all windows whose ``feature``, their marker or value, is in a filter."""
+def _windows_in(texts: DataFrame, width: int, bits: np.ndarray, feature: str, once: bool = False) -> DataFrame:
+    """(window, doc) for all windows whose ``feature``, their marker or value, is in a filter.
+
+    A window that repeats within a document is returned each time, or ``once``.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in sliced(batches, "text", SLICE_BYTES):
             windows = Windows(batch.column("text"), width, powers)
-            keep = _in_filter(shared.value, getattr(windows, feature))
+            keep = np.flatnonzero(_in_filter(shared.value, getattr(windows, feature)))
+            if once:
+                keys = windows.value[keep] ^ scramble(windows.text[keep].astype(np.uint64) + np.uint64(1))
+                keep = keep[np.unique(keys, return_index=True)[1]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(windows.value[keep].view(np.int64)), batch.column("doc").take(pa.array(windows.text[keep]))],
                 names=["window", "doc"])
@@ -224,7 +230,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 20) -> DataFrame
     markers = _filter_of(_repeated_markers(texts, width), "marker")
     first = stored_copy(_windows_in(texts, width, markers, "marker").groupBy("window").agg(
         F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "windows")
-    held = _windows_in(texts, width, _filter_of(first, "window"), "value")
+    held = _windows_in(texts, width, _filter_of(first, "window"), "value", once=True)
     wanted = held.select("window", shard_of("doc").alias("target")).join(first, "window").select(
         shard_of("first").alias("home"), F.col("first").alias("doc"), "window", "target").distinct()
     dealt = texts.withColumn("shard", shard_of("doc"))
