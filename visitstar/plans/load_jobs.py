@@ -15,6 +15,7 @@ from visitstar.plans import audits, loads
 from visitstar.plans.compaction import compaction_report
 from visitstar.plans.loads import Warehouse
 from visitstar.session import shared_folder
+from visitstar.sources import sas
 from visitstar.sources.readers import SourceFolder
 from visitstar.sources.schemas import (ARRIVAL_NAMES, CALENDAR, COUNTRY, DEMOGRAPHICS, FACT,
                                        PORT, TRAVEL_MODE, VISA)
@@ -133,6 +134,13 @@ def stage_arrival_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     return staged.select(*ARRIVAL_NAMES, "year", "month")
 
 
+def ingest_sas_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the monthly extracts, delivered as SAS files, as one arrivals table."""
+    files = SourceFolder(spark, source_dir).table("sas_extracts")
+    staged = sas.ingest_sas_extracts(files, shared_folder(spark, "staged_sas"))
+    return staged.select(*ARRIVAL_NAMES, "year", "month")
+
+
 def quarantine_bad_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set aside every arrivals row the fact does not keep, with the reason, in its own table."""
     target = shared_folder(spark, "quarantine")

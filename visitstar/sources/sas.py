@@ -1,126 +1,93 @@
-"""SAS arrival extracts (SAS7BDAT or SAS transport files) as a Spark table.
-
-A Python data source plans one input partition per file, so files are decoded
-in parallel, one per task, and each task streams its file in chunks of rows
-(``pandas.read_sas``) as Arrow batches; no file passes through the driver.
-Columns are matched to the declared 28-column arrivals schema by name (case
-ignored); SAS has one missing value, so missing numbers and blank texts come
-back as NULL.
+"""SAS7BDAT arrival extracts as a Spark table.
+
+Files come as rows of a path and the file's bytes: from a folder in any store that
+Spark reads, or from a table that holds them.  No local path is ever opened.  Each file
+is decoded by one task, in chunks of rows, so a task holds one file and one chunk.
+
+Extracts differ: headings may be in upper case or in another order, columns may be
+missing or added, and text is in the encoding that the file's header names.  Rows are
+brought to the declared 28 columns, whatever the file's own.
 """
 
 from __future__ import annotations
 
-import json
-import sys
+import io
+from collections.abc import Iterator
 
-from pyspark import cloudpickle
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import types as T
 
 from visitstar.sources.schemas import ARRIVAL_COLUMNS, ARRIVALS_SCHEMA
 
-# The reader runs in Python workers that may not have this package installed,
-# so its classes and functions travel by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SOURCE_NAME = "sas_extracts"
+CHUNK_ROWS = 100_000
 NUMERIC = {name for name, kind in ARRIVAL_COLUMNS if kind.typeName() == "double"}
-
-
-class SasFile(InputPartition):
-    def __init__(self, path: str):
-        self.path = path
-
-
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def decode_chunks(path: str, chunk_rows: int, encoding: str):
-    """Yield the file's rows as pandas frames conformed to the arrivals columns."""
-    import numpy as np
-    import pandas as pd
-
-    reader = pd.read_sas(_local_path(path), chunksize=chunk_rows, encoding=encoding)
-    # pandas decodes a transport-file zero (all bits clear) as 2**-260, the
-    # value of a zero fraction with exponent 0; no real value is that small.
-    transport = type(reader).__name__.lower().startswith("xport")
-    with reader:
-        for chunk in reader:
-            by_name = {str(c).lower(): c for c in chunk.columns}
-            out = {}
-            for name, _ in ARRIVAL_COLUMNS:
-                source = by_name.get(name)
-                if source is None:
-                    out[name] = pd.Series([None] * len(chunk), dtype=object)
-                elif name in NUMERIC:
-                    values = pd.to_numeric(chunk[source], errors="coerce").astype("float64")
-                    if transport:
-                        values = values.where(~(values.abs() < 1e-75), 0.0)
-                    out[name] = values.astype(object).where(values.notna(), None)
-                else:
-                    text = chunk[source].astype(object)
-                    text = text.map(lambda v: v.decode(encoding) if isinstance(v, bytes) else v)
-                    out[name] = text.where(text.notna() & (text != ""), None)
-            yield pd.DataFrame(out).replace({np.nan: None})
-
-
-class SasExtractReader(DataSourceReader):
-    def __init__(self, paths: list[str], chunk_rows: int, encoding: str):
-        self.paths = paths
-        self.chunk_rows = chunk_rows
-        self.encoding = encoding
-
-    def partitions(self):
-        return [SasFile(p) for p in self.paths]
-
-    def read(self, partition: SasFile):
-        import pyarrow as pa
-
-        schema = pa.schema([(n, pa.float64() if n in NUMERIC else pa.string())
-                            for n, _ in ARRIVAL_COLUMNS])
-        for frame in decode_chunks(partition.path, self.chunk_rows, self.encoding):
-            yield pa.RecordBatch.from_pandas(frame, schema=schema, preserve_index=False)
-
-
-class SasExtracts(DataSource):
-    """Options: ``paths`` (JSON list of files), ``chunk_rows``, ``encoding``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return SOURCE_NAME
-
-    def schema(self):
-        return ARRIVALS_SCHEMA
-
-    def reader(self, schema):
-        return SasExtractReader(json.loads(self.options["paths"]),
-                                int(self.options.get("chunk_rows", "100000")),
-                                self.options.get("encoding", "latin-1"))
-
-
-def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Paths of the files in ``folder`` matching ``pattern`` (contents are not read)."""
-    found = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("path"))
-    return sorted(r["path"] for r in found.collect())
-
-
-def read_sas_extracts(spark: SparkSession, paths: list[str], chunk_rows: int = 100_000,
-                      encoding: str = "latin-1") -> DataFrame:
-    """The arrival rows of the given SAS files, one Spark task per file."""
-    spark.dataSource.register(SasExtracts)
-    return (spark.read.format(SOURCE_NAME).option("paths", json.dumps(paths))
-            .option("chunk_rows", str(chunk_rows)).option("encoding", encoding).load()
-            .select(*[F.col(n) for n, _ in ARRIVAL_COLUMNS]))
-
-
-def ingest_sas_extracts(spark: SparkSession, folder: str, target: str,
-                        pattern: str = "*.sas7bdat", chunk_rows: int = 100_000,
-                        encoding: str = "latin-1") -> DataFrame:
-    """Stage every SAS extract in ``folder`` as one table partitioned by extract year and month."""
+FIRST_DAY = pd.Timestamp("1960-01-01")
+
+
+class SasReadError(RuntimeError):
+    """A file could not be decoded; the message names it."""
+
+
+def sas_files(spark: SparkSession, folder: str, pattern: str = "*.sas7bdat") -> DataFrame:
+    """(path, content) of the SAS files in ``folder`` and below; a file may have up to 2 GB."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+            .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+
+
+def _conformed(chunk: pd.DataFrame) -> pd.DataFrame:
+    """A chunk's rows with the declared columns, numbers as doubles and blank text as NULL."""
+    by_name = {str(column).strip().lower(): column for column in chunk.columns}
+    out = {}
+    for name, _ in ARRIVAL_COLUMNS:
+        values = chunk[by_name[name]] if name in by_name else pd.Series([None] * len(chunk), index=chunk.index)
+        if name not in NUMERIC:
+            # codes stored as numbers are written without a fraction
+            if pd.api.types.is_numeric_dtype(values):
+                values = values.map(lambda v: None if pd.isna(v) else f"{v:.15g}")
+            out[name] = values.astype(object).where(values.notna() & (values != ""), None)
+        elif pd.api.types.is_datetime64_any_dtype(values):
+            # a column with a date format comes as dates; extracts count days
+            out[name] = ((values - FIRST_DAY) / pd.Timedelta(days=1)).astype("Float64")
+        else:
+            out[name] = pd.to_numeric(values, errors="coerce").astype("Float64")
+    return pd.DataFrame(out)
+
+
+def decode_sas_file(path: str, content: bytes, chunk_rows: int = CHUNK_ROWS) -> Iterator[pd.DataFrame]:
+    """The rows of one SAS file, chunk by chunk; a file without records gives none."""
+    try:
+        with pd.read_sas(io.BytesIO(content), format="sas7bdat", encoding="infer", chunksize=chunk_rows) as reader:
+            if reader.row_count:
+                yield from map(_conformed, reader)
+    except (ValueError, KeyError, IndexError, LookupError, OverflowError, EOFError) as error:
+        raise SasReadError(f"{path} is no readable SAS file: {error}") from error
+
+
+def read_sas_extracts(files: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The arrival rows of SAS files given as (path, content), with the path they came from.
+
+    Each file gets a task of its own.  The paths, one for each file, pass through the
+    Spark driver; contents don't.  A file without bytes has no rows.
+    """
+    paths = sorted({row["path"] for row in files.select("path").collect()})
+    if not paths:
+        return files.sparkSession.createDataFrame([], T.StructType([*ARRIVALS_SCHEMA, T.StructField("path", T.StringType())]))
+
+    def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for path, content in zip(frame["path"], frame["content"], strict=True):
+                for rows in decode_sas_file(path, content, chunk_rows) if content else ():
+                    yield rows.assign(path=path)
+
+    place = F.array_position(F.lit(paths), F.col("path")).cast("int") - 1
+    return files.select("path", "content").where("content IS NOT NULL").repartitionById(len(paths), place).mapInPandas(
+        decode, T.StructType([*ARRIVALS_SCHEMA, T.StructField("path", T.StringType())]))
+
+
+def ingest_sas_extracts(files: DataFrame, target: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Stage the records of all SAS files as one table partitioned by extract year and month."""
     from visitstar.plans.loads import stage_frame
 
-    files = list_files(spark, folder, pattern)
-    return stage_frame(read_sas_extracts(spark, files, chunk_rows, encoding), target)
+    return stage_frame(read_sas_extracts(files, chunk_rows).drop("path"), target)
