@@ -55,16 +55,19 @@ def test_a_record_that_leaves_its_month_is_not_kept_twice(spark, scratch):
     assert [r.arr_dt_cd for r in store.read(FACT.name).collect()] == [20500]
 
 
-def test_demographic_ids_survive_a_stopped_overwrite(spark, scratch):
+def test_a_stopped_replacement_leaves_the_old_table_and_every_id(spark, scratch, monkeypatch):
     store, sources = Warehouse(spark, scratch), SourceFolder(spark, data("sf0.001"))
     loads.load_demographics_dimension(sources, store)
-    key = ["id", *wh.DEMOGRAPHIC_DIM_KEY]
-    before = sorted(map(tuple, store.read(DEMOGRAPHICS.name).select(*key).collect()))
-    # as a stop during the overwrite leaves it: no rows
-    spark.createDataFrame([], store.read(DEMOGRAPHICS.name).schema).write.mode("overwrite").parquet(
-        store.path(DEMOGRAPHICS.name))
+    before = sorted(map(tuple, store.read(DEMOGRAPHICS.name).collect()), key=repr)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(loads, "publish", stop)
+        loads.load_demographics_dimension(sources, store)
+    assert sorted(map(tuple, store.read(DEMOGRAPHICS.name).collect()), key=repr) == before
     loads.load_demographics_dimension(sources, store)
-    assert sorted(map(tuple, store.read(DEMOGRAPHICS.name).select(*key).collect())) == before
+    assert sorted(map(tuple, store.read(DEMOGRAPHICS.name).collect()), key=repr) == before
 
 
 @pytest.mark.parametrize("per_range", [3, 1000])

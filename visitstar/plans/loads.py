@@ -2,7 +2,7 @@
 
 A table is checked before it is written and nothing is written when a check
 fails.  Dimensions that come from code lists or side files are replaced on
-each load; the visa dimension, the calendar and the fact only ever gain rows
+each load by a new version, while reports go on reading the old one; the visa dimension, the calendar and the fact only ever gain rows
 whose key is not stored yet, so loading the same input twice adds nothing and
 a load stopped part-way can simply be run again.  Dimensions are stored before
 the fact, which looks its visa ids up in the stored visa dimension.
@@ -14,6 +14,7 @@ import logging
 import uuid
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from visitstar.operators.quality import DataQualityError, check_keys, require_valid
 from visitstar.plans import warehouse as wh
 from visitstar.plans.compaction import finish_compaction
+from visitstar.plans.versions import current_version, next_version, publish
 from visitstar.session import cut_lineage
 from visitstar.sources.readers import SourceFolder
 from visitstar.sources.schemas import (CALENDAR, COUNTRY, DEMOGRAPHICS, FACT, PORT, TRAVEL_MODE,
@@ -63,8 +65,16 @@ class LoadResult:
     stored_rows: int
 
 
+# Tables that a load replaces as a whole.
+REPLACED = (DEMOGRAPHICS, COUNTRY, TRAVEL_MODE, PORT)
+
+
 class Warehouse:
-    """The stored star schema: one Parquet folder per table under ``root``."""
+    """The stored star schema: one folder per table under ``root``.
+
+    Replaced tables hold a Parquet folder per version (:mod:`visitstar.plans.versions`),
+    the others are one Parquet folder each.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -73,6 +83,12 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def location(self, table: str) -> str | None:
+        """The folder that holds the table's current rows, or None before its first load."""
+        if table in {spec.name for spec in REPLACED}:
+            return current_version(self.spark, self.path(table))
+        return self.path(table) if self.exists(table) else None
+
     def exists(self, table: str) -> bool:
         """Whether the table has been stored, asked of the Hadoop file system the path names."""
         jvm = self.spark.sparkContext._jvm
@@ -82,10 +98,11 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame | None:
         """The stored table in its declared column order, or None before its first load."""
-        if not self.exists(table):
+        location = self.location(table)
+        if location is None:
             return None
         try:
-            df = self.spark.read.parquet(self.path(table))
+            df = self.spark.read.parquet(location)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise  # stored but unreadable: loading it again would double its rows
@@ -112,19 +129,22 @@ def _validate(df: DataFrame, spec: TableSpec, key: list[str] | None = None,
     return result.rows
 
 
-def replace_table(df: DataFrame, store: Warehouse, spec: TableSpec, rows_in: int | None = None,
-                  reads_itself: bool = False, unique: list[list[str]] | None = None) -> LoadResult:
-    """Check, then overwrite a whole table.
+def write_version(df: DataFrame, store: Warehouse, spec: TableSpec,
+                  unique: list[list[str]] | None = None) -> tuple[str, int]:
+    """Write a new version of a table and check it as stored; it is not published yet."""
+    version = next_version(store.spark, store.path(spec.name))
+    df.select(*TABLE_COLUMNS[spec.name]).write.parquet(version)
+    return version, _validate(store.spark.read.parquet(version), spec, unique=unique)
 
-    ``reads_itself`` marks a table built from its own stored version; it is
-    materialized in the checkpoint folder first, since Spark cannot overwrite
-    a path it is reading from.
-    """
-    if reads_itself:
-        df = cut_lineage(df)
-    built = _validate(df, spec, unique=unique)
-    writer = df.select(*TABLE_COLUMNS[spec.name]).write.mode("overwrite")
-    writer.parquet(store.path(spec.name))
+
+def replace_table(df: DataFrame, store: Warehouse, spec: TableSpec, rows_in: int | None = None) -> LoadResult:
+    """Replace a whole table by a checked version; a failed check leaves the stored one as it was."""
+    version, built = write_version(df, store, spec)
+    publish(store.spark, version)
+    return _replaced(spec, built, rows_in)
+
+
+def _replaced(spec: TableSpec, built: int, rows_in: int | None) -> LoadResult:
     dropped = (rows_in - built) if rows_in is not None else 0
     result = LoadResult(spec.name, built, dropped, 0, built, built)
     log.info("load %s", asdict(result))
@@ -177,19 +197,20 @@ def append_unseen(df: DataFrame, store: Warehouse, spec: TableSpec, key: list[st
 def load_demographics_dimension(sources: SourceFolder, store: Warehouse) -> LoadResult:
     """Replace the demographics dimension; a key keeps its id for ever.
 
-    Ids live in a table of their own that only ever grows and is stored first.  A
-    load stopped while the dimension is overwritten finds every id again, and the
+    Ids live in a table of their own that only ever grows and is stored before the
+    dimension is published.  A load stopped in between finds every id again, and the
     id of a key that left the source is not given to another one.
     """
     raw = sources.demographics()
     ids = store.read(DEMOGRAPHIC_IDS)
-    table = cut_lineage(wh.demographics_dimension(raw, ids))
-    _validate(table, DEMOGRAPHICS, unique=[wh.DEMOGRAPHIC_DIM_KEY])
-    new = table.select(*TABLE_COLUMNS[DEMOGRAPHIC_IDS])
+    version, built = write_version(wh.demographics_dimension(raw, ids), store, DEMOGRAPHICS,
+                                   unique=[wh.DEMOGRAPHIC_DIM_KEY])
+    new = store.spark.read.parquet(version).select(*TABLE_COLUMNS[DEMOGRAPHIC_IDS])
     if ids is not None:
         new = new.join(ids.select("id"), "id", "left_anti")
     new.write.mode("append").parquet(store.path(DEMOGRAPHIC_IDS))
-    return replace_table(table, store, DEMOGRAPHICS, rows_in=raw.count(), unique=[wh.DEMOGRAPHIC_DIM_KEY])
+    publish(store.spark, version)
+    return _replaced(DEMOGRAPHICS, built, raw.count())
 
 
 def load_country_dimension(sources: SourceFolder, store: Warehouse) -> LoadResult:
@@ -209,6 +230,43 @@ def load_country_dimension(sources: SourceFolder, store: Warehouse) -> LoadResul
     return result
 
 
+def load_side_dimensions(sources: SourceFolder, store: Warehouse) -> list[LoadResult]:
+    """Replace the four dimensions that are loaded from side files."""
+    return [load_demographics_dimension(sources, store), load_country_dimension(sources, store),
+            load_travel_mode_dimension(sources, store), load_port_dimension(sources, store)]
+
+
+def refresh_side_dimensions(sources: SourceFolder, store: Warehouse) -> DataFrame:
+    """Replace the side dimensions by a newer delivery and count what changed.
+
+    One row per table: rows_before and rows_after, and by the table's natural key the
+    keys added, removed, and changed in any column but a surrogate id.  Each table is
+    checked before it replaces the stored one, which readers keep until they start anew.
+    """
+    keys = {DEMOGRAPHICS.name: wh.DEMOGRAPHIC_DIM_KEY} | {
+        spec.name: spec.key for spec in (COUNTRY, PORT, TRAVEL_MODE)}
+    before = {name: store.read(name) for name in keys}
+    load_side_dimensions(sources, store)
+    counts = [changed_keys(before[name], store.read(name), key).select(F.lit(name).alias("table_name"), "*")
+              for name, key in keys.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def changed_keys(before: DataFrame | None, after: DataFrame, key: list[str]) -> DataFrame:
+    """One row that compares two versions of a table by key."""
+    other = [c for c in after.columns if c not in key and c != "id"]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*key, F.struct(F.lit(True), *other).alias(name))
+
+    both = side(after, "after").join(side(after.limit(0) if before is None else before, "before"), key, "full")
+    old, new = F.col("before").isNotNull(), F.col("after").isNotNull()
+    return both.agg(F.count_if(old).alias("rows_before"), F.count_if(new & ~old).alias("added"),
+                    F.count_if(old & ~new).alias("removed"),
+                    F.count_if(old & new & ~F.col("before").eqNullSafe(F.col("after"))).alias("changed"),
+                    F.count_if(new).alias("rows_after"))
+
+
 def load_travel_mode_dimension(sources: SourceFolder, store: Warehouse) -> LoadResult:
     return replace_table(wh.travel_mode_dimension(sources.travel_modes()), store, TRAVEL_MODE)
 
@@ -251,10 +309,7 @@ def load_all(sources: SourceFolder, store: Warehouse) -> list[LoadResult]:
     before the fact.  Stored row counts are read back after the run."""
     arrivals = sources.arrivals()
     results = [
-        load_demographics_dimension(sources, store),
-        load_country_dimension(sources, store),
-        load_travel_mode_dimension(sources, store),
-        load_port_dimension(sources, store),
+        *load_side_dimensions(sources, store),
         load_arrival_calendar(arrivals, store),
         load_visa_dimension(arrivals, store),
         load_arrivals_fact(arrivals, store),
@@ -336,13 +391,12 @@ def write_quarantine(quarantined: DataFrame, target: str) -> DataFrame:
 def register_tables(spark: SparkSession, store: Warehouse, database: str | None = None) -> DataFrame:
     """Register every stored table in the catalog and make its partitions visible.
 
-    Registering again changes nothing except that partitions appended since
-    become visible; a name pointing at another location is re-pointed.
+    Registering again makes partitions appended since and new versions visible; a name pointing at another location is re-pointed.
     """
     rows = []
     for spec in [FACT, DEMOGRAPHICS, CALENDAR, COUNTRY, VISA, PORT, TRAVEL_MODE]:
         name = f"{database}.{spec.name}" if database else spec.name
-        location = store.path(spec.name)
+        location = store.location(spec.name)
         if spark.catalog.tableExists(name):
             about = dict(spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(
                 "col_name in ('Location', 'Type')").select("col_name", "data_type").collect())
