@@ -49,7 +49,7 @@ def test_the_next_load_finishes_a_stopped_compaction(spark, store, monkeypatch):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(compaction, "_put_in_place", stop)
+        patch.setattr(compaction, "put_in_place", stop)
         compaction.compact_partitions(store, FACT)
     # the stop came after a partition's files were gone
     year, month = next(key for key, n in _files(store).items() if n > 1)

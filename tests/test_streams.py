@@ -9,6 +9,7 @@ from visitstar.plans import warehouse as wh
 from visitstar.plans.loads import Warehouse
 from visitstar.sources.readers import SourceFolder, read_arrival_stream
 from visitstar.sources.schemas import FACT, FACT_REQUIRED, VISA
+from visitstar.streaming import fact_stream
 from visitstar.streaming.fact_stream import merge_fact_batch, start_fact_stream
 from visitstar.streaming.port_traffic import daily_port_counts, start_daily_port_traffic
 
@@ -74,3 +75,19 @@ def test_fact_stream_moves_a_record_and_repeats_a_batch(spark, scratch):
         assert [r["arr_month"] for r in store.read(FACT.name).collect()] == [5]
     merge_fact_batch(april, 3, store)
     assert [r["arr_month"] for r in store.read(FACT.name).collect()] == [5]
+
+
+def test_a_batch_reads_only_its_own_ranges_of_ids(spark, scratch, monkeypatch):
+    monkeypatch.setattr(fact_stream, "RANGE_IDS", 100)
+    store = Warehouse(spark, os.path.join(scratch, "wh"))
+    complete = wh.complete_records(SourceFolder(spark, data("sf0.001")).arrivals()).select(*FACT_REQUIRED)
+    some = complete.orderBy("cicid").limit(60).withColumn("cicid", F.monotonically_increasing_id() % 60 + 1.0)
+    for number, shift in enumerate((0, 300, 310, 0)):
+        merge_fact_batch(some.withColumn("cicid", F.col("cicid") + shift), number, store)
+    assert store.read(FACT.name).count() == 60 + 70
+    records = fact_stream.winning_records(some.withColumn("cicid", F.col("cicid") + 300), 4, store)
+    read = {path.split("/batch=")[1].split("/part")[0] for path in records.inputFiles()}
+    assert {"1/id_range=3", "2/id_range=3", "4/id_range=3"} <= read
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "id_range" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert fact_stream.id_ranges(spark.read.parquet(f"{store.path(fact_stream.STREAMED)}/batch=4")) == [3]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from visitstar.operators.quality import DataQualityError
 from visitstar.sources.schemas import TableSpec
+from visitstar.streaming.upsert import empty_partitions
 
 if TYPE_CHECKING:
     from visitstar.plans.loads import Warehouse
@@ -29,6 +30,8 @@ TARGET_BYTES = 128 << 20
 
 # One row per copy when it is complete, and another one when it is in place.
 COMPACTION_LOG = "compaction_log"
+# What is added to a copy's name for the list of partitions that have no rows left.
+EMPTIED = "-emptied"
 COMPACTION_LOG_SCHEMA = "table_name string, copy string, in_place boolean"
 
 
@@ -40,20 +43,30 @@ def partition_files(store: Warehouse, spec: TableSpec) -> DataFrame:
         F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"))
 
 
-def _note(store: Warehouse, spec: TableSpec, copy: str, in_place: bool) -> None:
-    store.spark.createDataFrame([(spec.name, copy, in_place)], COMPACTION_LOG_SCHEMA).coalesce(1).write.mode(
+def note_copies(store: Warehouse, copies: dict[str, str], in_place: bool) -> None:
+    """Note the copy of each table in one file, so that either all of them count or none."""
+    rows = [(table, copy, in_place) for table, copy in copies.items()]
+    store.spark.createDataFrame(rows, COMPACTION_LOG_SCHEMA).coalesce(1).write.mode(
         "append").parquet(store.path(COMPACTION_LOG))
 
 
-def _put_in_place(store: Warehouse, spec: TableSpec, copy: str) -> None:
+def put_in_place(store: Warehouse, spec: TableSpec, copy: str) -> None:
+    """Overwrite the partitions that a copy holds, and empty those noted beside it."""
     rows = store.spark.read.parquet(store.path(copy))
-    # all rows of a new file meet in one task; a file holds about TARGET_BYTES
-    (rows.repartition(*spec.partition_by, "file_no").drop("file_no").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*spec.partition_by).parquet(store.path(spec.name)))
-    _note(store, spec, copy, in_place=True)
-
-
-def _remove_copy(store: Warehouse, copy: str) -> None:
+    if "file_no" in rows.columns:
+        # all rows of a new file meet in one task; a file holds about TARGET_BYTES
+        rows = rows.repartition(*spec.partition_by, "file_no").drop("file_no")
+    else:
+        rows = rows.hint("rebalance", *spec.partition_by)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*spec.partition_by).parquet(store.path(spec.name)))
+    if store.exists(copy + EMPTIED):
+        emptied = store.spark.read.parquet(store.path(copy + EMPTIED)).collect()
+        empty_partitions(emptied, rows, store.path(spec.name), spec.partition_by)
+    note_copies(store, {spec.name: copy}, in_place=True)
+
+
+def remove_copy(store: Warehouse, copy: str) -> None:
     """Delete the copy that this run made, once its rows are in place."""
     context = store.spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(store.path(copy))
@@ -71,7 +84,7 @@ def finish_compaction(store: Warehouse, spec: TableSpec) -> None:
     open_copies = log.where(F.col("table_name") == spec.name).groupBy("copy").agg(
         F.bool_or("in_place").alias("in_place")).where("not in_place")
     for row in open_copies.collect():
-        _put_in_place(store, spec, row["copy"])
+        put_in_place(store, spec, row["copy"])
 
 
 def _digest(rows: DataFrame, columns: list[str]) -> tuple:
@@ -109,12 +122,12 @@ def compact_partitions(store: Warehouse, spec: TableSpec, target_bytes: int = TA
     before = _digest(rows, stored.columns)
     if _digest(store.spark.read.parquet(store.path(copy)), stored.columns) != before:
         raise DataQualityError(f"{spec.name}: the copy differs from the stored rows; nothing rewritten")
-    _note(store, spec, copy, in_place=False)
-    _put_in_place(store, spec, copy)
+    note_copies(store, {spec.name: copy}, in_place=False)
+    put_in_place(store, spec, copy)
     after = store.spark.read.parquet(store.path(spec.name)).join(F.broadcast(wanted), same)
     if _digest(after, stored.columns) != before:
         raise DataQualityError(f"{spec.name}: rows changed while files were merged; {copy} holds them all")
-    _remove_copy(store, copy)
+    remove_copy(store, copy)
     return len(chosen)
 
 

@@ -26,8 +26,8 @@ from visitstar.plans.compaction import finish_compaction
 from visitstar.plans.versions import current_version, next_version, publish
 from visitstar.session import cut_lineage
 from visitstar.sources.readers import SourceFolder
-from visitstar.sources.schemas import (CALENDAR, COUNTRY, DEMOGRAPHICS, FACT, PORT, TRAVEL_MODE,
-                                       VISA, TableSpec)
+from visitstar.sources.schemas import (CALENDAR, COUNTRY, DELIVERED, DEMOGRAPHICS, FACT, FACT_REQUIRED,
+                                       PORT, TRAVEL_MODE, VISA, TableSpec)
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,7 @@ DEMOGRAPHIC_IDS = "demographic_ids"
 TABLE_COLUMNS = {
     DEMOGRAPHIC_IDS: ["id", *wh.DEMOGRAPHIC_DIM_KEY],
     FACT.name: wh.FACT_COLUMNS,
+    DELIVERED.name: [*FACT_REQUIRED, *DELIVERED.partition_by],
     DEMOGRAPHICS.name: wh.DEMOGRAPHIC_COLUMNS_OUT,
     CALENDAR.name: wh.CALENDAR_COLUMNS,
     COUNTRY.name: ["country_cd", "country_nm", "avg_temperature"],

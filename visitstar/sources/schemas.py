@@ -116,5 +116,7 @@ COUNTRY = TableSpec("lu_country", ["country_cd"])
 VISA = TableSpec("lu_visa", ["visa_type_id"], [], ["visa_type_id", "visa_type"])
 PORT = TableSpec("lu_port", ["iata_cd"])
 TRAVEL_MODE = TableSpec("lu_travel_mode", ["mode_id"])
+# Complete arrival records as delivered, kept by extract month so that a month can be corrected.
+DELIVERED = TableSpec("delivered_arrivals", ["cicid"], ["extract_year", "extract_month"])
 
 WAREHOUSE_TABLES = [FACT, DEMOGRAPHICS, CALENDAR, COUNTRY, VISA, PORT, TRAVEL_MODE]

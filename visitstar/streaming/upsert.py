@@ -51,7 +51,7 @@ def upsert_partitions(batch: DataFrame, target: str, key: list[str], partition_b
     emptied = _emptied(touched.toDF(*partition_by), merged, partition_by) if moved_from is not None else []
     (merged.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target))
-    _empty_partitions(emptied, merged, target, partition_by)
+    empty_partitions(emptied, merged, target, partition_by)
 
 
 def _emptied(touched: DataFrame, merged: DataFrame, partition_by: list[str]) -> list[Row]:
@@ -61,7 +61,7 @@ def _emptied(touched: DataFrame, merged: DataFrame, partition_by: list[str]) ->
     return touched.join(left, same, "left_anti").collect()
 
 
-def _empty_partitions(emptied: list[Row], merged: DataFrame, target: str, partition_by: list[str]) -> None:
+def empty_partitions(emptied: list[Row], merged: DataFrame, target: str, partition_by: list[str]) -> None:
     """Overwrite partitions whose last row moved away with a file of no rows.
 
     Dynamic overwrite leaves a partition alone when no row is written to it.
