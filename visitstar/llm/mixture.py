@@ -5,9 +5,9 @@ at most ``max_repeats`` times its own size; what a full source cannot take is
 shared again among the others.  The mix is then handed out in blocks of
 ``block_words`` words.  Blocks go to sources by highest quotients (target divided
 by 1, 3, 5, ...), which gives whole numbers without favouring large or small
-sources.  Each source is cut into shards of bounded size; the same rule gives
-each shard its quota, and the shard takes that many blocks from its documents
-in an order drawn from a seed.
+sources.  Each source is cut into shards of bounded size; the same rule deals its
+quota to them, so that theirs add up to it, and each shard takes that many blocks
+from its documents in an order drawn from a seed.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 16
 SHARD_WORDS = 200_000
 SHARD_ROWS = 500
+# A shard has this many blocks' words at least, or else the source has one shard.
+SHARD_BLOCKS = 64
+# Shards whose quotas are found together.
+CELL_SHARDS = 4096
 
 
 def capped_targets(sizes: np.ndarray, weights: np.ndarray, max_repeats: float) -> np.ndarray:
@@ -79,11 +83,31 @@ def source_quotas(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS,
         sizes = rows.source_size.to_numpy(np.float64)
         share = np.array([weights[i % len(weights)] for i in range(len(rows))])
         rows["target"] = capped_targets(sizes, share, max_repeats)
+        rows["number"] = np.arange(len(rows))
         rows["quota"] = highest_quotients(rows.target.to_numpy(), round(sizes.sum() / block_words))
         yield rows
 
     return totals.repartition(1).mapInPandas(
-        allot, "source string, source_size long, source_rows long, target double, quota long")
+        allot, "source string, source_size long, source_rows long, target double, number long, quota long")
+
+
+def shard_quotas(shards: DataFrame) -> DataFrame:
+    """Deal each source's ``quota`` of blocks to its shards by their sizes.
+
+    A source of many shards first deals it to cells of CELL_SHARDS, so no task sees them all.
+    """
+    def deal(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(rows.columns[1], ignore_index=True)
+        rows["quota"] = highest_quotients(rows.shard_size.to_numpy(np.float64), int(rows.quota.iloc[0]))
+        return rows
+
+    shards = shards.withColumn("cell", F.floor(F.col("shard") / CELL_SHARDS))
+    cells = shards.groupBy("number", "cell").agg(
+        F.sum("shard_size").alias("shard_size"), F.first("quota").alias("quota")).groupBy("number").applyInPandas(
+        deal, "number long, cell long, shard_size long, quota long")
+    return shards.drop("quota").join(cells.drop("shard_size"), ["number", "cell"]).select(
+        "number", "shard", "shard_size", "quota", "cell").groupBy("number", "cell").applyInPandas(
+        deal, "number long, shard long, shard_size long, quota long, cell long").drop("cell")
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -108,22 +132,22 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ).withColumn("draw", F.xxhash64(F.lit(seed), "id", "source", "size")))
     quotas = cut_lineage(source_quotas(sized, weights, max_repeats, block_words))
 
-    shards = F.greatest(F.ceil(F.col("source_size") / SHARD_WORDS),
-                        F.ceil(F.col("source_rows") / SHARD_ROWS), F.lit(1))
-    named = quotas.select(F.col("source").alias("name"), "source_size", "target", "quota",
-                          shards.alias("shards"))
+    shards = F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD_WORDS), F.least(
+        F.ceil(F.col("source_rows") / SHARD_ROWS), F.floor(F.col("source_size") / (SHARD_BLOCKS * block_words))))
+    named = quotas.select(F.col("source").alias("name"), "source_size", "target", "number", "quota",
+                          shards.alias("shards"), F.ceil(F.col("source_rows") / SHARD_ROWS).alias("empty_shards"))
+    # documents without words have shards of their own, numbered below 0, since nothing is taken from them
     placed = sized.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumn(
-        "shard", F.pmod(F.xxhash64(F.lit(seed + 1), "draw"), F.col("shards")))
-
-    shard = Window.partitionBy("source", "shard")
-    before = shard.orderBy("draw", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_shard = placed.withColumns({
-        "shard_size": F.sum("size").over(shard),
-        "start": F.sum("size").over(before) - F.col("size"),
-    })
-    # the source's quota, dealt to its shards by size with the rounding of odd divisors
-    fair = F.col("quota") * F.col("shard_size") / F.greatest(F.col("source_size"), F.lit(1))
-    words = F.least(F.floor(fair + 0.5) * block_words, F.col("shard_size") * max_repeats)
+        "shard", F.when(F.col("size") > 0, F.pmod(F.xxhash64(F.lit(seed + 1), "draw"), F.col("shards"))).otherwise(
+            -1 - F.pmod("draw", F.col("empty_shards"))))
+    dealt = shard_quotas(placed.where("size > 0").groupBy("number", "shard").agg(
+        F.sum("size").alias("shard_size"), F.first("quota").alias("quota")))
+
+    before = Window.partitionBy("number", "shard").orderBy("draw", "id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    in_shard = placed.drop("quota").withColumn("start", F.sum("size").over(before) - F.col("size")).join(
+        dealt, ["number", "shard"], "left").fillna(0, ["shard_size", "quota"])
+    words = F.least(F.col("quota") * block_words, F.col("shard_size") * max_repeats)
     rounds = F.floor(F.col("words") / F.greatest(F.col("shard_size"), F.lit(1)))
     rest = F.col("words") - rounds * F.col("shard_size") - F.col("start")
     return in_shard.withColumn("words", words.cast("long")).select(

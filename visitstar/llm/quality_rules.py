@@ -46,26 +46,23 @@ VECTOR = list(LEAST_SPREAD)
 
 
 def _windows(words: Column) -> Column:
-    """Three-word windows, sorted: a hash in the high bits, the place in the low ones."""
+    """Hash and place of each three-word window, sorted."""
     last = F.greatest(F.size(words) - 2, F.lit(0))
-    return F.sort_array(F.transform(F.slice(words, F.lit(1), last), lambda w, i: F.call_function(
-        "shiftleft", F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)), F.col("place_bits"))
-        .bitwiseOR(i.cast("bigint"))))
+    return F.sort_array(F.transform(F.slice(words, F.lit(1), last), lambda w, i: F.struct(
+        F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("window"), i.alias("at"))))
 
 
 def _repeated_words(windows: Column) -> Column:
     """Words that lie inside windows found at least twice."""
-    def window(row: Column) -> Column:
-        return F.call_function("shiftright", row, F.col("place_bits"))
-
-    twice = F.filter(windows, lambda row, k: (window(row) == window(F.get(windows, k + 1)))
-                     | (window(row) == window(F.get(windows, k - 1))))
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place_bits")) - 1
-    places = F.sort_array(F.transform(twice, lambda row: row.bitwiseAND(mask)))
-    start = F.struct(F.lit(0).cast("bigint").alias("words"), F.lit(-3).cast("bigint").alias("last"))
+    def same(row: Column, other: Column) -> Column:
+        return row["window"] == F.get(windows, other)["window"]
+
+    twice = F.filter(windows, lambda row, k: same(row, k + 1) | same(row, k - 1))
+    places = F.sort_array(F.transform(twice, lambda row: row["at"]))
+    start = F.struct(F.lit(0).alias("words"), F.lit(-3).alias("last"))
     return F.aggregate(places, start, lambda s, at: F.struct(
         (s["words"] + F.least(F.lit(3), at - s["last"])).alias("words"), at.alias("last")),
-        lambda s: s["words"])
+        lambda s: s["words"].cast("long"))
 
 
 def _count_of(text: Column, characters: str) -> Column:
@@ -93,9 +90,8 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.size("rules_words").cast("long").alias("n_words"),
         F.char_length(F.array_join("rules_words", "")).cast("long").alias("word_chars"),
         F.size("rules_lines").cast("long").alias("n_lines"),
-        (F.size("rules_lines") - F.size(F.array_distinct("rules_lines"))).cast("long").alias("n_dup_lines"),
-        F.ceil(F.log2(F.size("rules_words") + 2)).cast("int").alias("place_bits")).select(
-        *kept, *counts, "place_bits", _windows(F.col("rules_words")).alias("rules_windows")).select(
+        (F.size("rules_lines") - F.size(F.array_distinct("rules_lines"))).cast("long").alias("n_dup_lines")).select(
+        *kept, *counts, _windows(F.col("rules_words")).alias("rules_windows")).select(
         *kept, *counts, _repeated_words(F.col("rules_windows")).alias("n_repeat_words"))
 
 
