@@ -350,11 +350,12 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     again = cut_lineage(classes.where("n_shingles > 0 and key <=> component_id").groupBy("key").count().where(
         "count > 1").select(F.col("key.doc_id").alias("again_id"), F.col("key.text_hash").alias("again_hash")))
 
-    def same(name: str):
-        return F.col("doc_id").eqNullSafe(F.col(f"{name}_id")) & (F.xxhash64("text") == F.col(f"{name}_hash"))
+    # columns are taken from their own side, as documents may have some of these names too
+    def same(rows: DataFrame, other: DataFrame, name: str):
+        return rows["doc_id"].eqNullSafe(other[f"{name}_id"]) & (F.xxhash64(rows["text"]) == other[f"{name}_hash"])
 
-    kept = docs.join(gone, same("gone"), "left_anti")
+    kept = docs.join(gone, same(docs, gone, "gone"), "left_anti")
     if again.isEmpty():
         return kept
-    return kept.join(again, same("again"), "left_anti").unionByName(
-        docs.join(again, same("again"), "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.join(again, same(kept, again, "again"), "left_anti").unionByName(
+        docs.join(again, same(docs, again, "again"), "left_semi").dropDuplicates(["doc_id", "text"]))

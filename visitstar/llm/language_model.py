@@ -38,12 +38,12 @@ START, END = b" start", b" end"
 
 
 def pack(values: np.ndarray) -> bytes:
-    """32-bit numbers with equal-valued bytes side by side, which compresses well."""
-    return np.ascontiguousarray(values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes()
+    """64-bit numbers with equal-valued bytes side by side, which compresses well."""
+    return np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
@@ -127,8 +127,8 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 def _read_block(row: dict) -> Block:
     held = np.array(row["held_out"], bool)
-    return Block(np.frombuffer(row["vocabulary"], np.uint64), unpack(row["words"]).astype(np.int64),
-                 unpack(row["lengths"]).astype(np.int64), ~held)
+    return Block(np.frombuffer(row["vocabulary"], np.uint64), unpack(row["words"]),
+                 unpack(row["lengths"]), ~held)
 
 
 def _asked_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
@@ -161,7 +161,7 @@ def _asked_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
         single = np.repeat(table["n"].to_numpy() == 1, [len(k) for k in keys])
         words = np.unique(inverse[single])
         words = words[(total[words] > 0) & (unique[words] != marks[0])]
-        answers = np.split(np.minimum(total, 0xFFFFFFFF)[inverse], np.cumsum([len(k) for k in keys])[:-1])
+        answers = np.split(total[inverse], np.cumsum([len(k) for k in keys])[:-1])
         once = np.zeros(len(keys), np.int64)
         once[0] = 1
         return pa.table({

@@ -161,13 +161,16 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     ``copy`` numbers a document's copies from 1, and ``taken`` is the number of words
     that the mix takes of the copy: all of them, or fewer in the last one, whose text
-    stays whole.  Rows are told apart by id and text; rows equal in both are taken alike.
+    stays whole.  Rows are told apart by id and text; rows equal in both are each taken as
+    often as on average.  Columns of ``docs`` with these two names are replaced.
     """
     key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
-    plan = mix_sources(docs.select(key.alias("key"), "text", "source"), id_col="key").where("taken > 0").select(
-        F.col("key.doc_id").alias("mix_id"), F.col("key.text_hash").alias("mix_hash"), "size", F.col("taken").alias("words")
-    ).dropDuplicates(["mix_id", "mix_hash"]).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("words") / F.col("size")).cast("int")))
-    ).withColumn("taken", F.least(F.col("size"), F.col("words") - (F.col("copy") - 1) * F.col("size")))
-    return docs.join(plan, F.col("doc_id").eqNullSafe(F.col("mix_id")) & (F.xxhash64("text") == F.col("mix_hash"))
-                     ).select(*[docs[c] for c in docs.columns], "copy", "taken")
+    plan = mix_sources(docs.select(key.alias("key"), "text", "source"), id_col="key").groupBy("key", "size").agg(
+        F.floor(F.avg("taken")).cast("long").alias("words")).where("words > 0").select(
+        F.col("key.doc_id").alias("mix_id"), F.col("key.text_hash").alias("mix_hash"), "size", "words",
+        F.explode(F.sequence(F.lit(1), F.ceil(F.col("words") / F.col("size")).cast("int"))).alias("copy"))
+    taken = F.least(plan["size"], plan["words"] - (plan["copy"] - 1) * plan["size"])
+    # columns are taken from their own side, as documents may have some of these names too
+    same = docs["doc_id"].eqNullSafe(plan["mix_id"]) & (F.xxhash64(docs["text"]) == plan["mix_hash"])
+    return docs.join(plan, same).select(*[docs[c] for c in docs.columns if c not in ("copy", "taken")],
+                                        plan["copy"], taken.alias("taken"))

@@ -18,8 +18,6 @@ import numpy as np
 
 # Steps per unit of log10; codes reach down to 10 to the power -16.
 STEPS = 4096
-# A level is read as a whole when it has at most this many n-grams per look-up.
-FEW = 16
 _POPCOUNT = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 # Place of the k-th set bit of a byte, counted from the high end.
 _PLACE = np.array([[([i for i in range(8) if b >> (7 - i) & 1] + [0] * 8)[k] for k in range(8)]
@@ -39,18 +37,20 @@ class EliasFano:
     """A sorted sequence in about 3 + log2(largest / length) bits per element.
 
     The low bits of all elements are packed; the high parts are written in unary.
-    Two sparse directories say in which byte every eighth element lies and how many
-    elements come before every eighth high part.
+    One sparse directory says in which byte every eighth element lies.  Two others say
+    how many elements come before every eighth high part, and how many more before each.
     """
 
     def __init__(self, size: int, shift: int, low: np.ndarray, high: np.ndarray, ranks: np.ndarray,
-                 bytes_: np.ndarray, heads: np.ndarray):
-        self.size, self.shift, self.low, self.high, self.ranks = size, shift, low, high, ranks
-        self.bytes, self.heads = bytes_, heads
+                 bytes_: np.ndarray, heads: np.ndarray, steps: np.ndarray):
+        self.size, self.shift, self.high, self.ranks = size, shift, high, ranks
+        self.bytes, self.heads, self.steps = bytes_, heads, steps
+        # the eight bytes from each byte on, as one number
+        self.low = np.ndarray(len(low) - 7, np.dtype("<u8"), low, strides=(1,))
 
     @staticmethod
     def arrays(values: np.ndarray) -> tuple[int, int, list[np.ndarray]]:
-        """(length, low bits per element, the five arrays of the constructor)."""
+        """(length, low bits per element, the six arrays of the constructor)."""
         values = values.astype(np.int64)
         size, top = len(values), int(values[-1]) + 1 if len(values) else 1
         shift = max(0, (top // max(size, 1)).bit_length() - 1)
@@ -62,9 +62,12 @@ class EliasFano:
         unary[ones] = 1
         high = np.packbits(unary)
         ranks = np.concatenate([[0], np.cumsum(_POPCOUNT[high], dtype=np.int64)]).astype(np.uint32)
-        last = int(parts[-1]) // 8 + 1 if size else 0
-        heads = np.searchsorted(parts, np.arange(last + 1) * 8).astype(np.uint32)
-        return size, shift, [low, high, ranks, (ones[::8] >> 3).astype(np.uint32), heads]
+        before = np.searchsorted(parts, np.arange((int(parts[-1]) + 1 if size else 0) + 1))
+        heads = before[::8]
+        steps = before - np.repeat(heads, 8)[:len(before)]
+        small = np.min_scalar_type(int(steps.max()))
+        return size, shift, [low, high, ranks, (ones[::8] >> 3).astype(np.uint32), heads.astype(np.uint32),
+                             steps.astype(small)]
 
     def at(self, index: np.ndarray) -> np.ndarray:
         """Elements at the given places."""
@@ -81,30 +84,33 @@ class EliasFano:
 
     def _low_bits(self, index: np.ndarray) -> np.ndarray:
         start = index * self.shift
-        first, word = start >> 3, np.zeros(len(index), np.int64)
-        for k in range((self.shift + 14) // 8 if self.shift else 0):
-            word |= self.low[first + k].astype(np.int64) << (8 * k)
-        return word >> (start & 7) & ((1 << self.shift) - 1)
-
-    def all(self) -> np.ndarray:
-        """All elements in order."""
-        index = np.arange(self.size)
-        value = (np.flatnonzero(np.unpackbits(self.high)) - index) << self.shift
-        return value | self._low_bits(index)
-
-    def successor(self, wanted: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """First places in [begin, end) whose element is at least ``wanted``, else ``end``."""
-        head = np.minimum(wanted >> (self.shift + 3), len(self.heads) - 1)
-        low = np.clip(self.heads[head], begin, end).astype(np.int64)
-        high = np.clip(self.heads[np.minimum(head + 1, len(self.heads) - 1)], begin, end).astype(np.int64)
-        open_ = np.flatnonzero(low < high)
+        word = self.low[start >> 3] >> (start & 7).astype(np.uint64)
+        return (word & np.uint64((1 << self.shift) - 1)).astype(np.int64)
+
+    def _before(self, part: np.ndarray) -> np.ndarray:
+        """How many elements have a smaller high part."""
+        return self.heads[part >> 3].astype(np.int64) + self.steps[part]
+
+    def successor(self, wanted: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First places in [begin, end) whose element is at least ``wanted``, else ``end``; whether it is equal.
+
+        Elements with the high part of ``wanted`` lie together, and few share one; only
+        their low bits are compared.
+        """
+        part = np.minimum(wanted >> self.shift, len(self.steps) - 2)
+        rest = wanted - (part << self.shift)
+        low = np.clip(self._before(part), begin, end)
+        last = np.clip(self._before(part + 1), begin, end)
+        high, open_ = last.copy(), np.flatnonzero(low < last)
         while len(open_):
             middle = (low[open_] + high[open_]) >> 1
-            less = self.at(middle) < wanted[open_]
+            less = self._low_bits(middle) < rest[open_]
             low[open_[less]] = middle[less] + 1
             high[open_[~less]] = middle[~less]
             open_ = open_[low[open_] < high[open_]]
-        return low
+        equal = low < last
+        equal[equal] = self._low_bits(low[equal]) == rest[equal]
+        return low, equal
 
 
 class NgramTrie:
@@ -147,27 +153,17 @@ class NgramTrie:
         size_w, shift_w, arrays_w = EliasFano.arrays(parents.astype(np.int64) * self.vocabulary + words)
         mapped = self._mapped([*codes, *arrays_p, *arrays_w])
         self.levels.append({
-            "size": len(words), "codes": mapped[:2], "pointers": EliasFano(size_p, shift_p, *mapped[2:7]),
-            "words": EliasFano(size_w, shift_w, *mapped[7:12])})
+            "size": len(words), "codes": mapped[:2], "pointers": EliasFano(size_p, shift_p, *mapped[2:8]),
+            "words": EliasFano(size_w, shift_w, *mapped[8:14])})
 
     def find(self, level: int, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Places of the given children in a level (from 1), or -1."""
         found = np.full(len(words), -1, np.int64)
-        rows = np.flatnonzero(parents >= 0)
-        store = self.levels[level]
+        rows, store = np.flatnonzero(parents >= 0), self.levels[level]
         if len(rows) and store["size"]:
             above = parents[rows]
-            if len(rows) * FEW >= store["size"]:
-                # for many look-ups, reading the level once costs less than searching it coded
-                wanted, held = above * self.vocabulary + words[rows], store["words"].all()
-                place = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
-                found[rows] = np.where(held[place] == wanted, place, -1)
-                return found
-            begin, end = store["pointers"].at(above), store["pointers"].at(above + 1)
-            wanted = above * self.vocabulary + words[rows]
-            place = store["words"].successor(wanted, begin, end)
-            hit = place < end
-            hit[hit] = store["words"].at(place[hit]) == wanted[hit]
+            place, hit = store["words"].successor(
+                above * self.vocabulary + words[rows], store["pointers"].at(above), store["pointers"].at(above + 1))
             found[rows[hit]] = place[hit]
         return found
 
