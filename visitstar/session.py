@@ -11,19 +11,20 @@ from pyspark.sql import SparkSession
 WAREHOUSE_CONF = "visitstar.warehouse.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "visitstar", driver_memory: str = "8g") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
+                  app_name: str = "visitstar", driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
-    Adaptive execution re-plans joins and coalesces or splits shuffle
-    partitions at run time; ANSI mode stays on, so conversions use ``try_cast``.
+    Master, shuffle partitions and memory stay as ``spark-submit`` or the cluster sets them,
+    unless they are given here.  Adaptive execution re-plans joins and coalesces or splits
+    shuffle partitions at run time; ANSI mode stays on, so conversions use ``try_cast``.
     Spark deletes a checkpoint once no plan refers to it.
     """
+    given = {"spark.master": master, "spark.sql.shuffle.partitions": shuffle_partitions,
+             "spark.driver.memory": driver_memory}
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
+        .config(map={name: str(value) for name, value in given.items() if value is not None})
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
