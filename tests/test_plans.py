@@ -2,6 +2,7 @@
 a map-side limit before the dedupe shuffle."""
 
 from tests.conftest import data
+from visitstar.operators import keys
 from visitstar.plans import jobs
 
 
@@ -65,3 +66,18 @@ def test_visa_reports_by_text_equal_the_star_join(spark):
         star = sorted(tuple(r) for r in reports.stay_length_by_visa_type(m.fact, m.visa).collect())
         rows = sorted(tuple(r) for r in reports.stay_length_by_visa_type_of_rows(m.fact_rows).collect())
         assert rows == star, scale
+
+
+def test_appends_read_only_row_groups_that_may_hold_their_keys(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keys, "RANGE_IDS", 100)
+    spark.range(0, 100_000, 1, 10).write.parquet(f"{scratch}/stored")
+    stored = spark.read.parquet(f"{scratch}/stored")
+    batch = spark.createDataFrame([(-5,), (20_050,), (20_199,), (99_999,), (None,)], "id long")
+    found = keys.possibly_stored(stored, batch, "id")
+    assert sorted(r.id for r in found.collect()) == [*range(20_000, 20_200), *range(99_900, 100_000)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "GreaterThanOrEqual(id,20000)" in pushed
+    monkeypatch.setattr(keys, "MOST_RANGES", 1)
+    assert keys.possibly_stored(stored, batch, "id").count() == 100_000
+    assert keys.possibly_stored(stored, batch.limit(0), "id").count() == 0

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.conftest import data
+from visitstar.operators import keys
 from visitstar.plans import warehouse as wh
 from visitstar.plans.loads import Warehouse
 from visitstar.sources.readers import SourceFolder, read_arrival_stream
@@ -78,7 +79,7 @@ def test_fact_stream_moves_a_record_and_repeats_a_batch(spark, scratch):
 
 
 def test_a_batch_reads_only_its_own_ranges_of_ids(spark, scratch, monkeypatch):
-    monkeypatch.setattr(fact_stream, "RANGE_IDS", 100)
+    monkeypatch.setattr(keys, "RANGE_IDS", 100)
     store = Warehouse(spark, os.path.join(scratch, "wh"))
     complete = wh.complete_records(SourceFolder(spark, data("sf0.001")).arrivals()).select(*FACT_REQUIRED)
     some = complete.orderBy("cicid").limit(60).withColumn("cicid", F.monotonically_increasing_id() % 60 + 1.0)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitstar.operators.cleaning import any_of
 from visitstar.session import cut_lineage
 
 # Keys per range; the number of ranges follows from the number of keys.
@@ -56,3 +57,28 @@ def assign_stable_ids(new_keys: DataFrame, stored: DataFrame | None, key: list[s
     unseen = candidates.join(stored.select(*key), key, "left_anti")
     top = stored.agg(F.max(id_col)).first()[0] or 0
     return number_in_order(unseen, key, id_col, int(top))
+
+
+# Whole-number keys in a range, and the most ranges that a filter lists one by one.
+RANGE_IDS = 1_000_000
+MOST_RANGES = 200
+
+
+def id_range(key: Column) -> Column:
+    """The number of the range that a whole-number key lies in."""
+    return F.floor(key / RANGE_IDS)
+
+
+def possibly_stored(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key lies in a range that the batch touches; others can't match it.
+
+    Keys are given out in the order of arrival, so a batch touches few ranges.  Parquet keeps
+    the least and largest key of every row group, and those outside the ranges are not read.
+    """
+    touched = sorted(row[0] for row in batch.select(id_range(F.col(key))).distinct().collect() if row[0] is not None)
+    starts = [r for r, before in zip(touched, [None, *touched], strict=False) if before is None or r - before > 1]
+    ends = [r for r, after in zip(touched, [*touched[1:], None], strict=False) if after is None or after - r > 1]
+    if len(starts) > MOST_RANGES:
+        starts, ends = starts[:1], ends[-1:]
+    return stored.where(any_of([F.col(key).between(a * RANGE_IDS, (b + 1) * RANGE_IDS - 1)
+                                for a, b in zip(starts, ends, strict=True)]))

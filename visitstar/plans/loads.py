@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from visitstar.operators.keys import possibly_stored
 from visitstar.operators.quality import DataQualityError, check_keys, require_valid
 from visitstar.plans import warehouse as wh
 from visitstar.plans.compaction import finish_compaction
@@ -175,6 +176,8 @@ def append_unseen(df: DataFrame, store: Warehouse, spec: TableSpec, key: list[st
         built = _validate(target, spec, key, unique)
     finish_compaction(store, spec)
     stored = store.read(spec.name)
+    if stored is not None and dict(stored.dtypes)[key[0]] in ("int", "bigint"):
+        stored = possibly_stored(stored, df, key[0])
     new = df if stored is None else df.join(stored.select(*key), key, "left_anti")
     new = new.select(*TABLE_COLUMNS[spec.name])
     if spec.partition_by:

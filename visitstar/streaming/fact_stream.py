@@ -15,12 +15,13 @@ the stored fact equals a batch load of the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visitstar.functions.numbers import floor_long
-from visitstar.operators.cleaning import any_of, first_per_key
+from visitstar.operators.cleaning import first_per_key
+from visitstar.operators.keys import id_range, possibly_stored
 from visitstar.plans import loads
 from visitstar.plans import warehouse as wh
 from visitstar.plans.compaction import finish_compaction
@@ -31,28 +32,16 @@ from visitstar.streaming.upsert import upsert_partitions
 
 # The records each micro-batch brought, one folder per batch.
 STREAMED = "streamed_arrivals"
-# Record ids in a range.
-RANGE_IDS = 1_000_000
-
 
 def id_ranges(batch: DataFrame) -> list[int | None]:
     """The ranges that a stored batch touches, read from the names of its parts."""
     return [row["id_range"] for row in batch.select("id_range").distinct().collect()]
 
 
-def in_ranges(column: str, ranges: list[int | None]) -> Column:
-    """Whether an id lies in one of some ranges; neighbouring ones are one condition."""
-    numbers = sorted(r for r in ranges if r is not None)
-    starts = [r for r in numbers if r - 1 not in numbers]
-    ends = [r for r in numbers if r + 1 not in numbers]
-    return any_of([F.col(column).between(a * RANGE_IDS, (b + 1) * RANGE_IDS - 1)
-                   for a, b in zip(starts, ends, strict=True)])
-
-
 def winning_records(batch: DataFrame, batch_id: int, store: Warehouse) -> DataFrame:
     """Store the batch's records and return those that come first of all records of their id so far."""
     spark, folder = store.spark, store.path(STREAMED)
-    (wh.kept_fact_records(batch).withColumn("id_range", F.floor(floor_long("cicid") / RANGE_IDS))
+    (wh.kept_fact_records(batch).withColumn("id_range", id_range(floor_long("cicid")))
      .hint("rebalance", "id_range").write.mode("overwrite").partitionBy("id_range").parquet(f"{folder}/batch={batch_id}"))
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ARRIVALS_SCHEMA if f.name in FACT_REQUIRED)
     records = spark.read.schema(f"{columns}, batch bigint, id_range bigint").parquet(folder)
@@ -75,8 +64,7 @@ def merge_fact_batch(batch: DataFrame, batch_id: int, store: Warehouse) -> None:
     stored = store.read(FACT.name)
     moved = None
     if stored is not None:
-        ranges = [row[0] for row in facts.select(F.floor(F.col("cic_id") / RANGE_IDS)).distinct().collect()]
-        moved = stored.where(in_ranges("cic_id", ranges)).select("cic_id", *FACT.partition_by).join(
+        moved = possibly_stored(stored, facts, "cic_id").select("cic_id", *FACT.partition_by).join(
             facts.select("cic_id"), "cic_id", "left_semi")
     upsert_partitions(facts, store.path(FACT.name), FACT.key, FACT.partition_by, moved)
 
