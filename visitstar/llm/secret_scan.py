@@ -15,6 +15,7 @@ never taken apart.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ ASSIGN_MIN, ACCESS_MIN, HEX_MIN = 6, 20, 24
 # Strings that may hold a random key: long, unbroken, with letters and digits.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+# Matches whose offsets are added up together.
+GATHERED = 256
 # Mean bits per character a window must reach, by character class.
 HEX_BITS = 3.0
 BASE64_BITS = 3.8
@@ -38,6 +41,11 @@ ALLOWED = (r"(?i)example|sample|placeholder|changeme|dummy|x{6,}|0{8,}|"
            r"^[0-9/_=+-]+$|/[A-Za-z]+/[A-Za-z]+/")
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _places(text: Column, pattern: str, group: int = 0) -> Column:
     """Matches as (start, end, group text): the pieces between them give the offsets."""
     pattern_col = F.lit(pattern)
@@ -57,8 +65,20 @@ def _places(text: Column, pattern: str, group: int = 0) -> Column:
             F.when(row["hit"].isNull(), state["found"])
             .otherwise(F.concat(state["found"], F.array(found))).alias("found"))
 
-    state = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("found"))
-    return F.aggregate(rows, state, step, lambda s: s["found"])
+    # every step copies what was found so far, so offsets are added up in blocks of matches
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0).cast("bigint"), lambda n, row: (
+            n + F.char_length(row["gap"]) + F.coalesce(F.char_length(row["hit"]), F.lit(0))).cast("bigint"))
+
+    def located(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0).cast("bigint")), lambda at, block: F.concat(
+            at, F.array(F.element_at(at, -1) + length(block))))
+        return _named(starts, lambda at: F.flatten(F.transform(blocks, lambda block, i: F.aggregate(
+            block, F.struct(F.get(at, i).alias("at"), empty.alias("found")), step, lambda s: s["found"]))))
+
+    return _named(rows, lambda r: _named(F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(r) - 1) / GATHERED).cast("int")),
+        lambda b: F.slice(r, b * GATHERED + 1, GATHERED)), located))
 
 
 def _spans(text: Column, kind: str, order: int, pattern: str, minimum: int, group: int = 0) -> Column:
@@ -157,7 +177,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         where(ASSIGN, _spans(text, "assign", 0, ASSIGN, ASSIGN_MIN, 1)).alias("assign"),
         where(r"AKIA[A-Z0-9]{16}", _spans(text, "access", 1, ACCESS, ACCESS_MIN)).alias("access"),
         where(r"[0-9a-f]{24}", _spans(text, "hex", 2, r"[0-9a-f]{24,}", HEX_MIN)).alias("hex"),
-        where(r"(?=[A-Za-z+/_=-]*[0-9])" + CANDIDATE, _random_strings(text)).alias("random"))
+        F.when(text.rlike("[0-9]"), where(CANDIDATE, _random_strings(text))).otherwise(none).alias("random"))
     base = F.array_sort(F.concat("assign", "access", "hex"))
     return found.withColumn("base", base).select(
         F.col("id").alias(id_col), F.size("assign").cast("long").alias("n_assign"),
