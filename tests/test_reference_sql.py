@@ -20,7 +20,7 @@ def _job(name):
 # compared on the smallest scale, every other query also on the copy of the
 # tables with extra NULLs, repeated rows and repeated keys.
 SLOW = {name for name in reference_names()
-        if name.startswith(("load_", "stream_", "replay_", "register_"))}
+        if name.startswith(("load_", "stream_", "replay_", "register_", "maintain_"))}
 CASES = [(n, "sf0.001") for n in reference_names()] + \
         [(n, "odd") for n in reference_names() if n not in SLOW]
 

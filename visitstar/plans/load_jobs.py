@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitstar.plans import audits, loads
 from visitstar.plans.compaction import compaction_report
 from visitstar.plans.loads import Warehouse
+from visitstar.plans.summary import read_summary, update_summary
 from visitstar.session import shared_folder
 from visitstar.sources import sas
 from visitstar.sources.readers import SourceFolder
@@ -127,6 +128,14 @@ def compact_stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return compaction_report(store, FACT)
 
 
+def maintain_visitor_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the fact in monthly batches and keep a stored summary of it current with each."""
+    store, sources = _fresh(spark), SourceFolder(spark, source_dir)
+    loads.load_port_dimension(sources, store)
+    loads.replay_months(sources.arrivals(), store, after_batch=update_summary)
+    return read_summary(store)
+
+
 def stage_arrival_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the arrival extract with its declared schema, partitioned by year and month."""
     target = shared_folder(spark, "staged_arrivals")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 from functools import reduce
@@ -350,8 +351,12 @@ def load_summary(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
 
 # --- replaying monthly batches ------------------------------------------------------
 
-def replay_months(arrivals: DataFrame, store: Warehouse, months: range = range(1, 13)) -> list[tuple]:
-    """Load the arrivals one extract month at a time and record what each batch adds."""
+def replay_months(arrivals: DataFrame, store: Warehouse, months: range = range(1, 13),
+                  after_batch: Callable[[Warehouse], object] | None = None) -> list[tuple]:
+    """Load the arrivals one extract month at a time and record what each batch adds.
+
+    ``after_batch`` is called with the warehouse after each month.
+    """
     out = []
     for month in months:
         # a plain range reaches the Parquet scan; NaN is above every number
@@ -360,6 +365,8 @@ def replay_months(arrivals: DataFrame, store: Warehouse, months: range = range(1
         dates = load_arrival_calendar(batch, store, allow_empty=True)
         fact = load_arrivals_fact(batch, store, allow_empty=True)
         out.append((month, fact.added_rows, fact.rows_skipped, visa.added_rows, dates.added_rows))
+        if after_batch:
+            after_batch(store)
     return out
 
 
