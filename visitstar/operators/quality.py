@@ -101,56 +101,75 @@ def key_check_report(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFram
         "passed", (F.col("rows") > 0) & (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0))
 
 
-def _cell_value(c, kind: str, approximate: bool):
-    """A cell as comparable text (or its 64-bit hash): NaN is one value, -0.0 equals 0.0."""
+# Whole numbers below this size are exact in a double.
+EXACT_WHOLE = float(1 << 53)
+
+
+def _exact_cell(c, kind: str) -> dict:
+    """A cell's value as (``block``, ``bits``) if it is a whole number, else as ``text``.
+
+    64 neighbouring numbers form a block and each has a bit in it.  NaN is one text.
+    """
+    number, text, whole = F.lit(None).cast("bigint"), c.cast("string"), F.lit(False)
+    if kind in ("tinyint", "smallint", "int", "bigint"):
+        number, text, whole = c.cast("bigint"), F.lit(None).cast("string"), c.isNotNull()
+    elif kind in ("double", "float"):
+        whole = (F.abs(c) < EXACT_WHOLE) & (c == F.floor(c))
+        number = F.when(whole, c).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(F.lit(63)).cast("int"))
+    return {"block": F.shiftright(number, 6), "text": F.when(~F.coalesce(whole, F.lit(False)), text),
+            "bits": F.coalesce(bit, F.lit(0).cast("bigint"))}
+
+
+def _hashed_cell(c, kind: str) -> dict:
+    """A cell's value as a 64-bit hash: NaN is one value, -0.0 equals 0.0."""
     if kind in ("double", "float"):
         c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-    return F.xxhash64(c) if approximate else c.cast("string")
+    return {"value": F.when(c.isNotNull(), F.xxhash64(c))}
 
 
 def profile_many(tables: dict[str, DataFrame], approximate: bool = False,
                  lg_k: int = 14) -> DataFrame:
     """Per table and column: type as read, rows, NULLs and distinct non-null values.
 
-    All tables are turned into one long form, a (table, column, value) row per
-    cell, so the whole profile is two aggregations whatever the number of
-    tables and columns, and the work spreads over (column, value) pairs.
-    Exact counts compare values by their text form (NaN is one value, text
-    exactly as stored); ``approximate`` counts 64-bit hashes with HLL sketches
-    (exact for few values, about 0.8% standard error at ``lg_k`` 14 beyond),
-    which merge map-side, so it needs a single small shuffle.
+    All tables are turned into one long form, a (column, value) row per cell, so the
+    whole profile is two aggregations whatever the number of tables and columns, and the
+    work spreads over (column, value) pairs.  Exact counts mark whole numbers in bitmaps
+    of 64 neighbours, so dense ids and codes shuffle up to 64 times fewer rows and
+    scattered ones no more than before; other values are compared by their text form (NaN
+    is one value, text exactly as stored).  ``approximate`` counts 64-bit hashes with HLL
+    sketches (exact for few values, about 0.8% standard error at ``lg_k`` 14 beyond), which
+    merge map-side, so it needs a single small shuffle.
     """
     spark = next(iter(tables.values())).sparkSession
-    longs, types = [], []
+    longs, columns = [], []
     for name, df in tables.items():
-        dtypes = dict(df.dtypes)
         cells = []
-        for c in df.columns:
+        for c, kind in df.dtypes:
             col = F.col(f"`{c}`")
-            value = _cell_value(col, dtypes[c], approximate)
-            cells.append(F.struct(F.lit(c).alias("column_name"),
-                                  F.when(col.isNotNull(), value).alias("value")))
-            types.append((name, c, dtypes[c]))
-        longs.append(df.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells))))
+            value = _hashed_cell(col, kind) if approximate else _exact_cell(col, kind)
+            cells.append(F.struct(F.lit(len(columns)).alias("column"), col.isNotNull().alias("present"),
+                                  *[part.alias(key) for key, part in value.items()]))
+            columns.append((len(columns), name, c, kind))
+        longs.append(df.select(F.inline(F.array(*cells))))
     cells = longs[0]
     for other in longs[1:]:
         cells = cells.unionByName(other)
+    counts = [F.count(F.lit(1)).alias("rows"), F.count_if("present").alias("filled")]
     if approximate:
-        per_col = cells.groupBy("table_name", "column_name").agg(
-            F.count("*").alias("rows"), F.count("value").alias("present"),
-            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)), F.lit(0)).alias("distinct"))
+        per_col = cells.groupBy("column").agg(
+            *counts, F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)), F.lit(0)).alias("distinct"))
     else:
-        per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("__n"))
-        per_col = per_value.groupBy("table_name", "column_name").agg(
-            F.sum("__n").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("__n"))), F.lit(0)).alias("present"),
-            F.count("value").alias("distinct"))
+        per_block = cells.groupBy("column", "block", "text").agg(*counts, F.bit_or("bits").alias("bits"))
+        per_col = per_block.groupBy("column").agg(
+            F.sum("rows").alias("rows"), F.sum("filled").alias("filled"),
+            F.sum(F.bit_count("bits") + F.when(F.col("text").isNotNull(), 1).otherwise(0)).alias("distinct"))
     # One row per column of the inputs: a list bounded by their schemas.
-    listed = spark.createDataFrame(types, "table_name string, column_name string, data_type string")
-    return F.broadcast(listed).join(per_col, ["table_name", "column_name"], "left").select(
+    listed = spark.createDataFrame(columns, "column int, table_name string, column_name string, data_type string")
+    return F.broadcast(listed).join(per_col, "column", "left").select(
         "table_name", "column_name", "data_type",
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.col("rows") - F.col("present"), F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce(F.col("rows") - F.col("filled"), F.lit(0)).cast("bigint").alias("nulls"),
         F.coalesce("distinct", F.lit(0)).alias("distinct"))
 
 
