@@ -7,17 +7,21 @@ job's plan, as a first load into an empty warehouse would store them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitstar.operators import codelists
-from visitstar.plans import audits, reports
+from visitstar.plans import audits, forecast, reports
 from visitstar.plans import warehouse as wh
 from visitstar.plans.model import ArrivalModel
-from visitstar.session import stored_copy
+from visitstar.session import cut_lineage, stored_copy
 from visitstar.sources.readers import SourceFolder
 from visitstar.sources.schemas import FACT_REQUIRED
 
+log = logging.getLogger(__name__)
+
 
 def _m(spark: SparkSession, source_dir: str) -> ArrivalModel:
     return ArrivalModel(spark, source_dir)
@@ -241,6 +245,13 @@ def audit_dropped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.audit_dropped_rows(SourceFolder(spark, source_dir))
 
 
+def forecast_port_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily visitors per port expected for the next four weeks, and for the last four as a test."""
+    result = cut_lineage(forecast.forecast_port_visitors(_m(spark, source_dir).fact_rows))
+    log.info("mean squared error of the last four weeks: %s", forecast.forecast_error(result))
+    return result
+
+
 # --- dimensions and code lists ------------------------------------------------------------
 
 def demographics_dimension_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
