@@ -192,7 +192,7 @@ def append_unseen(df: DataFrame, store: Warehouse, spec: TableSpec, key: list[st
     batch_rows = n_added if validate_whole is not None else built
     result = LoadResult(spec.name, batch_rows,
                         (rows_in - batch_rows) if rows_in is not None else 0,
-                        batch_rows - n_added, n_added, -1)
+                        batch_rows - n_added, n_added, n_added if stored is None else -1)
     log.info("load %s", asdict(result))
     return result
 
@@ -281,12 +281,14 @@ def load_port_dimension(sources: SourceFolder, store: Warehouse) -> LoadResult:
     return replace_table(wh.port_dimension(raw), store, PORT, rows_in=raw.count())
 
 
-def load_arrival_calendar(arrivals: DataFrame, store: Warehouse, allow_empty: bool = False) -> LoadResult:
+def load_arrival_calendar(arrivals: DataFrame, store: Warehouse, allow_empty: bool = False,
+                          rows_in: int | None = None) -> LoadResult:
     return append_unseen(wh.calendar_rows(arrivals), store, CALENDAR, ["arr_dt_cd"],
-                         rows_in=arrivals.count(), allow_empty=allow_empty)
+                         rows_in=arrivals.count() if rows_in is None else rows_in, allow_empty=allow_empty)
 
 
-def load_visa_dimension(arrivals: DataFrame, store: Warehouse, allow_empty: bool = False) -> LoadResult:
+def load_visa_dimension(arrivals: DataFrame, store: Warehouse, allow_empty: bool = False,
+                        rows_in: int | None = None) -> LoadResult:
     """Append the visa types not stored yet; the arrivals' types are gathered in one pass."""
     types = cut_lineage(wh.visa_types(arrivals))
     seen = types.count()
@@ -296,31 +298,36 @@ def load_visa_dimension(arrivals: DataFrame, store: Warehouse, allow_empty: bool
     result = append_unseen(new, store, VISA, ["visa_type"], validate_whole=whole,
                            allow_empty=allow_empty,
                            unique=[["visa_type"]])
-    return replace(result, rows_built=seen, rows_dropped=arrivals.count() - seen,
+    rows_in = arrivals.count() if rows_in is None else rows_in
+    return replace(result, rows_built=seen, rows_dropped=rows_in - seen,
                    rows_skipped=seen - result.added_rows)
 
 
-def load_arrivals_fact(arrivals: DataFrame, store: Warehouse, allow_empty: bool = False) -> LoadResult:
+def load_arrivals_fact(arrivals: DataFrame, store: Warehouse, allow_empty: bool = False,
+                       rows_in: int | None = None) -> LoadResult:
     visa = store.read(VISA.name)
     if visa is None:
         raise DataQualityError("lu_visa is not stored yet; load the visa dimension before the fact")
     facts = wh.arrival_facts(arrivals, visa)
-    return append_unseen(facts, store, FACT, ["cic_id"], rows_in=arrivals.count(),
+    return append_unseen(facts, store, FACT, ["cic_id"], rows_in=arrivals.count() if rows_in is None else rows_in,
                          allow_empty=allow_empty)
 
 
 def load_all(sources: SourceFolder, store: Warehouse) -> list[LoadResult]:
     """Load the seven tables in order: dimensions first, the visa dimension
-    before the fact.  Stored row counts are read back after the run."""
+    before the fact.  The arrivals are counted once for all loads, and stored rows are
+    counted as they are written or, where a table held rows before, read back after the run."""
     arrivals = sources.arrivals()
+    rows_in = arrivals.count()
     results = [
         *load_side_dimensions(sources, store),
-        load_arrival_calendar(arrivals, store),
-        load_visa_dimension(arrivals, store),
-        load_arrivals_fact(arrivals, store),
+        load_arrival_calendar(arrivals, store, rows_in=rows_in),
+        load_visa_dimension(arrivals, store, rows_in=rows_in),
+        load_arrivals_fact(arrivals, store, rows_in=rows_in),
     ]
     for r in results:
-        r.stored_rows = store.stored_rows(r.table_name)
+        if r.stored_rows < 0:
+            r.stored_rows = store.stored_rows(r.table_name)
     append_load_log(store, results)
     return results
 
@@ -361,9 +368,10 @@ def replay_months(arrivals: DataFrame, store: Warehouse, months: range = range(1
     for month in months:
         # a plain range reaches the Parquet scan; NaN is above every number
         batch = arrivals.filter((F.col("i94mon") >= float(month)) & (F.col("i94mon") < float(month + 1)))
-        visa = load_visa_dimension(batch, store, allow_empty=True)
-        dates = load_arrival_calendar(batch, store, allow_empty=True)
-        fact = load_arrivals_fact(batch, store, allow_empty=True)
+        rows_in = batch.count()
+        visa = load_visa_dimension(batch, store, allow_empty=True, rows_in=rows_in)
+        dates = load_arrival_calendar(batch, store, allow_empty=True, rows_in=rows_in)
+        fact = load_arrivals_fact(batch, store, allow_empty=True, rows_in=rows_in)
         out.append((month, fact.added_rows, fact.rows_skipped, visa.added_rows, dates.added_rows))
         if after_batch:
             after_batch(store)
