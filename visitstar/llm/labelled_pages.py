@@ -68,4 +68,13 @@ so we walked fast until the sun came up over the pier.</p></div>
 <p>Losses differ by valley, and a full count will take weeks.</p></article>
 <div class="respond"><form><p>Leave a reply. Your address stays private.</p></form></div>
 <div class="footer-links"><a href="/h">Help</a></div></body></html>""",
+    """<html><body><nav><ul><li><a href="/c">Culture</a></li><li><a href="/r">Recipes</a></li></ul></nav>
+<article data-main><h1>Who owns a recipe?</h1><p>Copyright covers the words, not the cookies.</p>
+<p>A baker may subscribe to a newsletter, bake what it describes and sell the result.</p><p>All rights reserved, says the cover.</p>
+<p>A judge saw it otherwise.</p><p>Copyright ended long ago.</p></article><div class="ad">Advertisement: flour by the sack.</div>
+<footer>&copy; Kitchen Review. All rights reserved.</footer></body></html>""",
+    """<html><body><div><a href="/">Front page</a> | <a href="/old">Older entries</a></div>
+<div data-main>The well behind the mill was dug by hand, and it took two men a whole summer to reach water.<br><br>
+It never ran dry.</div><div data-main>In the autumn of the flood the water rose to the rim, and the miller's family
+carried sacks of grain up to the loft by candle light.</div><div>Made with a text editor</div></body></html>""",
 ]

@@ -30,6 +30,13 @@ IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script st
 # Tags that an opening tag closes when they are still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}}
+# Controls that are often left open, and tags that never stand in one and so end it.
+CONTROLS = frozenset("button select option".split())
+OUTSIDE_CONTROLS = frozenset("address article aside blockquote dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header "
+                             "main nav ol p pre section table ul".split())
+# Elements that hold articles as well as anything else; only their names tell something.
+NEUTRAL = frozenset("html body div section center".split())
+_TAG_START = re.compile(r"<[A-Za-z/]")
 _TOKEN = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
@@ -58,7 +65,7 @@ class PageReader(HTMLParser):
         if text:
             outer = [x for x in self._open if x[0] not in INLINE]
             names = tuple(name for _, own, _ in outer for name in own)
-            self.blocks.append(Block(text, self._linked, names, outer[-1][0] if outer else "",
+            self.blocks.append(Block(text, self._linked, names, outer[-1][0] if outer and outer[-1][0] not in NEUTRAL else "",
                                      outer[-1][2] if outer else False))
         self._parts.clear()
         self._linked = 0
@@ -73,9 +80,17 @@ class PageReader(HTMLParser):
         if self._open and self._open[-1][0] == "head":
             self._close_to(len(self._open) - 1)
 
+    def _end_controls(self) -> None:
+        for depth, (tag, _, _) in enumerate(self._open):
+            if tag in CONTROLS:
+                self._close_to(depth)
+                break
+
     def handle_starttag(self, tag, attrs):
         if tag not in IN_HEAD:
             self._end_head()
+        if self._skipped and tag in OUTSIDE_CONTROLS:
+            self._end_controls()
         if tag in VOID:
             if tag in ("br", "img"):
                 self._parts.append(" ")
@@ -92,7 +107,7 @@ class PageReader(HTMLParser):
                 elif name not in INLINE:
                     break
         main = self._open[-1][2] if self._open else False
-        names = [f"tag={tag}"]
+        names = [] if tag in NEUTRAL else [f"tag={tag}"]
         for key, value in attrs:
             if key in ("class", "id", "role"):
                 names += [f"name={token}" for token in _TOKEN.findall((value or "").lower())]
@@ -120,11 +135,15 @@ class PageReader(HTMLParser):
 
 
 def read_blocks(html: str | None) -> list[Block]:
-    """Leaf blocks of a page in page order; an empty or NULL page has none."""
+    """Leaf blocks of a page in page order; an empty or NULL page has none.
+
+    A tag that the page's end cuts off is no text, as in browsers.
+    """
     if not html:
         return []
+    cut = _TAG_START.search(html, html.rfind(">") + 1)
     reader = PageReader()
-    reader.feed(html)
+    reader.feed(html[:cut.start()] if cut else html)
     reader.close()
     reader._end_block()
     return reader.blocks
@@ -181,10 +200,20 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return (np.log(np.exp(x - top).sum(axis=axis, keepdims=True)) + top).squeeze(axis)
 
 
+def without_names(chain: list[Block], all_blocks: bool) -> list[Block]:
+    """The chain as of a site that marks its article, or any part, by neither tags nor names."""
+    return [Block(b.text, b.linked, (), b.leaf, b.main) if b.main or all_blocks else b for b in chain]
+
+
 def train_model(pages: list[str] = PAGES, rounds: int = 150, rate: float = 0.3,
                 penalty: float = 0.01) -> ChainModel:
-    """Fit the field to labelled pages by regularised maximum likelihood."""
+    """Fit the field to labelled pages by regularised maximum likelihood.
+
+    Each page counts three times: as it is, with its article in plain elements, and with
+    all text in plain elements, so that pages without telling names are read by their text.
+    """
     chains = [read_blocks(page) for page in pages]
+    chains += [without_names(chain, all_blocks) for chain in chains for all_blocks in (False, True)]
     names = sorted({name for chain in chains for block in chain for name in block_features(block)})
     index = {name: i for i, name in enumerate(names)}
     data = [([[index[n] for n in block_features(b)] for b in chain], [int(b.main) for b in chain])
