@@ -106,19 +106,26 @@ EXACT_WHOLE = float(1 << 53)
 
 
 def _exact_cell(c, kind: str) -> dict:
-    """A cell's value as (``block``, ``bits``) if it is a whole number, else as ``text``.
+    """A cell's value in the one of three columns that fits its type."""
+    own = "whole" if kind in ("tinyint", "smallint", "int", "bigint") else \
+        "number" if kind in ("double", "float") else "text"
+    types = {"whole": "bigint", "number": "double", "text": "string"}
+    return {name: (c if name == own else F.lit(None)).cast(type_) for name, type_ in types.items()}
+
+
+def _in_blocks(cells: DataFrame) -> DataFrame:
+    """Values as (``block``, ``bits``) if they are whole numbers, else as ``text``.
 
     64 neighbouring numbers form a block and each has a bit in it.  NaN is one text.
     """
-    number, text, whole = F.lit(None).cast("bigint"), c.cast("string"), F.lit(False)
-    if kind in ("tinyint", "smallint", "int", "bigint"):
-        number, text, whole = c.cast("bigint"), F.lit(None).cast("string"), c.isNotNull()
-    elif kind in ("double", "float"):
-        whole = (F.abs(c) < EXACT_WHOLE) & (c == F.floor(c))
-        number = F.when(whole, c).cast("bigint")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(F.lit(63)).cast("int"))
-    return {"block": F.shiftright(number, 6), "text": F.when(~F.coalesce(whole, F.lit(False)), text),
-            "bits": F.coalesce(bit, F.lit(0).cast("bigint"))}
+    number = F.col("number")
+    exact = (F.abs(number) < EXACT_WHOLE) & (number == F.floor(number))
+    whole = F.coalesce("whole", F.when(exact, F.floor(number)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("whole").bitwiseAND(F.lit(63)).cast("int"))
+    return cells.select("column", "present", whole.alias("whole"), F.coalesce(
+        "text", F.when(~exact, number.cast("string"))).alias("text")).select(
+        "column", "present", F.shiftright("whole", 6).alias("block"), "text",
+        F.coalesce(bit, F.lit(0).cast("bigint")).alias("bits"))
 
 
 def _hashed_cell(c, kind: str) -> dict:
@@ -160,7 +167,7 @@ def profile_many(tables: dict[str, DataFrame], approximate: bool = False,
         per_col = cells.groupBy("column").agg(
             *counts, F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)), F.lit(0)).alias("distinct"))
     else:
-        per_block = cells.groupBy("column", "block", "text").agg(*counts, F.bit_or("bits").alias("bits"))
+        per_block = _in_blocks(cells).groupBy("column", "block", "text").agg(*counts, F.bit_or("bits").alias("bits"))
         per_col = per_block.groupBy("column").agg(
             F.sum("rows").alias("rows"), F.sum("filled").alias("filled"),
             F.sum(F.bit_count("bits") + F.when(F.col("text").isNotNull(), 1).otherwise(0)).alias("distinct"))
