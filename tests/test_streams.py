@@ -92,3 +92,12 @@ def test_a_batch_reads_only_its_own_ranges_of_ids(spark, scratch, monkeypatch):
     plan = records._jdf.queryExecution().executedPlan().toString()
     assert "id_range" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert fact_stream.id_ranges(spark.read.parquet(f"{store.path(fact_stream.STREAMED)}/batch=4")) == [3]
+
+
+def test_a_stream_writes_one_file_per_day(spark, scratch):
+    incoming, target = os.path.join(scratch, "incoming"), os.path.join(scratch, "traffic")
+    _split_into_files(spark, incoming, 2)
+    stream = read_arrival_stream(spark, incoming, max_files_per_trigger=1)
+    start_daily_port_traffic(stream, target, os.path.join(scratch, "ckpt")).awaitTermination()
+    files = spark.read.parquet(target).select("arr_date", F.input_file_name().alias("file")).distinct()
+    assert files.count() == files.select("arr_date").distinct().count() > 100

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from visitstar.session import cut_lineage
 
+# Rows of one partition that a task writes, about.
+ROWS_PER_FILE = 1_000_000
+
 
 def path_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -21,6 +24,16 @@ def path_exists(spark, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def dealt_to_partitions(rows: DataFrame, key: list[str], partition_by: list[str]) -> DataFrame:
+    """Bring the rows of a partition together, so that it gets few files; a large one is dealt to several tasks.
+
+    The session of a stream plans without adaptive execution and ignores a rebalance hint.
+    ``rows`` are read twice.
+    """
+    largest = rows.groupBy(*partition_by).count().agg(F.max("count")).first()[0] or 0
+    return rows.repartition(*partition_by, F.pmod(F.hash(*key), F.lit(largest // ROWS_PER_FILE + 1)))
+
+
 def upsert_partitions(batch: DataFrame, target: str, key: list[str], partition_by: list[str],
                       moved_from: DataFrame | None = None) -> None:
     """Write ``batch`` into ``target``, replacing stored rows with the same key.
@@ -31,10 +44,12 @@ def upsert_partitions(batch: DataFrame, target: str, key: list[str], partition_b
     """
     spark = batch.sparkSession
     columns = batch.columns
+    # a batch may be the result of a whole aggregation, and is read several times
+    batch = cut_lineage(batch)
     if batch.isEmpty():
         return
     if not path_exists(spark, target):
-        (batch.hint("rebalance", *partition_by).write.mode("overwrite")
+        (dealt_to_partitions(batch, key, partition_by).write.mode("overwrite")
          .partitionBy(*partition_by).parquet(target))
         return
     stored = spark.read.parquet(target).select(*columns)
@@ -49,7 +64,7 @@ def upsert_partitions(batch: DataFrame, target: str, key: list[str], partition_b
     merged = cut_lineage(kept.unionByName(batch))
     # found before the write, which replaces the files that the touched rows are read from
     emptied = _emptied(touched.toDF(*partition_by), merged, partition_by) if moved_from is not None else []
-    (merged.hint("rebalance", *partition_by).write.mode("overwrite")
+    (dealt_to_partitions(merged, key, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target))
     empty_partitions(emptied, merged, target, partition_by)
 
