@@ -81,3 +81,17 @@ def test_appends_read_only_row_groups_that_may_hold_their_keys(spark, scratch, m
     monkeypatch.setattr(keys, "MOST_RANGES", 1)
     assert keys.possibly_stored(stored, batch, "id").count() == 100_000
     assert keys.possibly_stored(stored, batch.limit(0), "id").count() == 0
+
+
+def test_reports_sort_only_columns_that_can_change_them(spark):
+    from visitstar.plans import warehouse as wh
+    from visitstar.sources.readers import SourceFolder
+    plan = _plan(jobs.birth_year_age_mismatch(spark, data("sf0.001")))
+    assert "admnum" not in plan and "dtadfile" not in plan
+    # made-up versions of one record that tie in the fact's columns
+    row = wh.complete_records(SourceFolder(spark, data("sf0.001")).arrivals()).first().asDict()
+    ties = [row | {"i94yr": yr, "i94cit": cit, "i94visa": visa, "dtaddto": until} for yr, cit, visa, until in
+            [(2016.0, 5.0, 1.0, "01012016"), (2015.0, 9.0, 3.0, "02012016"), (2015.0, 9.0, 2.0, "03012016")]]
+    rows = spark.createDataFrame(ties, SourceFolder(spark, data("sf0.001")).arrivals().schema)
+    for column in ("i94yr", "i94cit", "i94visa", "dtaddto"):
+        assert wh.kept_arrivals(rows, [column]).first()[column] == wh.kept_arrivals(rows).first()[column]
