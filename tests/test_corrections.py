@@ -87,3 +87,12 @@ def test_a_withdrawn_month_and_rows_of_other_months(spark, scratch):
     apply_delivery(may.limit(0), store, months=[(2016, 4)])
     assert fact_rows(store) == expected_rows(spark, may, f"{scratch}/plain")
     assert wh.FACT_COLUMNS == store.read(FACT.name).columns
+
+
+def test_a_first_delivery_is_not_compared_with_anything(spark, scratch, monkeypatch):
+    stored, cut = [], corrections.cut_lineage
+    monkeypatch.setattr(corrections, "cut_lineage", lambda rows: stored.append(rows) or cut(rows))
+    changes = apply_delivery(first_delivery(spark)[0], Warehouse(spark, scratch))
+    assert {r["change"] for r in changes.collect()} == {"added"}
+    # the complete records and the fact rows
+    assert len(stored) == 2

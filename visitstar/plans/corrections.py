@@ -55,18 +55,23 @@ def _prepared(store: Warehouse, spec: TableSpec, rows: DataFrame, touched: DataF
     return copy
 
 
-def _fact_changes(records: DataFrame, ids: DataFrame, store: Warehouse) -> DataFrame:
-    """(cic_id, old, new): stored and newly built fact rows of some record ids, where they differ."""
+def _fact_changes(records: DataFrame, ids: DataFrame | None, store: Warehouse) -> DataFrame:
+    """(cic_id, old, new): stored and newly built fact rows of some record ids, where they differ.
+
+    Without ids no fact is stored yet, and every row is new.
+    """
     kept = first_per_key(records, ["cicid"], FACT_REQUIRED[1:])
     facts = cut_lineage(wh.attach_visa_ids(wh.fact_columns(kept), store.read(VISA.name)))
     check = check_keys(facts, FACT.key, FACT.name)
     if check.rows and not check.passed:
         raise DataQualityError(f"{FACT.name}: {check}; nothing written")
+    new = facts.select("cic_id", F.struct(*wh.FACT_COLUMNS).alias("new"))
+    if ids is None:
+        return new.select("cic_id", F.lit(None).cast(new.schema["new"].dataType).alias("old"), "new")
     stored = store.read(FACT.name)
     stored = facts.limit(0) if stored is None else stored.join(
         ids.select(floor_long("cicid").alias("cic_id")), "cic_id", "left_semi")
     old = stored.select("cic_id", F.struct(*wh.FACT_COLUMNS).alias("old"))
-    new = facts.select("cic_id", F.struct(*wh.FACT_COLUMNS).alias("new"))
     return cut_lineage(old.join(new, "cic_id", "full").where(~F.col("old").eqNullSafe(F.col("new"))))
 
 
@@ -96,9 +101,12 @@ def apply_delivery(arrivals: DataFrame, store: Warehouse, months: list[Month] |
     loads.load_visa_dimension(arrivals, store, allow_empty=True)
     new = cut_lineage(wh.complete_records(arrivals.select(*loads.TABLE_COLUMNS[DELIVERED.name])))
     stored = store.read(DELIVERED.name)
-    stored = new.limit(0) if stored is None else stored
-    ids = cut_lineage(stored.where(covered).select("cicid").unionByName(new.select("cicid")).distinct())
-    records = stored.where(~covered).join(ids, "cicid", "left_semi").unionByName(new).select(*FACT_REQUIRED)
+    if stored is None and store.read(FACT.name) is None:
+        ids, records = None, new.select(*FACT_REQUIRED)
+    else:
+        stored = new.limit(0) if stored is None else stored
+        ids = cut_lineage(stored.where(covered).select("cicid").unionByName(new.select("cicid")).distinct())
+        records = stored.where(~covered).join(ids, "cicid", "left_semi").unionByName(new).select(*FACT_REQUIRED)
     changes = _fact_changes(records, ids, store)
 
     replaced = store.spark.createDataFrame(months, "extract_year int, extract_month int")
