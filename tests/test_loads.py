@@ -139,3 +139,17 @@ def test_load_log_keeps_every_run(spark, scratch):
     assert (visa_second["added_rows"], visa_second["rows_skipped"]) == (0, visa_first["added_rows"])
     assert visa_second["rows_dropped"] == visa_first["rows_dropped"] > 0
     assert visa_second["stored_rows"] == log[(1, VISA.name)]["stored_rows"]
+
+
+def test_a_monthly_batch_reads_its_own_month_only(spark, scratch, monkeypatch):
+    plans, load = [], loads.load_arrivals_fact
+
+    def noted(batch, *args, **kwargs):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        return load(batch, *args, **kwargs)
+
+    monkeypatch.setattr(loads, "load_arrivals_fact", noted)
+    arrivals = SourceFolder(spark, data("sf0.001")).arrivals()
+    loads.replay_months(arrivals, Warehouse(spark, scratch), range(4, 6))
+    for month, plan in zip((4, 5), plans, strict=True):
+        assert "(month#" in plan.split("PartitionFilters: [")[1] and f" = {month})" in plan

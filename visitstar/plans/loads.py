@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from visitstar.functions.numbers import floor_int
 from visitstar.operators.keys import possibly_stored
 from visitstar.operators.quality import DataQualityError, check_keys, require_valid
 from visitstar.plans import warehouse as wh
 from visitstar.plans.compaction import finish_compaction
 from visitstar.plans.versions import current_version, next_version, publish
-from visitstar.session import cut_lineage
+from visitstar.session import cut_lineage, shared_folder
 from visitstar.sources.readers import SourceFolder
 from visitstar.sources.schemas import (CALENDAR, COUNTRY, DELIVERED, DEMOGRAPHICS, FACT, FACT_REQUIRED,
                                        PORT, TRAVEL_MODE, VISA, TableSpec)
@@ -362,12 +363,16 @@ def replay_months(arrivals: DataFrame, store: Warehouse, months: range = range(1
                   after_batch: Callable[[Warehouse], object] | None = None) -> list[tuple]:
     """Load the arrivals one extract month at a time and record what each batch adds.
 
+    The columns that the loads need are stored by month first, so that a batch reads its own rows only.
     ``after_batch`` is called with the warehouse after each month.
     """
     out = []
+    rows = arrivals.select(*FACT_REQUIRED, floor_int("i94mon").alias("month")).where(F.col("month").isin(list(months)))
+    folder = shared_folder(store.spark, "monthly-batches")
+    rows.hint("rebalance", "month").write.partitionBy("month").parquet(folder)
+    stored = store.spark.read.schema(rows.schema).parquet(folder)
     for month in months:
-        # a plain range reaches the Parquet scan; NaN is above every number
-        batch = arrivals.filter((F.col("i94mon") >= float(month)) & (F.col("i94mon") < float(month + 1)))
+        batch = stored.where(F.col("month") == month)
         rows_in = batch.count()
         visa = load_visa_dimension(batch, store, allow_empty=True, rows_in=rows_in)
         dates = load_arrival_calendar(batch, store, allow_empty=True, rows_in=rows_in)
@@ -387,7 +392,6 @@ def stage_frame(df: DataFrame, target: str) -> DataFrame:
     replaced (dynamic partition overwrite), so staging the same files twice
     equals staging them once and other months stay untouched.
     """
-    from visitstar.functions.numbers import floor_int
     staged = df.withColumns({"year": floor_int("i94yr"), "month": floor_int("i94mon")})
     (staged.hint("rebalance", "year", "month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(target))
