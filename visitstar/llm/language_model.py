@@ -1,9 +1,9 @@
 """Train an n-gram language model on a corpus and score its documents.
 
 Documents are cut into blocks of bounded size.  Each block asks for the corpus
-counts of its own n-grams only; the requests are dealt to shards by n-gram, so a
-frequent context is spread over all shards, and every shard adds up the counts it
-is asked for and answers.  With the answers a block builds its part of the model as
+counts of its own n-grams only, one length after the other; the requests are dealt to
+shards by n-gram, so a frequent context is spread over all shards, and every shard adds
+up the counts it is asked for and answers.  With the answers a block builds its part of the model as
 an Elias-Fano coded trie and scores its documents there.  Memory is bounded by the
 block size, and the work grows with the corpus.
 
@@ -23,27 +23,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitstar.llm.ngram_trie import NgramTrie
-from visitstar.llm.words import WordHashes, plain_words, sliced, text_bytes, window_hashes
-from visitstar.session import shared_folder
+from visitstar.llm.words import ColumnWords, Powers, WordHashes, sliced, window_hashes
+from visitstar.session import brief_shuffles, shared_folder
 
 ORDER = 3
 # Weight "a" of the shorter context, in counts.
 PRIOR_COUNTS = 100.0
 BLOCK_BYTES = 4 << 20
+# Bytes of text hashed at once.
+SLICE_BYTES = 1 << 20
 # Added to every count of the unigram model.
 LEAST_COUNT = 0.1
 
 # Marks around each text; no word equals them, as words hold no white space.
-START, END = b" start", b" end"
+START, END = WordHashes().of([b" start", b" end"])
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit numbers with equal-valued bytes side by side, which compresses well."""
-    return np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Whole numbers from 0 with equal-valued bytes side by side, which compresses well.
+
+    The first byte says how many bytes each number has.
+    """
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    parts = np.ascontiguousarray(values.astype(np.int64)).view(np.uint8).reshape(-1, 8)[:, :width]
+    return bytes([width]) + parts.T.tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+    parts = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((parts.shape[1], 8), np.uint8)
+    values[:, :data[0]] = parts.T
+    return values.view(np.int64).ravel()
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
@@ -88,35 +98,45 @@ def _shard_ends(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.cumsum(np.bincount(shard.astype(np.int64), minlength=shards))
 
 
+def _marked_words(texts: pa.Array, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased words of all texts, each between two marks, and each text's number of them."""
+    found = ColumnWords(texts)
+    lengths = np.diff(found.bounds) + 2
+    ends = np.cumsum(lengths)
+    words, real = np.empty(int(lengths.sum()), np.uint64), np.ones(int(lengths.sum()), bool)
+    words[ends - lengths], words[ends - 1] = START, END
+    real[ends - lengths] = real[ends - 1] = False
+    words[real] = found.hashes(powers, lower=True)
+    return words, lengths
+
+
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, number = WordHashes(), TaskContext.get().partitionId() << 32
-        waiting: list[tuple[pa.RecordBatch, int]] = []
+        powers, number = Powers(), TaskContext.get().partitionId() << 32
+        waiting: list[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]] = []
+        held_bytes = 0
 
         def flush() -> pa.RecordBatch:
             nonlocal number
-            parts, lengths = [], []
-            for batch, _ in waiting:
-                for text in batch.column("text").to_pylist():
-                    words = [START, *plain_words(text_bytes(text)), END]
-                    parts.append(hashes.of(words))
-                    lengths.append(len(words))
-            vocabulary, words = np.unique(np.concatenate(parts), return_inverse=True)
-            ids = pa.concat_arrays([b.column("id") for b, _ in waiting])
-            held = pa.concat_arrays([b.column("held_out") for b, _ in waiting])
+            ids, held, words, lengths = zip(*waiting, strict=True)
             waiting.clear()
+            vocabulary, words = np.unique(np.concatenate(words), return_inverse=True)
+            ids, held = pa.concat_arrays(ids), pa.concat_arrays(held)
             number += 1
             return pa.RecordBatch.from_arrays([
                 pa.array([number], pa.int64()), pa.ListArray.from_arrays([0, len(ids)], ids),
-                pa.ListArray.from_arrays([0, len(held)], held), pa.array([pack(np.array(lengths))], pa.binary()),
-                pa.array([vocabulary.tobytes()], pa.binary()), pa.array([pack(words)], pa.binary()),
+                pa.ListArray.from_arrays([0, len(held)], held), pa.array([pack(np.concatenate(lengths))], pa.binary()),
+                pa.array([pack_keys(vocabulary)], pa.binary()), pa.array([pack(words)], pa.binary()),
             ], names=["block", "ids", "held_out", "lengths", "vocabulary", "words"])
 
         for batch in sliced(batches, "text", block_bytes):
             size = batch.column("text").nbytes
-            if waiting and sum(n for _, n in waiting) + size > block_bytes:
+            if waiting and held_bytes + size > block_bytes:
                 yield flush()
-            waiting.append((batch, size))
+                held_bytes = 0
+            held_bytes += size
+            for part in sliced([batch], "text", SLICE_BYTES):
+                waiting.append((part.column("id"), part.column("held_out"), *_marked_words(part.column("text"), powers)))
         if waiting:
             yield flush()
 
@@ -127,49 +147,44 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 def _read_block(row: dict) -> Block:
     held = np.array(row["held_out"], bool)
-    return Block(np.frombuffer(row["vocabulary"], np.uint64), unpack(row["words"]),
+    return Block(unpack_keys(row["vocabulary"]), unpack(row["words"]),
                  unpack(row["lengths"]), ~held)
 
 
-def _asked_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """Corpus counts of every block's n-grams, one row per block, order and shard."""
+def _asked_counts(blocks: DataFrame, n: int, shards: int) -> DataFrame:
+    """Corpus counts of every block's n-grams of ``n`` words, one row per block and shard."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place in range(batch.num_rows):
                 row = batch.slice(place, 1).to_pylist()[0]
-                block = _read_block(row)
-                for n in range(1, order + 1):
-                    keys, _, counts, _ = block.grams(n)
-                    ends = _shard_ends(keys, shards)
-                    keys, counts = np.split(keys, ends[:-1]), np.split(counts, ends[:-1])
-                    used = [s for s in range(shards) if len(keys[s])]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(used, pa.int64()), pa.array([row["block"]] * len(used), pa.int64()),
-                        pa.array([n] * len(used), pa.int32()),
-                        pa.array([pack_keys(keys[s]) for s in used], pa.binary()),
-                        pa.array([pack(counts[s]) for s in used], pa.binary()),
-                    ], names=["shard", "block", "n", "keys", "counts"])
-
-    marks = window_hashes(WordHashes().of([START]), 1) ^ np.uint64(1)
+                keys, _, counts, _ = _read_block(row).grams(n)
+                ends = _shard_ends(keys, shards)
+                keys, counts = np.split(keys, ends[:-1]), np.split(counts, ends[:-1])
+                used = [s for s in range(shards) if len(keys[s])]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(used, pa.int64()), pa.array([row["block"]] * len(used), pa.int64()),
+                    pa.array([pack_keys(keys[s]) for s in used], pa.binary()),
+                    pa.array([pack(counts[s]) for s in used], pa.binary()),
+                ], names=["shard", "block", "keys", "counts"])
+
+    start = window_hashes(np.array([START]), 1) ^ np.uint64(1)
 
     def answer(table: pa.Table) -> pa.Table:
         keys = [unpack_keys(k) for k in table["keys"].to_pylist()]
         unique, inverse = np.unique(np.concatenate(keys), return_inverse=True)
         asked = np.concatenate([unpack(c) for c in table["counts"].to_pylist()])
         total = np.bincount(inverse, asked, len(unique)).astype(np.int64)
-        # the distinct words and all tokens of the training texts, noted once per shard
-        single = np.repeat(table["n"].to_numpy() == 1, [len(k) for k in keys])
-        words = np.unique(inverse[single])
-        words = words[(total[words] > 0) & (unique[words] != marks[0])]
+        # the distinct n-grams and all places of the training texts, noted once per shard
+        seen = total[(total > 0) & (unique != start[0])]
         answers = np.split(total[inverse], np.cumsum([len(k) for k in keys])[:-1])
         once = np.zeros(len(keys), np.int64)
         once[0] = 1
         return pa.table({
-            "block": table["block"], "n": table["n"], "shard": table["shard"],
+            "block": table["block"], "n": pa.array(np.full(len(keys), n, np.int32)), "shard": table["shard"],
             "counts": pa.array([pack(a) for a in answers], pa.binary()),
-            "types": pa.array(once * len(words)), "tokens": pa.array(once * int(total[words].sum()))})
+            "types": pa.array(once * len(seen)), "tokens": pa.array(once * int(seen.sum()))})
 
-    return blocks.mapInArrow(ask, "shard long, block long, n int, keys binary, counts binary").groupBy(
+    return blocks.drop("ids").mapInArrow(ask, "shard long, block long, keys binary, counts binary").groupBy(
         "shard").applyInArrow(answer, "block long, n int, shard long, counts binary, types long, tokens long")
 
 
@@ -218,10 +233,14 @@ def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col:
     _blocks(source, block_bytes).write.parquet(f"{folder}/blocks")
     # a block is one large row: read few of them per task
     blocks = spark.read.parquet(f"{folder}/blocks")
-    shards = max(1, 2 * blocks.count())
-    _asked_counts(blocks, order, shards).write.parquet(f"{folder}/counts")
-    answers = spark.read.parquet(f"{folder}/counts")
-    types, tokens = answers.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    shards = max(1, blocks.count())
+    # one length at a time: its requests are deleted before the next are made
+    with brief_shuffles(spark):
+        for n in range(1, order + 1):
+            _asked_counts(blocks, n, shards).write.mode("append").parquet(f"{folder}/counts")
+        answers = spark.read.parquet(f"{folder}/counts")
+        types, tokens = answers.where("n = 1").agg(
+            F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]

@@ -54,7 +54,9 @@ class EliasFano:
         values = values.astype(np.int64)
         size, top = len(values), int(values[-1]) + 1 if len(values) else 1
         shift = max(0, (top // max(size, 1)).bit_length() - 1)
-        bits = (values[:, None] >> np.arange(shift) & 1).astype(np.uint8)
+        bits = np.empty((size, shift), np.uint8)
+        for k in range(shift):
+            bits[:, k] = values >> k & 1
         low = np.concatenate([np.packbits(bits.ravel(), bitorder="little"), np.zeros(8, np.uint8)])
         parts = values >> shift
         ones = parts + np.arange(size)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitstar.llm.suffix_automaton import SuffixAutomaton
-from visitstar.llm.words import scramble, sliced, text_bytes
+from visitstar.llm.words import ColumnWords, Powers, sliced, text_bytes
 from visitstar.session import stored_copy
 
 # Bytes of text of a shard, and those hashed at once.
@@ -42,28 +42,6 @@ MARKER_BITS = 40
 # Order of documents without an id: last.
 NO_ID = (1 << 63) - 1
 
-_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_LETTERS = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_BASE = 0xD1342543DE82EF95
-
-
-class Powers:
-    """Powers of an odd number modulo 2^64 and of its inverse, as many as were needed so far."""
-
-    def __init__(self):
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def runs(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """One hash for each run of ``values``, wherever it stands."""
-        if len(self.up) <= len(values):
-            size = 1 << int(len(values)).bit_length()
-            self.up, self.down = (
-                np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, base, np.uint64)])
-                for base in (_BASE, pow(_BASE, -1, 1 << 64)))
-        sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * self.up[:len(values)], out=sums[1:])
-        return scramble((sums[ends] - sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
-
 
 class Windows:
     """The windows of ``width`` words of some texts, none across two of them.
@@ -74,20 +52,9 @@ class Windows:
     """
 
     def __init__(self, column: pa.Array, width: int, powers: Powers):
-        column = column.fill_null("").cast(pa.large_binary())
-        offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
-        # an empty array may come without data
-        whole = column.buffers()[2] if offsets[-1] > offsets[0] else b""
-        self.data = np.frombuffer(whole, np.uint8)[offsets[0]:offsets[-1]]
-        offsets = offsets - offsets[0]
-        filled = np.r_[False, ~_BLANK[self.data], False]
-        first, last = filled[1:] & ~filled[:-1], filled[:-1] & ~filled[1:]
-        # neighbouring texts are apart even without a blank between them
-        first[offsets] |= filled[1:][offsets]
-        last[offsets] |= filled[:-1][offsets]
-        self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last)
-        self.words = powers.runs(_LETTERS[self.data], self.starts, self.ends)
-        bounds = np.searchsorted(self.starts, offsets)
+        words = ColumnWords(column)
+        self.data, self.starts, self.ends, bounds = words.data, words.starts, words.ends, words.bounds
+        self.words = words.hashes(powers)
         count, half = max(len(self.words) - width + 1, 0), max(width // 2, 1)
         text = np.repeat(np.arange(len(column)), np.diff(bounds))
         at = np.arange(count)

@@ -101,6 +101,57 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_LETTERS = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_LOWER_LETTERS = _LETTERS[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
+_BASE = 0xD1342543DE82EF95
+
+
+class Powers:
+    """Powers of an odd number modulo 2^64 and of its inverse, as many as were needed so far."""
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def runs(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One hash for each run of ``values``, wherever it stands."""
+        if len(self.up) <= len(values):
+            size = 1 << int(len(values)).bit_length()
+            self.up, self.down = (
+                np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, base, np.uint64)])
+                for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self.up[:len(values)], out=sums[1:])
+        return scramble((sums[ends] - sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+
+
+class ColumnWords:
+    """The words of a column of texts: runs of anything but ASCII white space.
+
+    ``starts`` and ``ends`` are their bytes in ``data``, where all texts stand in turn;
+    ``bounds`` says which words are each text's.  A NULL text has none.
+    """
+
+    def __init__(self, column: pa.Array):
+        column = column.fill_null("").cast(pa.large_binary())
+        offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+        # an empty array may come without data
+        whole = column.buffers()[2] if offsets[-1] > offsets[0] else b""
+        self.data = np.frombuffer(whole, np.uint8)[offsets[0]:offsets[-1]]
+        offsets = offsets - offsets[0]
+        filled = np.r_[False, ~_BLANK[self.data], False]
+        first, last = filled[1:] & ~filled[:-1], filled[:-1] & ~filled[1:]
+        # neighbouring texts are apart even without a blank between them
+        first[offsets] |= filled[1:][offsets]
+        last[offsets] |= filled[:-1][offsets]
+        self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last)
+        self.bounds = np.searchsorted(self.starts, offsets)
+
+    def hashes(self, powers: Powers, lower: bool = False) -> np.ndarray:
+        """One hash for each word; with ``lower``, A-Z count as a-z."""
+        return powers.runs((_LOWER_LETTERS if lower else _LETTERS)[self.data], self.starts, self.ends)
+
+
 def sliced(batches: Iterable[pa.RecordBatch], column: str,
            max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Record batches cut so that ``column`` holds about ``max_bytes`` at most.
