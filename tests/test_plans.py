@@ -30,6 +30,12 @@ def test_dedupe_limits_each_key_before_the_shuffle(spark):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_only_rows_with_a_repeated_id_are_compared_as_a_whole(spark):
+    plan = _plan(jobs.duplicate_record_ids(spark, data("sf0.001")))
+    compared = plan.split("Exchange hashpartitioning")[-1]
+    assert "LeftSemi" in compared and "SortMergeJoin" not in plan
+
+
 def test_code_lists_are_broadcast(spark):
     plan = _plan(jobs.decode_arrival_codes(spark, data("sf0.001")))
     assert plan.count("BroadcastHashJoin") >= 4

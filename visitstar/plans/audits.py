@@ -12,6 +12,7 @@ from visitstar.functions.numbers import floor_int, text_to_exact_decimal, text_t
 from visitstar.operators.cleaning import all_of, missing_any
 from visitstar.operators.quality import key_check_report, profile_many, rows_dropped
 from visitstar.plans import warehouse as wh
+from visitstar.session import stored_copy
 from visitstar.sources.readers import SourceFolder
 from visitstar.sources.schemas import (ARRIVAL_NAMES, DECLARED_TEXT_TYPES, FACT_REQUIRED,
                                        RAW_TABLES, SOURCE_KEYS)
@@ -98,17 +99,17 @@ def audit_dropped_rows(sources: SourceFolder) -> DataFrame:
 def duplicate_record_ids(arrivals: DataFrame) -> DataFrame:
     """Record ids in more than one row: rows, distinct whole rows, complete rows.
 
-    Whole rows are compared as one struct (NULL equal to NULL, NaN equal to
-    NaN); Spark first collapses exact repeats per (id, row), so a hot id is
-    spread over many tasks.
+    Ids are counted first, so only rows whose id repeats are compared as a whole.
+    They are compared as one struct (NULL equal to NULL, NaN equal to NaN); Spark first
+    collapses exact repeats per (id, row), so a hot id is spread over many tasks.
     """
-    whole = F.struct(*[F.col(c) for c in ARRIVAL_NAMES])
     complete = all_of([F.col(c).isNotNull() for c in FACT_REQUIRED])
-    per_id = (arrivals.filter(F.col("cicid").isNotNull())
-              .groupBy("cicid").agg(F.count("*").alias("rows"),
-                                    F.count_distinct(whole).alias("distinct_rows"),
-                                    F.count_if(complete).alias("complete_rows")))
-    return per_id.filter(F.col("rows") > 1).select(
+    known = arrivals.filter(F.col("cicid").isNotNull())
+    repeated = stored_copy(known.groupBy("cicid").agg(
+        F.count("*").alias("rows"), F.count_if(complete).alias("complete_rows")).filter("rows > 1"), "repeated-ids")
+    versions = known.join(repeated.select("cicid"), "cicid", "left_semi").groupBy("cicid").agg(
+        F.count_distinct(F.struct(*[F.col(c) for c in ARRIVAL_NAMES])).alias("distinct_rows"))
+    return repeated.join(versions, "cicid").select(
         floor_int("cicid", "bigint").alias("cicid"), "rows",
         F.col("distinct_rows").cast("bigint"), F.col("complete_rows").cast("bigint"))
 
