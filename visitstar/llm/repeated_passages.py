@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitstar.llm.suffix_automaton import SuffixAutomaton
-from visitstar.llm.words import ColumnWords, Powers, sliced, text_bytes
+from visitstar.llm.words import ColumnWords, Powers, scramble, sliced, text_bytes
 from visitstar.session import stored_copy
 
 # Bytes of text of a shard, and those hashed at once.
